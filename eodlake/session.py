@@ -46,3 +46,39 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/eodlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas UDF steps).
+
+    Zips the package once per application into the shared folder and adds
+    it with ``addPyFile``, as ``--py-files`` would. Skipped when the shared
+    folder is not a plain file-system path; such clusters deploy the package
+    with their job instead.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    base = shared_dir(spark, required=False)
+    if not base or "://" in base and not base.startswith("file:"):
+        _SHIPPED.add(app)
+        return
+    base = base.removeprefix("file:")
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(base, "eodlake", f"pyfiles-{app}")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "eodlake.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for n in names:
+                if n.endswith(".py") or n.endswith(".sql"):
+                    full = os.path.join(folder, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
