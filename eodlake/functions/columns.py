@@ -139,3 +139,22 @@ def period_key(year: Column | str, month: Column | str) -> Column:
 def week_start(d: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.date_trunc("week", col_(d)).cast("date")
+
+
+_DAY_SHIFT = "100000000000000000000"  # 10^20, above the range of a shifted 64-bit hash
+_HASH_OFFSET = "9223372036854775808"  # 2^63, makes a signed 64-bit hash non-negative
+
+
+def date_order(d: Column | str, value: Column | str) -> Column:
+    """Ordering key for ``min_by``/``max_by``: the date, then a hash of the value.
+
+    Rows on the same date are ordered by ``xxhash64(value)``, so the row
+    picked among tied dates is fixed by the data alone, not by partitioning
+    or shuffle order, and a rerun gives the same result. The key is a
+    DECIMAL(38,0), which keeps Spark on hash aggregation (a struct key would
+    force a sort-based aggregate).
+    """
+    dec = "decimal(38,0)"
+    days = F.unix_date(col_(d)).cast(dec)
+    h = F.xxhash64(col_(value)).cast(dec) + F.lit(_HASH_OFFSET).cast(dec)
+    return days * F.lit(_DAY_SHIFT).cast(dec) + h
