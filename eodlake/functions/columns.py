@@ -110,11 +110,6 @@ def exact_mean(c: Column | str, scale: int, places: int) -> Column:
     return F.when(n > 0, _round_div_half_away(total, den) / F.lit(float(10**places)))
 
 
-def exact_mean_of_ints(c: Column | str, places: int = 0) -> Column:
-    """Exact mean of an integer column, rounded half away from zero."""
-    return exact_mean(c, 0, places) if places == 0 else exact_mean(c, places, places)
-
-
 def rounded_stddev(c: Column | str, places: int = 4) -> Column:
     """Sample standard deviation rounded to ``places``; NULL for fewer than two values."""
     return rnd(F.stddev_samp(col_(c)), places)

@@ -17,7 +17,7 @@ from eodlake.schemas import STAGED_COLUMNS
 
 KEY = ["symbol", "trade_date"]
 VERSION_ORDER = ["received_at", "member_id", "line_no"]
-_VALUES = [c for c in STAGED_COLUMNS if c not in KEY]
+VALUE_COLUMNS = [c for c in STAGED_COLUMNS if c not in KEY]
 
 
 def _version() -> F.Column:
@@ -26,7 +26,7 @@ def _version() -> F.Column:
 
 def latest_bars(staged_src: DataFrame) -> DataFrame:
     """The most recently delivered version of every (symbol, trade_date)."""
-    payload = F.struct(*[F.col(c) for c in _VALUES + ["member_id", "received_at"]])
+    payload = F.struct(*[F.col(c) for c in VALUE_COLUMNS + ["member_id", "received_at"]])
     return staged_src.groupBy(*KEY).agg(F.max_by(payload, _version()).alias("v")).select(*KEY, "v.*")
 
 

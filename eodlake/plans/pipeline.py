@@ -205,3 +205,29 @@ def turnover_per_share_job(spark: SparkSession, root: str) -> DataFrame:
     return staged.select("trade_date", "symbol", "turnover", "volume",
                          safe_divide("turnover", "volume").alias("avg_trade_price"))
 
+
+
+def publish_bars_by_year(daily: DataFrame, path: str) -> None:
+    """Store enriched daily bars partitioned by ``trade_year``, replacing only loaded years.
+
+    Dynamic partition overwrite rewrites exactly the year folders present in
+    ``daily``; years absent from this load keep their files. Readers that
+    filter on ``trade_year`` touch only that year's folder (partition
+    pruning).
+    """
+    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("trade_year").parquet(path))
+
+
+def read_bars_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned bar table, in the column order of the daily-trading layer."""
+    from eodlake.schemas import DAILY_TRADING_COLUMNS
+
+    return spark.read.parquet(path).select(*DAILY_TRADING_COLUMNS)
+
+
+def publish_bars_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load every delivered file into the year-partitioned bar table and read it back."""
+    path = f"{run_folder(spark, 'bars_by_year')}/daily_bars"
+    publish_bars_by_year(layers(read_deliveries(spark, root)).daily, path)
+    return read_bars_by_year(spark, path)

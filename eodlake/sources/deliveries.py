@@ -60,22 +60,28 @@ def lines_read(files: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.where(is_read_file(F.col("file_name"))).join(members, "member_id")
 
 
-def ingest_raw_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Raw price rows: one per line read, under the CSV header names.
+def raw_from_lines(read: DataFrame) -> DataFrame:
+    """Raw price rows from read lines that carry their file's provenance.
 
     ``Date``, ``Symbol`` and the undeclared ``Series`` stay text. The twelve
     numeric columns are coerced to double; text that is not a plain decimal
     number ('-', 'NaN', '1,234', empty) becomes NULL. Provenance columns
     (member, archive, file, line number, arrival time) are carried along.
+    Row-local, so it serves batch and streaming input alike.
     """
     text = [F.col(line_column(h)).alias(h) for h in DECLARED_COLUMNS[:2]]
     numbers = [try_number(line_column(h)).alias(h) for h in NUMERIC_COLUMNS]
-    return lines_read(files, lines).select(
+    return read.select(
         "member_id", "archive_name", "file_name", "line_no", "received_at",
         *text, F.col("raw_series").alias("Series"), *numbers,
     )
 
 
+def ingest_raw_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Raw price rows: one per line of the read members, under the CSV header names."""
+    return raw_from_lines(lines_read(files, lines))
+
+
 def sink_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet data at ``path`` with ``df`` (Snappy, no index column)."""
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
