@@ -153,3 +153,13 @@ def date_order(d: Column | str, value: Column | str) -> Column:
     days = F.unix_date(col_(d)).cast(dec)
     h = F.xxhash64(col_(value)).cast(dec) + F.lit(_HASH_OFFSET).cast(dec)
     return days * F.lit(_DAY_SHIFT).cast(dec) + h
+
+
+def exact_sum(c: Column | str, scale: int = 6) -> Column:
+    """Sum of a double column computed exactly in DECIMAL, returned as a double.
+
+    Each value is taken at ``scale`` decimals, so the total does not depend
+    on summation order or partitioning and a rerun reproduces it bit for bit;
+    NULL when every input is NULL.
+    """
+    return F.sum(col_(c).try_cast(f"decimal(30,{scale})")).cast("double")

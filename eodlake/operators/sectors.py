@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.columns import exact_mean, rnd, share_pct
+from eodlake.functions.columns import exact_mean, exact_sum, rnd, share_pct
 
 MONTH = ["trade_year", "trade_month"]
 
@@ -119,9 +119,9 @@ def month_of_year_seasonality(monthly: DataFrame, members: DataFrame) -> DataFra
 
 def sector_turnover_share(monthly: DataFrame, members: DataFrame) -> DataFrame:
     """Each sector's share of the month's traded value across all symbols."""
-    market = monthly.groupBy(*MONTH).agg(F.sum("total_turnover").alias("_market"))
+    market = monthly.groupBy(*MONTH).agg(exact_sum("total_turnover").alias("_market"))
     sector = monthly.join(members, "symbol").groupBy(*MONTH, "sector").agg(
-        F.sum("total_turnover").alias("sector_turnover"))
+        exact_sum("total_turnover").alias("sector_turnover"))
     return sector.join(market, MONTH).select(
         *MONTH, "sector", "sector_turnover", share_pct("sector_turnover", "_market", 4).alias("share_pct"))
 
@@ -189,7 +189,7 @@ def monthly_top_movers(monthly: DataFrame, k: int = 5) -> DataFrame:
 def liquid_universe(monthly: DataFrame, n: int = 50) -> DataFrame:
     """Each month's N most traded stocks by value, with their share of the month's total."""
     m = monthly.where(F.col("total_turnover").isNotNull()).select(*MONTH, "symbol", "total_turnover")
-    totals = m.groupBy(*MONTH).agg(F.sum("total_turnover").alias("_total"))
+    totals = m.groupBy(*MONTH).agg(exact_sum("total_turnover").alias("_total"))
     top = top_k_per_month(m, F.desc("total_turnover"), n, "liquidity_rank")
     return top.join(totals, MONTH).select(
         *MONTH, F.col("liquidity_rank").cast("int"), "symbol", "total_turnover",

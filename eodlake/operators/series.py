@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.columns import exact_mean, pct_change, rnd, rounded_stddev, week_start
+from eodlake.functions.columns import exact_mean, exact_sum, pct_change, rnd, rounded_stddev, week_start
 
 
 def _by_symbol() -> Window:
@@ -31,7 +31,7 @@ def monthly_bars_clean(bars: DataFrame) -> DataFrame:
         F.min_by("open_price", "trade_date").alias("month_open"),
         F.max_by("close_price", "trade_date").alias("month_close"),
         F.count(F.lit(1)).alias("trading_days"),
-        F.sum("turnover").alias("total_turnover"),
+        exact_sum("turnover").alias("total_turnover"),
     )
     return agg.select("symbol", "trade_year", "trade_month", "month_open", "month_close",
                       pct_change("month_close", "month_open", 4).alias("monthly_return_pct"),
@@ -63,7 +63,7 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
         F.min("low_price").alias("week_low"),
         F.max_by("close_price", "trade_date").alias("week_close"),
         F.sum("volume").alias("week_volume"),
-        F.sum("turnover").alias("week_turnover"),
+        exact_sum("turnover").alias("week_turnover"),
         F.count(F.lit(1)).alias("bars"),
     )
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from eodlake.functions.columns import exact_sum
 from eodlake.operators import marts, staging
 from eodlake.operators.dedup import KEY, VALUE_COLUMNS, VERSION_ORDER
 from eodlake.streaming.changelog import write_batch
@@ -66,7 +67,7 @@ def breadth_updates(staged: DataFrame) -> DataFrame:
         F.count_if(r > 0).alias("advancers"),
         F.count_if(r < 0).alias("decliners"),
         F.count_if(r == 0).alias("unchanged"),
-        F.sum("turnover").alias("turnover"),
+        exact_sum("turnover").alias("turnover"),
     )
 
 
@@ -78,7 +79,7 @@ def daily_market_summary(breadth: DataFrame) -> DataFrame:
         F.sum("advancers").alias("advancers"),
         F.sum("decliners").alias("decliners"),
         F.sum("unchanged").alias("unchanged"),
-        F.sum("turnover").alias("total_turnover"),
+        exact_sum("turnover").alias("total_turnover"),
     )
 
 
@@ -127,7 +128,7 @@ def _watermarked_batch(batch: DataFrame, batch_id: int, out: str, lateness_days:
         f"{root}/late_rows/batch={batch_id:012d}")
     counts = rows.groupBy("trade_date").agg(
         F.count_if(~late).alias("on_time_bars"),
-        F.sum(F.when(~late, F.col("turnover"))).alias("on_time_turnover"),
+        exact_sum(F.when(~late, F.col("turnover"))).alias("on_time_turnover"),
         F.count_if(late).alias("late_bars"))
     counts.write.mode("overwrite").parquet(f"{root}/daily/batch={batch_id:012d}")
     newest = batch.agg(F.max("trade_date")).collect()[0][0]
