@@ -38,26 +38,39 @@ def trim_spaces(c: Column | str) -> Column:
 
 
 def try_trade_date(c: Column | str) -> Column:
-    """Parse trade-date text; NULL unless it is a real year-month-day date."""
+    """Parse trade-date text; NULL unless it is a real year-month-day date.
+
+    One regex test and one rewrite to ``y-m-d``; the cast rejects impossible
+    calendar dates such as 2019-02-30.
+    """
     text = col_(c)
-    y = F.regexp_extract(text, _DATE_TEXT, 1)
-    m = F.regexp_extract(text, _DATE_TEXT, 2)
-    d = F.regexp_extract(text, _DATE_TEXT, 3)
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(text.rlike(_DATE_TEXT), iso.try_cast("date"))
+    return F.when(text.rlike(_DATE_TEXT), F.regexp_replace(text, _DATE_TEXT, "$1-$2-$3").try_cast("date"))
 
 
 def is_number_text(c: Column | str) -> Column:
-    """True when the trimmed text is a plain decimal number."""
+    """True when the blank-trimmed text is a plain decimal number."""
     return F.trim(col_(c)).rlike(_NUMBER_TEXT)
 
 
+def number_value(c: Column | str) -> Column:
+    """The blank-trimmed text cast to double, NULL when it does not cast."""
+    return F.trim(col_(c)).try_cast("double")
+
+
+def checked_number(is_number: Column | str, value: Column | str) -> Column:
+    """``value`` when the text was a plain number and the value is finite, else NULL."""
+    v = col_(value)
+    return F.when(col_(is_number) & (F.abs(v) < F.lit(float("inf"))), v)
+
+
 def try_number(c: Column | str) -> Column:
-    """Text to double; NULL for anything that is not a finite plain number."""
-    text = F.trim(col_(c))
-    value = text.try_cast("double")
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(text.rlike(_NUMBER_TEXT) & finite, value)
+    """Text to double; NULL for anything that is not a finite plain decimal number.
+
+    As one expression; bulk ingest instead computes :func:`is_number_text`
+    and :func:`number_value` in one projection and :func:`checked_number`
+    in the next, so that each cast runs once per field.
+    """
+    return checked_number(is_number_text(c), number_value(c))
 
 
 def to_whole(c: Column | str) -> Column:

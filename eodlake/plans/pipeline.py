@@ -140,28 +140,36 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return run_full_refresh(spark, read_deliveries(spark, root), _warehouse(spark, "full_refresh"))
 
 
-def sector_monthly_returns_job(spark: SparkSession, root: str) -> DataFrame:
+def _published_sector_months(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the monthly and sector marts of ``root`` and read the sector mart back by name."""
     wh = _warehouse(spark, "reports")
-    publish_marts(spark, read_deliveries(spark, root), wh)
-    return reports.sector_monthly_returns(wh.table("mart_sector_analysis"))
+    monthly = wh.publish(marts.monthly_performance(layers(read_deliveries(spark, root)).daily),
+                         "mart_monthly_performance")
+    wh.publish(marts.sector_analysis(monthly), "mart_sector_analysis")
+    return wh.table("mart_sector_analysis")
 
 
-def volatility_overview_job(spark: SparkSession, root: str) -> DataFrame:
+def _published_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the lifetime risk mart of ``root`` and read it back by name."""
     wh = _warehouse(spark, "reports")
-    publish_marts(spark, read_deliveries(spark, root), wh)
-    return reports.volatility_overview(wh.table("mart_stock_volatility"))
+    wh.publish(marts.stock_volatility(layers(read_deliveries(spark, root)).daily), "mart_stock_volatility")
+    return wh.table("mart_stock_volatility")
+
+
+def sector_monthly_returns_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sector_monthly_returns(_published_sector_months(spark, root))
+
+
+def volatility_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.volatility_overview(_published_stocks(spark, root))
 
 
 def top_performers_job(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "reports")
-    publish_marts(spark, read_deliveries(spark, root), wh)
-    return reports.top_performers(wh.table("mart_stock_volatility"))
+    return reports.top_performers(_published_stocks(spark, root))
 
 
 def sector_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "reports")
-    publish_marts(spark, read_deliveries(spark, root), wh)
-    return reports.sector_summary(wh.table("mart_sector_analysis"))
+    return reports.sector_summary(_published_sector_months(spark, root))
 
 
 DASHBOARD_REPORTS = {

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.functions.columns import try_number
+from eodlake.functions.columns import checked_number, is_number_text, number_value
 from eodlake.schemas import DECLARED_COLUMNS, NUMERIC_COLUMNS, line_column
 
 
@@ -69,11 +69,18 @@ def raw_from_lines(read: DataFrame) -> DataFrame:
     (member, archive, file, line number, arrival time) are carried along.
     Row-local, so it serves batch and streaming input alike.
     """
+    keep = ["member_id", "archive_name", "file_name", "line_no", "received_at"]
     text = [F.col(line_column(h)).alias(h) for h in DECLARED_COLUMNS[:2]]
-    numbers = [try_number(line_column(h)).alias(h) for h in NUMERIC_COLUMNS]
-    return read.select(
-        "member_id", "archive_name", "file_name", "line_no", "received_at",
-        *text, F.col("raw_series").alias("Series"), *numbers,
+    # Two projection levels: Spark keeps them apart because the second
+    # refers to each cast twice, so every field is cast exactly once.
+    parsed = read.select(
+        *keep, *text, F.col("raw_series").alias("Series"),
+        *[number_value(line_column(h)).alias(f"_v{i}") for i, h in enumerate(NUMERIC_COLUMNS)],
+        *[is_number_text(line_column(h)).alias(f"_ok{i}") for i, h in enumerate(NUMERIC_COLUMNS)],
+    )
+    return parsed.select(
+        *keep, *DECLARED_COLUMNS[:2], "Series",
+        *[checked_number(f"_ok{i}", f"_v{i}").alias(h) for i, h in enumerate(NUMERIC_COLUMNS)],
     )
 
 
