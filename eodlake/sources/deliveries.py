@@ -69,7 +69,7 @@ def raw_from_lines(read: DataFrame) -> DataFrame:
     (member, archive, file, line number, arrival time) are carried along.
     Row-local, so it serves batch and streaming input alike.
     """
-    keep = ["member_id", "archive_name", "file_name", "line_no", "received_at"]
+    keep = [c for c in ("member_id", "archive_name", "file_name", "line_no", "received_at") if c in read.columns]
     text = [F.col(line_column(h)).alias(h) for h in DECLARED_COLUMNS[:2]]
     # Two projection levels: Spark keeps them apart because the second
     # refers to each cast twice, so every field is cast exactly once.
