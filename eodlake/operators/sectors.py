@@ -69,13 +69,22 @@ def sector_month_returns(monthly: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def sector_rotation(monthly: DataFrame, members: DataFrame) -> DataFrame:
-    """Sector rank per month by return, and the move since the previous calendar month."""
+    """Sector rank per month by return, and the move since the previous calendar month.
+
+    Ranks come from a window per month (one row per sector); the previous
+    rank from a window per sector over its months, used only when the
+    preceding row is the preceding calendar month. Both windows hold at most
+    one row per sector and month, and no self-join re-reads the input.
+    """
     ret = sector_month_returns(monthly, members)
-    ranked = ret.withColumn("sector_rank", F.rank().over(
-        Window.partitionBy(*MONTH).orderBy(F.desc("sector_return_pct"))).cast("bigint"))
-    month_no = F.col("trade_year") * 12 + F.col("trade_month")
-    prev = ranked.select("sector", (month_no + 1).alias("_month_no"), F.col("sector_rank").alias("prev_rank"))
-    out = ranked.withColumn("_month_no", month_no).join(prev, ["sector", "_month_no"], "left")
+    ranked = ret.withColumns({
+        "sector_rank": F.rank().over(Window.partitionBy(*MONTH).orderBy(F.desc("sector_return_pct"))).cast("bigint"),
+        "_month_no": F.col("trade_year") * 12 + F.col("trade_month"),
+    })
+    by_sector = Window.partitionBy("sector").orderBy("_month_no")
+    prev = F.when(F.lag("_month_no").over(by_sector) == F.col("_month_no") - 1,
+                  F.lag("sector_rank").over(by_sector))
+    out = ranked.withColumn("prev_rank", prev)
     return out.select(*MONTH, "sector", "sector_return_pct", "sector_rank", "prev_rank",
                       (F.col("prev_rank") - F.col("sector_rank")).alias("rank_change"))
 
