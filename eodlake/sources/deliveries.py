@@ -100,3 +100,14 @@ def register_parquet_view(spark: SparkSession, path: str, schema: str, name: str
     spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
     spark.sql(f"CREATE TABLE `{schema}`.`{name}` USING parquet LOCATION '{path}'")
     return f"{schema}.{name}"
+
+
+def load_sector_map_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept sector map from a CSV file with a header, every column as text."""
+    return (spark.read.schema("symbol string, company_name string, sector string")
+            .option("header", True).csv(path))
+
+
+def register_parquet_views(spark: SparkSession, tables: dict[str, str], schema: str = "raw") -> list[str]:
+    """Register one replaceable table per Parquet dataset, named by its key, in ``schema``."""
+    return [register_parquet_view(spark, path, schema, name) for name, path in sorted(tables.items())]

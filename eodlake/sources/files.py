@@ -45,48 +45,53 @@ def staged_from_files(lines: DataFrame) -> DataFrame:
     return stage_prices(raw_from_lines(lines))
 
 
-def csv_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _text_lines(spark: SparkSession, glob: str) -> DataFrame:
+    return spark.read.text(glob).select(
+        "value", F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"))
+
+
+def csv_headers(lines: DataFrame) -> DataFrame:
     """The header line of every CSV file: (file_path, header).
 
     Only the first block of each file can hold its header; within that
     block the first line has the smallest generated row id.
     """
-    text = spark.read.text(paths).select(
-        "value", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_id"))
-    return text.where(F.col("block") == 0).groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
+    return lines.where(F.col("_block") == 0).groupBy("file_path").agg(
+        F.min_by("value", "_id").alias("header"))
 
 
 def read_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every top-level CSV file in ``folder``, aligned by header name.
 
-    Returns the raw line fields as text under ``raw_<name>`` columns (the
-    layout of the line table) plus ``file_name`` and the full header.
-    Raises :class:`FileNotFoundError` when no file matches. The loop runs
-    once per distinct header layout, not per file.
+    The files are read once as text; each line is joined to its file's
+    header and parsed with ``from_csv`` under that header's layout, and the
+    layouts are stacked by column name. Only the distinct header texts (a
+    handful of layouts, however many files) reach the driver. Returns the
+    raw fields as text under ``raw_<name>`` columns (the layout of the line
+    table) plus ``file_name`` and ``header``; raises
+    :class:`FileNotFoundError` when no file matches.
     """
     glob = f"{folder.rstrip('/')}/{pattern}"
     try:
-        headers = csv_headers(spark, [glob]).collect()
+        text = _text_lines(spark, glob)
+        headers = csv_headers(text)
+        layouts = sorted(r.header for r in headers.select("header").distinct().collect())
     except AnalysisException as exc:  # an unmatched glob is reported as a missing path
         if "PATH_NOT_FOUND" in str(exc):
             raise FileNotFoundError(f"no CSV files match {glob}") from exc
         raise
-    if not headers:
+    if not layouts:
         raise FileNotFoundError(f"no CSV files match {glob}")
-    by_header: dict[str, list[str]] = {}
-    for row in headers:
-        by_header.setdefault(row.header, []).append(row.file_path)
+    lines = text.join(headers, "file_path").where(F.col("value") != F.col("header")).select(
+        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"), "header", "value")
     parts = []
-    for header, files in sorted(by_header.items()):
-        names = next(csv.reader([header]))
-        schema = StructType([StructField(line_column(n), StringType()) for n in names])
-        part = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-                .csv(files)
-                .withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
-                .withColumn("header", F.lit(header)))
-        parts.append(part)
+    for layout in layouts:
+        names = next(csv.reader([layout]))
+        ddl = ", ".join(f"`{line_column(n)}` STRING" for n in names)
+        parts.append(lines.where(F.col("header") == layout).select(
+            "file_name", "header", F.from_csv("value", ddl).alias("_r")).select("file_name", "header", "_r.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

@@ -58,3 +58,13 @@ def test_zip_archives_read_top_level_csv_members_only(spark, tmp_path):
     b = [r for r in rows if r.file_name == "B_2020.csv"]
     assert [r.line_no for r in b] == [2, 3] and b[1][line_column("Volume")] == "1,200"
     assert staged_from_files(lines).count() == 4
+
+
+def test_sector_map_csv_keeps_text_as_written(spark, tmp_path):
+    # Made-up sector map rows, with an apostrophe, a trailing blank and a missing sector.
+    (tmp_path / "sectors.csv").write_text(
+        "symbol,company_name,sector\nAAA,Alpha's Ltd,Tech\nBBB ,\"Beta, Inc\",\nM&M,Mahin & Co,tech \n")
+    from eodlake.sources.deliveries import load_sector_map_csv
+
+    rows = [tuple(r) for r in load_sector_map_csv(spark, str(tmp_path / "sectors.csv")).collect()]
+    assert rows == [("AAA", "Alpha's Ltd", "Tech"), ("BBB ", "Beta, Inc", None), ("M&M", "Mahin & Co", "tech ")]
