@@ -43,6 +43,35 @@ def sector_daily_index(bars: DataFrame, members: DataFrame) -> DataFrame:
     return daily.withColumn("index_level", F.product(1 + F.col("sector_return_pct") / 100).over(running))
 
 
+def sector_drawdown(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Maximum drawdown of each sector's compounded equal-weighted index."""
+    from eodlake.operators.series import max_drawdown
+
+    index = sector_daily_index(bars, members)
+    return max_drawdown(index, "sector", "index_level")
+
+
+def rolling_beta(bars: DataFrame, members: DataFrame, window: int = 63) -> DataFrame:
+    """Beta of each member stock to its sector index over its last ``window`` return days.
+
+    One row per member (symbol, sector) and day with a return; beta is NULL
+    until the window holds ``window`` days or when the sector return does
+    not vary. The window runs per (symbol, sector) over at most one row per
+    day, so it is bounded by the calendar.
+    """
+    stock = member_returns(bars, members)
+    sector = stock.groupBy("sector", "trade_date").agg(F.avg("daily_return_pct").alias("_m"))
+    joined = stock.join(sector, ["sector", "trade_date"])
+    w = Window.partitionBy("symbol", "sector").orderBy("trade_date").rowsBetween(-(window - 1), Window.currentRow)
+    x, m = F.col("daily_return_pct"), F.col("_m")
+    stats = joined.select("symbol", "sector", "trade_date",
+                          F.count(F.lit(1)).over(w).alias("window_days"),
+                          F.covar_samp(x, m).over(w).alias("_cov"), F.var_samp(m).over(w).alias("_vm"))
+    ok = (F.col("window_days") == window) & (F.col("_vm") > 0)
+    return stats.select("symbol", "sector", "trade_date", "window_days",
+                        F.when(ok, F.col("_cov") / F.col("_vm")).alias("beta"))
+
+
 def stock_beta(bars: DataFrame, members: DataFrame, min_days: int = 60) -> DataFrame:
     """Beta and correlation of each member's daily returns against its sector's."""
     stock = member_returns(bars, members)

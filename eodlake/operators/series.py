@@ -68,27 +68,38 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def drawdown_by_symbol(bars: DataFrame) -> DataFrame:
-    """Largest fall of the close from its running peak, with peak and trough dates."""
-    running = _by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pos = bars.where(F.col("close_price") > 0).select("symbol", "trade_date", "close_price")
-    with_peak = pos.withColumn("peak", F.max("close_price").over(running))
+def max_drawdown(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Largest fall of ``value`` from its running peak per ``key``, in ``trade_date`` order.
+
+    Returns ``key``, ``max_drawdown_pct`` (4 places, 0 when it never falls),
+    ``peak_date`` (latest date at or before the trough whose value equals the
+    peak then) and ``trough_date`` (earliest date reaching the maximum fall).
+    """
+    running = Window.partitionBy(key).orderBy("trade_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    pos = df.where(F.col(value) > 0).select(key, "trade_date", F.col(value).alias("_v"))
+    with_peak = pos.withColumn("_peak", F.max("_v").over(running))
     # The last running-peak touch up to a row is the date that row's peak was set.
     marked = with_peak.withColumns({
-        "peak_date": F.max(F.when(F.col("close_price") == F.col("peak"), F.col("trade_date"))).over(running),
-        "drawdown": F.col("close_price") / F.col("peak") - 1,
+        "peak_date": F.max(F.when(F.col("_v") == F.col("_peak"), F.col("trade_date"))).over(running),
+        "drawdown": F.col("_v") / F.col("_peak") - 1,
     })
-    worst = marked.groupBy("symbol").agg(
+    worst = marked.groupBy(key).agg(
         F.min_by(F.struct("drawdown", "trade_date", "peak_date"),
                  F.struct("drawdown", "trade_date")).alias("w"))
     return worst.select(
-        "symbol",
+        key,
         rnd(F.col("w.drawdown") * 100, 4).alias("max_drawdown_pct"),
         F.col("w.peak_date").alias("peak_date"),
         F.col("w.trade_date").alias("trough_date"),
     )
 
 
+def drawdown_by_symbol(bars: DataFrame) -> DataFrame:
+    """Largest fall of the close from its running peak, with peak and trough dates."""
+    return max_drawdown(bars, "symbol", "close_price")
+
+
 def rolling_volatility(bars: DataFrame, window: int = 20) -> DataFrame:
     """Sample stddev of daily returns over each bar and its W - 1 predecessors."""
     w = _by_symbol().rowsBetween(-(window - 1), Window.currentRow)

@@ -256,3 +256,22 @@ def volatility_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     from eodlake.operators import models
 
     return models.volatility_forecast(clean_bars(read_deliveries(spark, root)))
+
+
+# ------------------------------------------------------------ added analytics
+
+def sector_drawdown_job(spark: SparkSession, root: str) -> DataFrame:
+    """Maximum drawdown of every sector's equal-weighted index, with peak and trough dates."""
+    d = read_deliveries(spark, root)
+    return sectors.sector_drawdown(clean_bars(d), _members(d))
+
+
+def rolling_beta_job(spark: SparkSession, root: str) -> DataFrame:
+    """63-day rolling beta of each member stock to its sector index."""
+    d = read_deliveries(spark, root)
+    return sectors.rolling_beta(clean_bars(d), _members(d))
+
+
+def symbol_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and year: market days in its span, days traded and coverage share."""
+    return audits.symbol_coverage(staged_with_source(read_deliveries(spark, root)))
