@@ -1,8 +1,8 @@
 """Pairwise return correlation within sectors, and clusters of co-moving stocks.
 
 Pair statistics are computed as blocked matrix products instead of a
-self-join: each sector's members are cut into blocks of at most ``block``
-symbols (contiguous in symbol order), and one task per pair of blocks builds
+self-join: each sector's members are hashed into blocks of about ``block``
+symbols, and one task per pair of blocks builds
 the dense day-by-symbol return matrices of its two blocks and gets every
 pair's common-day count and sums from a handful of matrix multiplications.
 No row per pair and day is ever materialised, and a task's memory is
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.session import ship_package
@@ -43,14 +43,17 @@ def _block_pair_stats(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
         corr = (n * sxy - sx * sy) / np.sqrt(vx * vy)
     corr = np.where((vx > 0) & (vy > 0), corr, np.nan)
     a_idx, b_idx = np.nonzero(n >= min_days)
+    a = np.asarray(syms_i, dtype=object)[a_idx]
+    b = np.asarray(syms_j, dtype=object)[b_idx]
     rows = pd.DataFrame({
         "sector": sector,
-        "symbol_a": np.asarray(syms_i, dtype=object)[a_idx],
-        "symbol_b": np.asarray(syms_j, dtype=object)[b_idx],
+        "symbol_a": np.where(a < b, a, b),
+        "symbol_b": np.where(a < b, b, a),
         "common_days": n[a_idx, b_idx].astype("int64"),
         "correlation": np.clip(corr[a_idx, b_idx], -1.0, 1.0),
     })
-    return rows[rows["symbol_a"] < rows["symbol_b"]]
+    # Within one block each pair appears twice (a, b) and (b, a); keep one.
+    return rows[a < b] if bi == bj else rows
 
 
 def return_correlation_pairs(member_rets: DataFrame, min_days: int = 60, block: int = 128) -> DataFrame:
@@ -62,11 +65,10 @@ def return_correlation_pairs(member_rets: DataFrame, min_days: int = 60, block:
     """
     ship_package(member_rets.sparkSession)
     syms = member_rets.select("sector", "symbol").distinct()
-    numbered = syms.withColumn(
-        "block", ((F.row_number().over(Window.partitionBy("sector").orderBy("symbol")) - 1) / block)
-        .cast("int"))
-    counts = numbered.groupBy("sector").agg((F.max("block") + 1).alias("n_blocks"))
-    blocks = numbered.join(counts, "sector")
+    counts = syms.groupBy("sector").agg(
+        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n_blocks"))
+    blocks = syms.join(counts, "sector").withColumn(
+        "block", F.pmod(F.xxhash64("symbol"), F.col("n_blocks")).cast("int"))
     # A row of block b goes to every task (i, j), i <= j, that involves b.
     partners = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     with_tasks = blocks.select(
