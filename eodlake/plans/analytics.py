@@ -42,56 +42,68 @@ def rejected_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per numeric column: values present in the read files and those that are not numbers."""
     d = read_deliveries(spark, root)
     return audits.parse_failures(d.files, d.lines)
 
 
 def header_layouts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct CSV header: members and lines using it, missing and extra columns."""
     d = read_deliveries(spark, root)
     return audits.header_layouts(d.files, d.lines)
 
 
 def line_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive: members read and skipped, lines read, kept and rejected."""
     d = read_deliveries(spark, root)
     return audits.line_reconciliation(d.files, d.lines)
 
 
 def late_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read files that arrived more than 30 days after their last trade date."""
     return audits.late_deliveries(staged_with_source(read_deliveries(spark, root)))
 
 
 # ------------------------------------------------------------ data checks
 
 def duplicate_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol-days with more than one staged bar and how much the copies disagree."""
     return audits.duplicate_bars(staged_with_source(read_deliveries(spark, root)))
 
 
 def price_sanity_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per staged bar and broken price, volume or delivery rule."""
     return audits.price_sanity_violations(staged_with_source(read_deliveries(spark, root)))
 
 
 def prev_close_breaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose reported previous close matches no close of the prior trading day."""
     return audits.prev_close_breaks(staged_with_source(read_deliveries(spark, root)))
 
 
 def unmatched_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """Traded symbols with no sector-map row, with their bar counts and span."""
     d = read_deliveries(spark, root)
     return audits.unmatched_symbols(staged_with_source(d), d.sector_map)
 
 
 def accepted_sector_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sector-map rows whose sector is missing or not an agreed sector name."""
     return audits.accepted_sector_values(read_deliveries(spark, root).sector_map)
 
 
 def data_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: latest trade date and delivery, and days behind the newest date."""
     return audits.data_freshness(staged_with_source(read_deliveries(spark, root)))
 
 
 def trading_day_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Market days inside each symbol's span on which it has no bar."""
     return audits.trading_day_gaps(staged_with_source(read_deliveries(spark, root)))
 
 
 def delivery_ratio_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose delivery share disagrees with deliverable volume / volume."""
     return audits.delivery_ratio_check(staged_with_source(read_deliveries(spark, root)))
 
 
@@ -104,133 +116,162 @@ def latest_bars_upsert_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restatement_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol-days whose first and latest delivered close or volume differ."""
     return dedup.restatement_changes(staged_with_source(read_deliveries(spark, root)))
 
 
 def monthly_bars_clean_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly open, close, return, bar count and turnover from the merged bars."""
     return _monthly_clean(read_deliveries(spark, root))
 
 
 def yearly_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar-year OHLC, return and daily volatility per symbol."""
     return series.yearly_performance(clean_bars(read_deliveries(spark, root)))
 
 
 def weekly_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monday-to-Friday weekly OHLC, volume and turnover per symbol."""
     return series.weekly_bars(clean_bars(read_deliveries(spark, root)))
 
 
 def drawdown_by_symbol_job(spark: SparkSession, root: str) -> DataFrame:
+    """Maximum drawdown of each symbol's close, with peak and trough dates."""
     return series.drawdown_by_symbol(clean_bars(read_deliveries(spark, root)))
 
 
 def rolling_volatility_job(spark: SparkSession, root: str) -> DataFrame:
+    """Standard deviation of daily returns over each bar's last twenty bars."""
     return series.rolling_volatility(clean_bars(read_deliveries(spark, root)))
 
 
 def rolling_sharpe_job(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised Sharpe ratio over each bar's last 63 bars."""
     return series.rolling_sharpe(clean_bars(read_deliveries(spark, root)))
 
 
 def cumulative_return_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of one unit compounded from daily returns, for every bar."""
     return series.cumulative_return_index(clean_bars(read_deliveries(spark, root)))
 
 
 def split_adjusted_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closes back-adjusted with previous-close link ratios."""
     return series.split_adjusted_prices(clean_bars(read_deliveries(spark, root)))
 
 
 def volume_spikes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days with volume above three times the mean of the preceding twenty bars."""
     return series.volume_spikes(clean_bars(read_deliveries(spark, root)))
 
 
 def new_highs_lows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: symbols eligible, at a new 252-bar high and at a new low."""
     return series.new_highs_lows(clean_bars(read_deliveries(spark, root)))
 
 
 def weekday_effect_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, spread and up-share of daily returns by ISO weekday."""
     return series.weekday_effect(clean_bars(read_deliveries(spark, root)))
 
 
 # ------------------------------------------------------------ cross-sectional
 
 def approx_distinct_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct symbols per month, with exact bar counts."""
     return sectors.approx_distinct_symbols(staged_with_source(read_deliveries(spark, root)))
 
 
 def approx_value_at_risk_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-day 95% and 99% historical value at risk per symbol from quantile sketches."""
     return sectors.approx_value_at_risk(clean_bars(read_deliveries(spark, root)))
 
 
 def approx_return_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily-return percentiles per sector."""
     d = read_deliveries(spark, root)
     return sectors.approx_return_quantiles(clean_bars(d), _members(d))
 
 
 def return_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of member daily returns per sector in half-percent buckets."""
     d = read_deliveries(spark, root)
     return sectors.return_histogram(clean_bars(d), _members(d))
 
 
 def sector_daily_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weighted daily sector return and compounded index level."""
     d = read_deliveries(spark, root)
     return sectors.sector_daily_index(clean_bars(d), _members(d))
 
 
 def stock_beta_job(spark: SparkSession, root: str) -> DataFrame:
+    """Beta and correlation of each member stock against its sector's daily return."""
     d = read_deliveries(spark, root)
     return sectors.stock_beta(clean_bars(d), _members(d))
 
 
 def return_correlation_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of daily returns for every two members of a sector."""
     d = read_deliveries(spark, root)
     return correlation.return_correlation_pairs(sectors.member_returns(clean_bars(d), _members(d)))
 
 
 def correlation_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of stocks whose returns correlate at 0.8 or more."""
     d = read_deliveries(spark, root)
     pairs = correlation.return_correlation_pairs(sectors.member_returns(clean_bars(d), _members(d)))
     return correlation.correlation_clusters(pairs)
 
 
 def sector_rotation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sector rank per month by mean member return, and the move since last month."""
     d = read_deliveries(spark, root)
     return sectors.sector_rotation(_monthly_clean(d), _members(d))
 
 
 def sector_cumulative_return_job(spark: SparkSession, root: str) -> DataFrame:
+    """Compounded growth of each sector's monthly rebalanced portfolio."""
     d = read_deliveries(spark, root)
     return sectors.sector_cumulative_return(_monthly_clean(d), _members(d))
 
 
 def monthly_top_movers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's five best and five worst stocks by monthly return."""
     return sectors.monthly_top_movers(_monthly_clean(read_deliveries(spark, root)))
 
 
 def best_worst_stock_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Best and worst member stock of every sector and month."""
     d = read_deliveries(spark, root)
     return sectors.best_worst_stock_names(_monthly_clean(d), _members(d))
 
 
 def sector_dispersion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-sectional spread of member monthly returns per sector and month."""
     d = read_deliveries(spark, root)
     return sectors.sector_dispersion(_monthly_clean(d), _members(d))
 
 
 def month_of_year_seasonality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Average member return per sector and calendar month over all years."""
     d = read_deliveries(spark, root)
     return sectors.month_of_year_seasonality(_monthly_clean(d), _members(d))
 
 
 def sector_turnover_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each sector's share of the month's traded value."""
     d = read_deliveries(spark, root)
     return sectors.sector_turnover_share(_monthly_clean(d), _members(d))
 
 
 def monthly_return_pivot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar grid of monthly returns: one row per symbol and year."""
     return sectors.monthly_return_pivot(_monthly_clean(read_deliveries(spark, root)))
 
 
 def liquid_universe_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's fifty most traded stocks by value, with their share."""
     return sectors.liquid_universe(_monthly_clean(read_deliveries(spark, root)))
 
 

@@ -36,6 +36,7 @@ class Layers:
 
 
 def layers(d: Deliveries) -> Layers:
+    """Raw rows, staged bars, the dimension and enriched daily bars, built lazily."""
     raw = ingest_raw_files(d.files, d.lines)
     staged = staging.stage_prices(raw)
     dim = staging.stage_sector_map(d.sector_map)
@@ -157,18 +158,22 @@ def _published_stocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_monthly_returns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each sector's average monthly return, two places, in month then sector order."""
     return reports.sector_monthly_returns(_published_sector_months(spark, root))
 
 
 def volatility_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols with a daily volatility, most volatile first, with return, win rate and days."""
     return reports.volatility_overview(_published_stocks(spark, root))
 
 
 def top_performers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen symbols with the highest lifetime total return."""
     return reports.top_performers(_published_stocks(spark, root))
 
 
 def sector_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """One line per sector over all months, best average return first."""
     return reports.sector_summary(_published_sector_months(spark, root))
 
 
