@@ -1,6 +1,5 @@
 """Top-k and best/worst queries against pandas brute force, allowing ties."""
 
-import pandas as pd
 import pytest
 
 from eodlake.operators import sectors, series
