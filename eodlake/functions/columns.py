@@ -168,6 +168,19 @@ def date_order(d: Column | str, value: Column | str) -> Column:
     return days * F.lit(_DAY_SHIFT).cast(dec) + h
 
 
+def value_order(v: Column | str, places: int, tie: Column | str) -> Column:
+    """Ordering key for ``min_by``/``max_by`` on a value with ``places`` decimals.
+
+    The value fixed to ``places`` decimals comes first and a hash of ``tie``
+    breaks equal values, so the row picked among ties is fixed by the data;
+    a DECIMAL(38,0) key keeps Spark on hash aggregation.
+    """
+    dec = "decimal(38,0)"
+    units = F.round(col_(v) * F.lit(float(10**places)), 0).cast(dec)
+    h = F.xxhash64(col_(tie)).cast(dec) + F.lit(_HASH_OFFSET).cast(dec)
+    return units * F.lit(_DAY_SHIFT).cast(dec) + h
+
+
 def exact_sum(c: Column | str, scale: int = 6) -> Column:
     """Sum of a double column computed exactly in DECIMAL, returned as a double.
 
