@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eodlake.operators import audits, correlation, dedup, sectors, series, staging
+from eodlake.operators import audits, correlation, dedup, models, sectors, series, staging
 from eodlake.plans.warehouse import Warehouse
 from eodlake.session import run_folder
 from eodlake.sources.deliveries import Deliveries, ingest_raw_files, read_deliveries
@@ -279,23 +279,17 @@ def liquid_universe_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_clustering_job(spark: SparkSession, root: str) -> DataFrame:
     """k-means peer groups of symbols by return, risk, beta and liquidity."""
-    from eodlake.operators import models
-
     return models.stock_clustering(clean_bars(read_deliveries(spark, root)))
 
 
 def sector_inference_job(spark: SparkSession, root: str) -> DataFrame:
     """Suggested sectors for traded symbols missing from the sector map."""
-    from eodlake.operators import models
-
     d = read_deliveries(spark, root)
     return models.sector_inference(clean_bars(d), _members(d))
 
 
 def volatility_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Next-month volatility forecast per symbol from a model of lagged volatility."""
-    from eodlake.operators import models
-
     return models.volatility_forecast(clean_bars(read_deliveries(spark, root)))
 
 
