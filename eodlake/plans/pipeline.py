@@ -234,7 +234,9 @@ def publish_bars_by_year(daily: DataFrame, path: str) -> None:
 
 def read_bars_by_year(spark: SparkSession, path: str) -> DataFrame:
     """The partitioned bar table, in the column order of the daily-trading layer."""
-    return spark.read.parquet(path).select(*DAILY_TRADING_COLUMNS)
+    bars = spark.read.parquet(path)
+    # Partition discovery types the folder values as int; the table's year is bigint.
+    return bars.withColumn("trade_year", bars["trade_year"].cast("bigint")).select(*DAILY_TRADING_COLUMNS)
 
 
 def publish_bars_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
