@@ -27,6 +27,8 @@ def local_session(app: str = "eodlake", cores: int = 8, checkpoint_dir: str | No
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.sql.warehouse.dir", f"{checkpoint_dir.rstrip('/')}/warehouse")
     spark = builder.getOrCreate()
     if checkpoint_dir and not shared_dir(spark, required=False):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)

@@ -95,8 +95,13 @@ def sink_parquet(df: DataFrame, path: str) -> None:
 
 
 def register_parquet_view(spark: SparkSession, path: str, schema: str, name: str) -> str:
-    """Create ``schema`` if needed and a replaceable view ``schema.name`` over ``path``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+    """Create ``schema`` if needed and a replaceable view ``schema.name`` over ``path``.
+
+    A new schema is placed next to ``path``, not in the session's default
+    warehouse folder.
+    """
+    location = f"{path.rstrip('/').rsplit('/', 1)[0]}/{schema}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
     spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
     spark.sql(f"CREATE TABLE `{schema}`.`{name}` USING parquet LOCATION '{path}'")
     return f"{schema}.{name}"
