@@ -72,7 +72,12 @@ def rolling_beta(bars: DataFrame, members: DataFrame, window: int = 63) -> DataF
 
 
 def stock_beta(bars: DataFrame, members: DataFrame, min_days: int = 60) -> DataFrame:
-    """Beta and correlation of each member's daily returns against its sector's."""
+    """Beta and correlation of each member's daily returns against its sector's.
+
+    Every member (symbol, sector) pair of the sector map gets a row; pairs
+    with fewer than ``min_days`` common days (none, for a listed ticker that
+    never traded) have NULL beta and correlation.
+    """
     stock = member_returns(bars, members)
     sector = stock.groupBy("sector", "trade_date").agg(F.avg("daily_return_pct").alias("_m"))
     joined = stock.join(sector, ["sector", "trade_date"])
@@ -80,10 +85,11 @@ def stock_beta(bars: DataFrame, members: DataFrame, min_days: int = 60) -> DataF
     stats = joined.groupBy("symbol", "sector").agg(
         F.count(F.lit(1)).alias("days"), F.covar_samp(x, m).alias("_cov"),
         F.var_samp(m).alias("_vm"), F.var_samp(x).alias("_vx"), F.corr(x, m).alias("_corr"))
+    all_pairs = members.select("symbol", "sector").join(stats, ["symbol", "sector"], "left")
     ok = (F.col("days") >= min_days) & (F.col("_vm") > 0) & (F.col("_vx") > 0)
-    return stats.select("symbol", "sector", "days",
-                        F.when(ok, F.col("_cov") / F.col("_vm")).alias("beta"),
-                        F.when(ok, F.col("_corr")).alias("correlation"))
+    return all_pairs.select("symbol", "sector", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
+                            F.when(ok, F.col("_cov") / F.col("_vm")).alias("beta"),
+                            F.when(ok, F.col("_corr")).alias("correlation"))
 
 
 def _member_months(monthly: DataFrame, members: DataFrame) -> DataFrame:
