@@ -246,3 +246,45 @@ def monthly_return_pivot(monthly: DataFrame) -> DataFrame:
         F.first("monthly_return_pct"))
     return grid.select("symbol", "trade_year",
                        *[F.col(str(m)).alias(f"m{m:02d}") for m in range(1, 13)])
+
+
+def rolling_market_correlation(bars: DataFrame, window: int = 63) -> DataFrame:
+    """Correlation of each symbol's daily return with the equal-weighted market return.
+
+    The market return of a day is the mean return of all symbols with one.
+    Each symbol's window holds its last ``window`` return days; correlation
+    is NULL until the window is full or when a return does not vary.
+    """
+    r = bars.where(F.col("daily_return_pct").isNotNull()).select("symbol", "trade_date", "daily_return_pct")
+    market = r.groupBy("trade_date").agg(F.avg("daily_return_pct").alias("_m"))
+    joined = r.join(market, "trade_date")
+    w = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-(window - 1), Window.currentRow)
+    x, m = F.col("daily_return_pct"), F.col("_m")
+    stats = joined.select("symbol", "trade_date", F.count(F.lit(1)).over(w).alias("window_days"),
+                          F.corr(x, m).over(w).alias("_c"), F.var_samp(x).over(w).alias("_vx"),
+                          F.var_samp(m).over(w).alias("_vm"))
+    ok = (F.col("window_days") == window) & (F.col("_vx") > 0) & (F.col("_vm") > 0)
+    return stats.select("symbol", "trade_date", "window_days", F.when(ok, F.col("_c")).alias("correlation"))
+
+
+def turnover_concentration(monthly: DataFrame, k: int = 5) -> DataFrame:
+    """How concentrated each month's traded value is across symbols.
+
+    ``hhi`` is the Herfindahl index of turnover shares (1 when one symbol
+    trades everything), ``effective_symbols`` its inverse, and
+    ``top_share_pct`` the share of the ``k`` largest symbols. Sums and sums
+    of squares combine map-side; the top ``k`` are chosen with a group
+    limit before the shuffle.
+    """
+    m = monthly.where(F.col("total_turnover").isNotNull()).select(*MONTH, "symbol", "total_turnover")
+    t = F.col("total_turnover")
+    totals = m.groupBy(*MONTH).agg(
+        F.count(F.lit(1)).alias("symbols"), exact_sum(t).alias("total_turnover"),
+        F.sum(t * t).alias("_sq"))
+    top = top_k_per_month(m, F.desc("total_turnover"), k, "_rank").groupBy(*MONTH).agg(
+        exact_sum("total_turnover").alias("_top"))
+    hhi = F.try_divide(F.col("_sq"), F.col("total_turnover") * F.col("total_turnover"))
+    return totals.join(top, MONTH).select(
+        *MONTH, "symbols", "total_turnover", hhi.alias("hhi"),
+        F.try_divide(F.lit(1.0), hhi).alias("effective_symbols"),
+        share_pct("_top", "total_turnover").alias("top_share_pct"))

@@ -310,3 +310,13 @@ def rolling_beta_job(spark: SparkSession, root: str) -> DataFrame:
 def symbol_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and year: market days in its span, days traded and coverage share."""
     return audits.symbol_coverage(staged_with_source(read_deliveries(spark, root)))
+
+
+def rolling_market_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    """63-day rolling correlation of each stock's daily return to the equal-weighted market."""
+    return sectors.rolling_market_correlation(clean_bars(read_deliveries(spark, root)))
+
+
+def turnover_concentration_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: Herfindahl index of turnover shares, effective symbols and top-5 share."""
+    return sectors.turnover_concentration(_monthly_clean(read_deliveries(spark, root)))
