@@ -104,33 +104,69 @@ def read_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
 _CHUNK_ROWS = 50_000
 
 
-def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Unpack each archive of the batch, yielding lines in bounded chunks."""
+def _member_frames(archive: str, member: str, data: bytes) -> Iterator[pd.DataFrame]:
+    """One CSV member as frames of at most ``_CHUNK_ROWS`` lines, fields kept as text."""
+    columns = [line_column(h) for h in _TEXT_NAMES]
+    reader = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False, na_filter=False,
+                         chunksize=_CHUNK_ROWS, encoding="utf-8", encoding_errors="replace")
+    header_text = None
+    start = 2
+    for chunk in reader:
+        if header_text is None:
+            header_text = ",".join(chunk.columns)
+        out = pd.DataFrame({"archive_name": archive, "file_name": member,
+                            "line_no": range(start, start + len(chunk)), "header": header_text},
+                           index=chunk.index)
+        for h, c in zip(_TEXT_NAMES, columns):
+            out[c] = chunk[h] if h in chunk.columns else None
+        start += len(chunk)
+        yield out
+
+
+def _member_rows_tolerant(archive: str, member: str, data: bytes) -> Iterator[pd.DataFrame]:
+    """The same frames, parsed line by line so that ragged lines are kept.
+
+    Fields beyond the header are ignored and missing trailing fields are NULL.
+    """
     columns = ["archive_name", "file_name", "line_no", "header", *[line_column(h) for h in _TEXT_NAMES]]
+    reader = csv.reader(io.StringIO(data.decode("utf-8", errors="replace"), newline=""))
+    header = next(reader, None)
+    if header is None:
+        return
+    index = {n: i for i, n in enumerate(header)}
+    header_text = ",".join(header)
+    rows = []
+    for no, fields in enumerate(reader, start=2):
+        values = [fields[index[h]] if h in index and index[h] < len(fields) else None for h in _TEXT_NAMES]
+        rows.append([archive, member, no, header_text, *values])
+        if len(rows) >= _CHUNK_ROWS:
+            yield pd.DataFrame(rows, columns=columns)
+            rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
+
+
+def _member_lines(archive: str, member: str, data: bytes) -> list[pd.DataFrame]:
+    """Fast C parsing of a member, or the tolerant parser when a line is ragged."""
+    try:
+        return list(_member_frames(archive, member, data))
+    except pd.errors.ParserError:
+        return list(_member_rows_tolerant(archive, member, data))
+
+
+def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Unpack each archive of the batch, yielding the lines of its top-level CSV members."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             archive = path.rsplit("/", 1)[-1]
-            rows = []
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for member in zf.namelist():
                     if "/" in member or not member.endswith(".csv"):
                         continue
-                    text = zf.read(member).decode("utf-8", errors="replace")
-                    reader = csv.reader(io.StringIO(text, newline=""))
-                    header = next(reader, None)
-                    if header is None:
+                    data = zf.read(member)
+                    if not data.strip():
                         continue
-                    index = {n: i for i, n in enumerate(header)}
-                    header_text = ",".join(header)
-                    for no, fields in enumerate(reader, start=2):
-                        values = [fields[index[h]] if h in index and index[h] < len(fields) else None
-                                  for h in _TEXT_NAMES]
-                        rows.append([archive, member, no, header_text, *values])
-                        if len(rows) >= _CHUNK_ROWS:
-                            yield pd.DataFrame(rows, columns=columns)
-                            rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=columns)
+                    yield from _member_lines(archive, member, data)
 
 
 def read_zip_archives(spark: SparkSession, paths: list[str] | str) -> DataFrame:

@@ -68,3 +68,14 @@ def test_sector_map_csv_keeps_text_as_written(spark, tmp_path):
 
     rows = [tuple(r) for r in load_sector_map_csv(spark, str(tmp_path / "sectors.csv")).collect()]
     assert rows == [("AAA", "Alpha's Ltd", "Tech"), ("BBB ", "Beta, Inc", None), ("M&M", "Mahin & Co", "tech ")]
+
+
+def test_zip_member_with_a_ragged_line_is_read_whole(spark, tmp_path):
+    # Made-up file: the second line has an unquoted thousands separator, so one field too many.
+    text = FULL + "\n2020-03-04,AAA,10,10,11,9,10.5,10.5,10.2,100,1020,5,50,0.5\n" \
+        "2020-03-05,AAA,10,10,11,9,10.5,10.5,10.2,1,200,1020,5,50,0.5\n2020-03-06,AAA\n"
+    with zipfile.ZipFile(tmp_path / "eod_r.zip", "w") as zf:
+        zf.writestr("A_2020.csv", text)
+    rows = read_zip_archives(spark, str(tmp_path / "eod_r.zip")).orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == [2, 3, 4]
+    assert rows[2][line_column("Close")] is None and rows[1][line_column("Volume")] == "1"
