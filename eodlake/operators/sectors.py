@@ -177,12 +177,13 @@ def return_histogram(bars: DataFrame, members: DataFrame, width: float = 0.5) ->
         F.count(F.lit(1)).alias("bars"))
 
 
-def approx_return_quantiles(bars: DataFrame, members: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_return_quantiles(bars: DataFrame, members: DataFrame, accuracy: int = 1000) -> DataFrame:
     """1st, 5th, 50th, 95th and 99th percentile of member daily returns per sector.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so it
-    aggregates map-side; ``accuracy`` 10,000 bounds the rank error at 0.01%
-    of the group size.
+    aggregates map-side; ``accuracy`` 1,000 bounds the rank error at 0.1% of
+    the group size, a tenth of what the tail summaries can tolerate, while
+    keeping each sketch small.
     """
     qs = F.percentile_approx("daily_return_pct", [0.01, 0.05, 0.5, 0.95, 0.99], accuracy)
     out = member_returns(bars, members).groupBy("sector").agg(
@@ -191,8 +192,12 @@ def approx_return_quantiles(bars: DataFrame, members: DataFrame, accuracy: int =
                                                    enumerate(["p01", "p05", "p50", "p95", "p99"])])
 
 
-def approx_value_at_risk(bars: DataFrame, min_obs: int = 100, accuracy: int = 10000) -> DataFrame:
-    """Historical one-day 95% and 99% value at risk per symbol, from quantile sketches."""
+def approx_value_at_risk(bars: DataFrame, min_obs: int = 100, accuracy: int = 1000) -> DataFrame:
+    """Historical one-day 95% and 99% value at risk per symbol, from quantile sketches.
+
+    One sketch per symbol; ``accuracy`` 1,000 (rank error 0.1%) keeps each
+    small however many symbols are traded.
+    """
     r = bars.where(F.col("daily_return_pct").isNotNull())
     out = r.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("observations"),
