@@ -26,8 +26,11 @@ def reference_connection(root: str):
 
 
 def _hashable(v):
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and not pd.api.types.is_scalar(v):
-        return tuple(v.tolist() if hasattr(v, "tolist") else v)
+    """Lists and arrays (such as array columns) as tuples, so rows can be sorted and compared."""
+    if isinstance(v, (list, tuple)):
+        return tuple(v)
+    if hasattr(v, "tolist") and not pd.api.types.is_scalar(v):
+        return tuple(v.tolist())
     return v
 
 
