@@ -48,8 +48,6 @@ def python_rnd(x: float, places: int) -> float:
 @given(st.lists(st.one_of(st.floats(-1e6, 1e6, allow_nan=False), st.integers(-10**6, 10**6).map(lambda u: u / 2000)),
                 min_size=1, max_size=80))
 def test_rounding_matches_decimal_half_up_of_the_scaled_value(spark, values):
-
-
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [tuple(r) for r in df.select(rnd("v", 4), rnd("v", 2), rnd("v", 0)).collect()]
     assert got == [(python_rnd(v, 4), python_rnd(v, 2), python_rnd(v, 0)) for v in values]
