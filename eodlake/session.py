@@ -8,7 +8,10 @@ replaced when the cluster already sets it.
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -57,31 +60,23 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for pandas UDF steps).
 
-    Zips the package once per application into the shared folder and adds
-    it with ``addPyFile``, as ``--py-files`` would. Skipped when the shared
-    folder is not a plain file-system path; such clusters deploy the package
-    with their job instead.
+    Zips the package once per application, writes it to the shared folder with
+    Hadoop's file API (so any storage Spark can write to will do) and adds it as
+    ``--py-files`` would.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    base = shared_dir(spark, required=False)
-    if not base or "://" in base and not base.startswith("file:"):
-        _SHIPPED.add(app)
-        return
-    base = base.removeprefix("file:")
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(base, "eodlake", f"pyfiles-{app}")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "eodlake.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, names in os.walk(pkg_dir):
-            for n in names:
-                if n.endswith(".py") or n.endswith(".sql"):
-                    full = os.path.join(folder, n)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    package = Path(__file__).resolve().parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for file in sorted(package.rglob("*")):
+            if file.suffix in {".py", ".sql"}:
+                archive.write(file, file.relative_to(package.parent))
+    target = f"{run_folder(spark, 'pyfiles')}/eodlake.zip"
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+    out.write(bytearray(content.getvalue()))
+    out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
