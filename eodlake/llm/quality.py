@@ -70,7 +70,7 @@ def soft_failure(m: Column) -> Column:
     return (
         (10 * m["n_symbols"] > m["n_words"])
         | (2 * m["n_capitals"] > m["word_chars"])
-        | (10 * m["n_dup_lines"] > 3 * m["n_lines"])
+        | (2 * m["n_dup_lines"] > m["n_lines"])
         | (m["word_chars"] > 20 * m["n_words"])
     )
 
