@@ -31,14 +31,15 @@ def model_path(name: str = "piece_bpe_32k.model") -> str:
 
 
 def splits_at_markers(proto: bytes) -> bool:
-    """Whether the model keeps text and spaces as they are and has no piece with a marker after another character."""
+    """Whether the model keeps text and spaces as they are, knows the marker, and has no piece with a marker after another character."""
     from sentencepiece import sentencepiece_model_pb2
 
     model = sentencepiece_model_pb2.ModelProto()
     model.ParseFromString(proto)
     spec = model.normalizer_spec
     plain = not spec.precompiled_charsmap and spec.add_dummy_prefix and spec.escape_whitespaces and not spec.remove_extra_whitespaces
-    return bool(plain and model.trainer_spec.model_type == 2 and not any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in model.pieces))
+    known = {p.piece for p in model.pieces}
+    return bool(plain and model.trainer_spec.model_type == 2 and MARK in known and not any(re.search(f"[^{MARK}]{MARK}", p) for p in known))
 
 
 class WordTable(dict):
@@ -46,9 +47,10 @@ class WordTable(dict):
 
     def __init__(self, processor):
         self.encode = processor.encode
+        self.marker = [processor.piece_to_id(MARK)]
 
     def __missing__(self, chunk: str) -> list[int]:
-        ids = self.encode(chunk[1:])  # the library puts the first marker back
+        ids = self.encode(chunk[1:]) if chunk != " " else self.marker  # the library puts the first marker back, but not before an empty text
         if len(chunk) <= LONGEST:
             if len(self) >= MOST:
                 self.clear()
