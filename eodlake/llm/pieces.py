@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ MARK = "▁"
 #: A marked word: markers and the characters up to the next marker.
 CHUNK = re.compile(r" *[^ ]+| +")
 #: Longest marked word and most words a worker remembers; others are segmented anew each time.
-LONGEST, MOST = 48, 400_000
+LONGEST, MOST = 48, 100_000
+#: Texts whose ids a worker holds at once.
+PART = 200
 
 
 def model_path(name: str = "piece_bpe_32k.model") -> str:
@@ -80,7 +83,8 @@ def encode(text: Column, model: str | None = None) -> Column:
         processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
         one = WordTable(processor).ids if by_word else processor.encode
         for batch in batches:
-            yield pd.Series([one(t or "") for t in batch], dtype=object)
+            for i in range(0, len(batch), PART):
+                yield pd.Series([np.array(one(t or ""), dtype=np.int32) for t in batch[i : i + PART]], dtype=object)
 
     return run(text)
 
@@ -96,6 +100,7 @@ def decode(ids: Column, model: str | None = None) -> Column:
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            yield pd.Series([processor.decode(x.tolist()) if x is not None and len(x) else "" for x in batch], dtype=object)
+            for i in range(0, len(batch), PART):
+                yield pd.Series([processor.decode(x.tolist()) if x is not None and len(x) else "" for x in batch[i : i + PART]], dtype=object)
 
     return run(ids)
