@@ -32,3 +32,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hashed_share(df: DataFrame, hash_column: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, those whose 64-bit hash is lowest; all of them when there are no more."""
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.shiftrightunsigned(hash_column, 11) < int(2**53 * rows / total))

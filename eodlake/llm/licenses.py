@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eodlake.llm.common import hashed_share
+
 #: Usual wordings by which texts name their licence, by family.
 TEMPLATES = {
     "MIT": ["released under the MIT license", "licensed under the MIT license", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
@@ -127,7 +129,8 @@ def train(background: list[str], rounds: int = 300, seed: int = 7) -> LicenseMod
 def background_paragraphs(docs: DataFrame, text: str = "text", rows: int = 1500) -> list[str]:
     """Ordinary paragraphs for training: the first line without a licence word of up to ``rows`` documents, chosen by hash."""
     line = F.get(F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda x: ~x.rlike("(?i)licen[sc]e|copyright|public domain") & (F.length(x) > 20)), F.lit(0))
-    sample = docs.select(F.xxhash64(F.col(f"`{text}`")).alias("h"), F.substring(line, 1, 500).alias("p")).where("p IS NOT NULL")
+    hashed = docs.select(F.xxhash64(F.col(f"`{text}`")).alias("h"), F.col(f"`{text}`"))
+    sample = hashed_share(hashed, "h", 4 * rows).select("h", F.substring(line, 1, 500).alias("p")).where("p IS NOT NULL").distinct()
     return [r["p"] for r in sample.orderBy("h", "p").limit(rows).collect()]
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.llm.common import stored
+from eodlake.llm.common import hashed_share, stored
 
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
@@ -174,7 +174,7 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id
         return rows.sparkSession.createDataFrame([], schema)
     good = good.where(F.size("v") == length["n"])
     # Equal vectors share a hash, so that a common vector cannot fill the sample with itself.
-    sample = good.select(F.xxhash64("v").alias("h"), "v").orderBy("h").limit(4 * fit_rows).dropDuplicates(["h"]).orderBy("h").limit(fit_rows)
+    sample = hashed_share(good.select(F.xxhash64("v").alias("h"), "v"), "h", 2 * fit_rows).dropDuplicates(["h"]).orderBy("h").limit(fit_rows)
     router = train_router(np.array([r["v"] for r in sample.collect()], dtype=np.float64), partitions)
 
     @F.pandas_udf("array<int>")
