@@ -113,14 +113,17 @@ def exact_mean(c: Column | str, scale: int, places: int) -> Column:
     Each value is fixed to ``scale`` decimals as an integer and summed as a
     DECIMAL, so the sum is exact and the same whatever the partitioning or
     summation order; the final rounding is done in integer arithmetic. This is
-    an algebraic aggregate, so Spark still combines it map-side.
+    an algebraic aggregate, so Spark still combines it map-side. Values too
+    large for the DECIMAL are summed as doubles and count like all others.
     """
     x = col_(c)
     units = F.round(x * F.lit(float(10**scale)), 0).try_cast("decimal(22,0)")
     total = F.sum(units)
-    n = F.count(units)
+    n = F.count(x)
+    large = F.sum(F.when(units.isNull(), x.cast("double")))
     den = (n * F.lit(10 ** (scale - places))).cast("decimal(22,0)")
-    return F.when(n > 0, _round_div_half_away(total, den) / F.lit(float(10**places)))
+    rough = (F.coalesce(total.cast("double"), F.lit(0.0)) / F.lit(float(10**scale)) + large) / n
+    return F.when(large.isNotNull(), rough).when(n > 0, _round_div_half_away(total, den) / F.lit(float(10**places)))
 
 
 def rounded_stddev(c: Column | str, places: int = 4) -> Column:
@@ -168,24 +171,14 @@ def date_order(d: Column | str, value: Column | str) -> Column:
     return days * F.lit(_DAY_SHIFT).cast(dec) + h
 
 
-def value_order(v: Column | str, places: int, tie: Column | str) -> Column:
-    """Ordering key for ``min_by``/``max_by`` on a value with ``places`` decimals.
-
-    The value fixed to ``places`` decimals comes first and a hash of ``tie``
-    breaks equal values, so the row picked among ties is fixed by the data;
-    a DECIMAL(38,0) key keeps Spark on hash aggregation.
-    """
-    dec = "decimal(38,0)"
-    units = F.round(col_(v) * F.lit(float(10**places)), 0).cast(dec)
-    h = F.xxhash64(col_(tie)).cast(dec) + F.lit(_HASH_OFFSET).cast(dec)
-    return units * F.lit(_DAY_SHIFT).cast(dec) + h
-
-
 def exact_sum(c: Column | str, scale: int = 6) -> Column:
     """Sum of a double column computed exactly in DECIMAL, returned as a double.
 
     Each value is taken at ``scale`` decimals, so the total does not depend
     on summation order or partitioning and a rerun reproduces it bit for bit;
-    NULL when every input is NULL.
+    NULL when every input is NULL. Values too large for the DECIMAL are added as
+    doubles.
     """
-    return F.sum(col_(c).try_cast(f"decimal(30,{scale})")).cast("double")
+    fixed = col_(c).try_cast(f"decimal(30,{scale})")
+    total, large = F.sum(fixed).cast("double"), F.sum(F.when(fixed.isNull(), col_(c).cast("double")))
+    return F.when(large.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + large)

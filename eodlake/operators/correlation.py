@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eodlake.operators.graph import connected_components
 from eodlake.session import ship_package
 
 PAIR_SCHEMA = "sector string, symbol_a string, symbol_b string, common_days bigint, correlation double"
@@ -31,7 +32,9 @@ def _block_pair_stats(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
     xi = wide.reindex(columns=syms_i).to_numpy(dtype=float)
     xj = wide.reindex(columns=syms_j).to_numpy(dtype=float)
     mi, mj = ~np.isnan(xi), ~np.isnan(xj)
-    xi0, xj0 = np.where(mi, xi, 0.0), np.where(mj, xj, 0.0)
+    # Centred series lose less to rounding; correlation does not depend on the centre.
+    xi0 = np.where(mi, xi - np.where(mi, xi, 0.0).sum(axis=0) / np.maximum(mi.sum(axis=0), 1), 0.0)
+    xj0 = np.where(mj, xj - np.where(mj, xj, 0.0).sum(axis=0) / np.maximum(mj.sum(axis=0), 1), 0.0)
     mi_f, mj_f = mi.astype(float), mj.astype(float)
     n = mi_f.T @ mj_f
     sx, sy = xi0.T @ mj_f, mi_f.T @ xj0
@@ -42,6 +45,12 @@ def _block_pair_stats(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
         vy = n * syy - sy * sy
         corr = (n * sxy - sx * sy) / np.sqrt(vx * vy)
     corr = np.where((vx > 0) & (vy > 0), corr, np.nan)
+    # A variance near rounding noise may be zero: look at the values on the common days.
+    doubtful = (n >= min_days) & ((vx <= 1e-9 * n * sxx) | (vy <= 1e-9 * n * syy))
+    for i, j in zip(*np.nonzero(doubtful)):
+        both = mi[:, i] & mj[:, j]
+        if np.ptp(xi[both, i]) == 0 or np.ptp(xj[both, j]) == 0:
+            corr[i, j] = np.nan
     a_idx, b_idx = np.nonzero(n >= min_days)
     a = np.asarray(syms_i, dtype=object)[a_idx]
     b = np.asarray(syms_j, dtype=object)[b_idx]
@@ -83,38 +92,11 @@ def return_correlation_pairs(member_rets: DataFrame, min_days: int = 60, block:
         lambda pdf: _block_pair_stats(pdf, min_days), PAIR_SCHEMA)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every node of an undirected graph with the smallest node of its component.
-
-    ``edges`` has string columns ``src`` and ``dst``. Labels are propagated
-    by repeated min-over-neighbours joins until nothing changes; the loop
-    runs on the driver, but every step is a distributed join and aggregation
-    and the label table is checkpointed to the shared folder each step, so
-    its lineage stays short and a lost executor only repeats one step.
-    """
-    flipped = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    both = edges.select("src", "dst").unionByName(flipped)
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label")).withColumnRenamed(
-        "src", "node").checkpoint()
-    for _ in range(max_iterations):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("offer")).withColumnRenamed("dst", "node")
-        updated = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.col("label").alias("_old")).checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def correlation_clusters(pairs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Connected components of the graph of pairs with correlation >= threshold."""
     edges = pairs.where(F.col("correlation") >= threshold).select(
-        F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst"))
+        F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b"))
     labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("symbol"), F.col("label").alias("cluster_id"), "cluster_size")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("symbol"), F.col("component").alias("cluster_id"), "cluster_size")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.columns import exact_mean, exact_sum, rnd, share_pct, value_order
+from eodlake.functions.columns import exact_mean, exact_sum, rnd, share_pct
 from eodlake.operators.series import max_drawdown
 
 MONTH = ["trade_year", "trade_month"]
@@ -135,7 +135,7 @@ def sector_cumulative_return(monthly: DataFrame, members: DataFrame) -> DataFram
 def best_worst_stock_names(monthly: DataFrame, members: DataFrame) -> DataFrame:
     """Best and worst member stock of every sector and month, by monthly return."""
     r = F.col("monthly_return_pct")
-    key = value_order(r, 4, "symbol")
+    key = F.struct(r, "symbol")
     return _member_months(monthly, members).groupBy(*MONTH, "sector").agg(
         F.count(F.lit(1)).alias("stocks"),
         F.max_by("symbol", key).alias("best_symbol"), F.max(r).alias("best_return_pct"),

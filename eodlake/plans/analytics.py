@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eodlake.operators import audits, correlation, dedup, models, sectors, series, staging
+from eodlake.operators import audits, correlation, dedup, history, models, sectors, series, staging
 from eodlake.plans.warehouse import Warehouse
-from eodlake.session import run_folder
-from eodlake.sources.deliveries import Deliveries, ingest_raw_files, read_deliveries
+from eodlake.session import run_folder, shared_dir
+from eodlake.sources.deliveries import Deliveries, ingest_raw_files, read_deliveries, read_members
 
 
 def staged_with_source(d: Deliveries) -> DataFrame:
@@ -61,7 +61,9 @@ def line_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def late_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
     """Read files that arrived more than 30 days after their last trade date."""
-    return audits.late_deliveries(staged_with_source(read_deliveries(spark, root)))
+    d = read_deliveries(spark, root)
+    staged = staging.stage_prices(ingest_raw_files(d.files, d.lines, with_arrival=False), keep_source=True)
+    return audits.late_deliveries(staged, read_members(d.files))
 
 
 # ------------------------------------------------------------ data checks
@@ -115,6 +117,35 @@ def latest_bars_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return wh.publish(clean_bars(read_deliveries(spark, root)), "latest_bars")
 
 
+def bar_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of each bar and when it was current."""
+    return history.bar_version_history(staged_with_source(read_deliveries(spark, root)))
+
+
+def _symbol_changes(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/symbol_changes.parquet")
+
+
+def listing_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Listings, delistings and renames of every symbol."""
+    spans = history.symbol_spans(staged_with_source(read_deliveries(spark, root)))
+    stored = Warehouse(spark, run_folder(spark, "listings")).publish(spans, "symbol_spans")
+    return history.listing_events(stored, _symbol_changes(spark, root))
+
+
+def company_price_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of renamed tickers joined into one series per company."""
+    shared_dir(spark)
+    d = read_deliveries(spark, root)
+    return history.company_price_history(clean_bars(d), _symbol_changes(spark, root), d.sector_map)
+
+
+def momentum_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly momentum strategy on split-adjusted prices against the market."""
+    shared_dir(spark)
+    return history.momentum_backtest(series.split_adjusted_prices(clean_bars(read_deliveries(spark, root))))
+
+
 def restatement_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Symbol-days whose first and latest delivered close or volume differ."""
     return dedup.restatement_changes(staged_with_source(read_deliveries(spark, root)))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.functions.columns import safe_divide
-from eodlake.operators import marts, quality, staging
+from eodlake.operators import history, marts, quality, staging
 from eodlake.plans import reports
 from eodlake.plans.warehouse import MARTS, Warehouse
 from eodlake.schemas import DAILY_TRADING_COLUMNS
@@ -39,7 +39,7 @@ class Layers:
 
 def layers(d: Deliveries) -> Layers:
     """Raw rows, staged bars, the dimension and enriched daily bars, built lazily."""
-    raw = ingest_raw_files(d.files, d.lines)
+    raw = ingest_raw_files(d.files, d.lines, with_arrival=False)
     staged = staging.stage_prices(raw)
     dim = staging.stage_sector_map(d.sector_map)
     return Layers(raw, staged, dim, staging.daily_trading(staged, dim))
@@ -55,7 +55,7 @@ def publish_marts(spark: SparkSession, d: Deliveries, wh: Warehouse) -> dict[str
     point leaves the same tables.
     """
     raw_path = wh.path("raw_stock_prices")
-    sink_parquet(ingest_raw_files(d.files, d.lines), raw_path)
+    sink_parquet(ingest_raw_files(d.files, d.lines, with_arrival=False), raw_path)
     register_parquet_view(spark, raw_path, "raw", "stock_prices")
     raw = spark.table("raw.stock_prices")
 
@@ -77,15 +77,24 @@ def run_full_refresh(spark: SparkSession, d: Deliveries, wh: Warehouse,
                      enforce: bool = True) -> DataFrame:
     """Rebuild everything from scratch, test, and report the stored row counts.
 
-    The quality checks run after the marts are replaced; with ``enforce`` a
-    failing check raises :class:`~eodlake.operators.quality.DataQualityError`.
+    The row counts are stored as table ``refresh_report`` before the quality
+    checks run. With ``enforce`` a failing check raises
+    :class:`~eodlake.operators.quality.DataQualityError`; marts and both reports
+    stay readable.
     """
     built = publish_marts(spark, d, wh)
-    report = quality.quality_report(built["staged"], built["dimension"])
+    counts = [(name, built[name].count()) for name in MARTS]
+    refreshed = wh.publish(spark.createDataFrame(counts, "table_name string, row_count bigint"), "refresh_report")
+    check_quality(wh, built["staged"], built["dimension"], enforce)
+    return refreshed
+
+
+def check_quality(wh: Warehouse, staged: DataFrame, dimension: DataFrame, enforce: bool = True) -> DataFrame:
+    """Store the six check results as table ``quality_report``, then fail on failures if ``enforce``."""
+    report = wh.publish(quality.quality_report(staged, dimension), "quality_report")
     if enforce:
         quality.enforce_quality(report)
-    counts = [(name, built[name].count()) for name in MARTS]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return report
 
 
 # ---------------------------------------------------------------- jobs
@@ -133,9 +142,17 @@ def sector_analysis_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    """The six check results; :func:`run_full_refresh` is where failures stop a run."""
+    """The six check results, stored as ``quality_report``; the run fails when a check does."""
     lay = layers(read_deliveries(spark, root))
-    return quality.quality_report(lay.staged, lay.dimension)
+    return check_quality(_warehouse(spark, "quality"), lay.staged, lay.dimension)
+
+
+def mart_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the stored marts against the staged bars."""
+    d = read_deliveries(spark, root)
+    wh = _warehouse(spark, "reconciliation")
+    publish_marts(spark, d, wh)
+    return history.mart_reconciliation(layers(d).staged, wh.table("mart_monthly_performance"), wh.table("mart_sector_analysis"))
 
 
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,16 @@ def lines_read(files: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.where(is_read_file(F.col("file_name"))).join(members, "member_id")
 
 
+def lines_of_read_members(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of the read members, without their file's archive and arrival.
+
+    Nearly every top-level CSV file has a header. Only the few without one are
+    looked up, so the lines need not be shuffled against the whole catalogue.
+    """
+    unread = files.where(F.col("header").isNull() & is_read_file(F.col("file_name"))).select("member_id")
+    return lines.where(is_read_file(F.col("file_name"))).join(unread, "member_id", "left_anti")
+
+
 def raw_from_lines(read: DataFrame) -> DataFrame:
     """Raw price rows from read lines that carry their file's provenance.
 
@@ -84,9 +94,13 @@ def raw_from_lines(read: DataFrame) -> DataFrame:
     )
 
 
-def ingest_raw_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Raw price rows: one per line of the read members, under the CSV header names."""
-    return raw_from_lines(lines_read(files, lines))
+def ingest_raw_files(files: DataFrame, lines: DataFrame, with_arrival: bool = True) -> DataFrame:
+    """Raw price rows: one per line of the read members, under the CSV header names.
+
+    ``with_arrival`` adds each file's archive and arrival time, which costs a join
+    with the whole catalogue.
+    """
+    return raw_from_lines((lines_read if with_arrival else lines_of_read_members)(files, lines))
 
 
 def sink_parquet(df: DataFrame, path: str) -> None:

@@ -59,7 +59,7 @@ def csv_headers(lines: DataFrame) -> DataFrame:
     block the first line has the smallest generated row id.
     """
     return lines.where(F.col("_block") == 0).groupBy("file_path").agg(
-        F.min_by("value", "_id").alias("header"))
+        F.min_by("value", "_id").alias("header"), F.min("_id").alias("_header_id"))
 
 
 def read_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -84,8 +84,8 @@ def read_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
         raise
     if not layouts:
         raise FileNotFoundError(f"no CSV files match {glob}")
-    lines = text.join(headers, "file_path").where(F.col("value") != F.col("header")).select(
-        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"), "header", "value")
+    lines = text.join(headers, "file_path").where(F.col("_id") != F.col("_header_id")).select(
+        F.url_decode(F.replace(F.regexp_extract("file_path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B"))).alias("file_name"), "header", "value")
     parts = []
     for layout in layouts:
         names = next(csv.reader([layout]))
@@ -108,7 +108,8 @@ def _member_frames(archive: str, member: str, data: bytes) -> Iterator[pd.DataFr
     """One CSV member as frames of at most ``_CHUNK_ROWS`` lines, fields kept as text."""
     columns = [line_column(h) for h in _TEXT_NAMES]
     reader = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False, na_filter=False,
-                         chunksize=_CHUNK_ROWS, encoding="utf-8", encoding_errors="replace")
+                         chunksize=_CHUNK_ROWS, encoding="utf-8", encoding_errors="replace",
+                         index_col=False)
     header_text = None
     start = 2
     for chunk in reader:

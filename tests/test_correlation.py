@@ -44,12 +44,12 @@ def test_clusters_are_connected_components(spark):
 
 
 def test_long_chain_converges(spark):
-    names = [f"N{i:03d}" for i in range(40)]
+    names = [f"N{i:03d}" for i in range(300)]
     pairs = [("S", a, b, 100, 0.9) for a, b in zip(names[::-1], names[-2::-1])]
     pairs = [(s, min(a, b), max(a, b), n, c) for s, a, b, n, c in pairs]
     df = spark.createDataFrame(pairs, correlation.PAIR_SCHEMA)
     got = correlation.correlation_clusters(df).collect()
-    assert {r.cluster_id for r in got} == {"N000"} and {r.cluster_size for r in got} == {40}
+    assert {r.cluster_id for r in got} == {"N000"} and {r.cluster_size for r in got} == {300}
 
 
 @pytest.mark.parametrize("q", [0.01, 0.05, 0.5, 0.95, 0.99])
@@ -81,3 +81,14 @@ def test_approx_distinct_symbols_close_to_exact(spark, sf001):
     assert (merged.bars_x == merged.bars_y).all()
     err = (merged.approx_symbols - merged.n).abs() / merged.n
     assert (err <= 0.10).mean() >= 0.95 and err.max() <= 0.20
+
+
+def test_constant_returns_have_no_correlation(spark):
+    """Made-up returns: one stock moves by 0.1 every day, one is constant only on the common days."""
+    rng = np.random.default_rng(5)
+    days = pd.date_range("2020-01-01", periods=120).date
+    moves = {"A": np.full(120, 0.1), "B": rng.standard_normal(120).round(4), "C": np.r_[np.full(80, 0.3), np.full(40, 9.7)]}
+    rows = [("S", s, d, float(v)) for s, m in moves.items() for d, v in zip(days, m) if not (s == "B" and d >= days[80])]
+    df = spark.createDataFrame(rows, "sector string, symbol string, trade_date date, daily_return_pct double")
+    got = {(r.symbol_a, r.symbol_b): r.correlation for r in correlation.return_correlation_pairs(df).collect()}
+    assert len(got) == 3 and all(v is None or np.isnan(v) for v in got.values())

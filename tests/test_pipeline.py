@@ -74,14 +74,18 @@ def test_daily_trading_repeats_bars_per_dimension_row(spark, odd_root):
 
 
 def test_quality_gate_names_the_failing_checks(spark, odd_root):
-    report = {(r.model, r.column_name, r.check_name): r.failures
-              for r in pipeline.quality_checks_job(spark, odd_root).collect()}
+    with pytest.raises(DataQualityError, match="close_price not_null"):
+        pipeline.quality_checks_job(spark, odd_root)
+    stored = spark.table("analytics.quality_report").collect()
+    report = {(r.model, r.column_name, r.check_name): r.failures for r in stored}
+    assert len(stored) == 6
     assert report == {
         ("stage_prices", "trade_date", "not_null"): 0, ("stage_prices", "symbol", "not_null"): 0,
         ("stage_prices", "close_price", "not_null"): 1, ("stage_sector_map", "symbol", "not_null"): 0,
         ("stage_sector_map", "sector", "not_null"): 1, ("stage_sector_map", "symbol", "unique"): 1}
     with pytest.raises(DataQualityError, match="close_price not_null"):
         pipeline.full_refresh_job(spark, odd_root)
+    assert spark.table("analytics.refresh_report").count() == 3
 
 
 def test_empty_input_gives_empty_marts_with_full_schemas(spark, tmp_path):
