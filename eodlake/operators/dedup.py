@@ -10,6 +10,8 @@ symbol-day with many copies never lands whole on one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def _version() -> F.Column:
     return F.struct(*[F.col(c) for c in VERSION_ORDER])
 
 
-def latest_bars(staged_src: DataFrame) -> DataFrame:
-    """The most recently delivered version of every (symbol, trade_date)."""
-    payload = F.struct(*[F.col(c) for c in VALUE_COLUMNS + ["member_id", "received_at"]])
+def latest_bars(staged_src: DataFrame, keep: Sequence[str] = ("member_id", "received_at")) -> DataFrame:
+    """The most recently delivered version of every (symbol, trade_date), with the ``keep`` columns of its line."""
+    payload = F.struct(*VALUE_COLUMNS, *keep)
     return staged_src.groupBy(*KEY).agg(F.max_by(payload, _version()).alias("v")).select(*KEY, "v.*")
 
 

@@ -7,8 +7,10 @@ tables and returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eodlake.operators import audits, correlation, dedup, history, models, sectors, series, staging
+from eodlake.plans.bar_table import BarTable
 from eodlake.plans.warehouse import Warehouse
 from eodlake.session import run_folder, shared_dir
 from eodlake.sources.deliveries import Deliveries, ingest_raw_files, read_deliveries, read_members
@@ -112,9 +114,25 @@ def delivery_ratio_check_job(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ merged bar series
 
 def latest_bars_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every delivery into a keyed bar table and return it."""
-    wh = Warehouse(spark, run_folder(spark, "latest_bars"))
-    return wh.publish(clean_bars(read_deliveries(spark, root)), "latest_bars")
+    """Merge every delivery into a new keyed bar table and return it."""
+    staged = staged_with_source(read_deliveries(spark, root))
+    table = BarTable.create(spark, run_folder(spark, "latest_bars"))
+    table.merge(staged)
+    empty, stored = dedup.latest_bars(staged), table.read()
+    return empty if stored is None else stored.select(*empty.columns)
+
+
+def withdraw_delivery_job(spark: SparkSession, root: str, archive_name: str | None = None) -> DataFrame:
+    """Take an archive (by default the one that arrived last) back out of the stored bars."""
+    shared_dir(spark)
+    d = read_deliveries(spark, root)
+    members = read_members(d.files)
+    newest = members.orderBy(F.desc("received_at"), F.desc("member_id")).first()
+    archive = archive_name or (newest and newest["archive_name"])
+    staged = staged_with_source(d)
+    table = BarTable.create(spark, run_folder(spark, "withdrawal"))
+    table.merge(staged)
+    return table.withdraw(members.where(F.col("archive_name") == archive), staged.where(F.col("archive_name") != archive))
 
 
 def bar_version_history_job(spark: SparkSession, root: str) -> DataFrame:
