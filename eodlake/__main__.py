@@ -1,8 +1,15 @@
-"""Command line: list the jobs, or run one over a folder of delivered tables.
+"""Command line: run jobs over delivered tables and read reports from a warehouse.
+
+List the jobs, or run one over a folder of delivered tables:
 
     python -m eodlake list
     python -m eodlake run monthly_performance /data/eod --out /data/out/monthly
     python -m eodlake run top_performers /data/eod --show 15
+
+Keep a warehouse: rebuild its marts, then read reports from them:
+
+    python -m eodlake refresh /data/eod /data/warehouse
+    python -m eodlake report top_performers /data/warehouse
 """
 
 from __future__ import annotations
@@ -11,6 +18,8 @@ import argparse
 import sys
 
 from eodlake.plans import analytics, pipeline
+from eodlake.plans.warehouse import Warehouse
+from eodlake.sources.deliveries import read_deliveries
 
 
 def jobs() -> dict:
@@ -29,8 +38,15 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("root", help="folder holding bar_files, bar_lines and sector_map Parquet tables")
-    run.add_argument("--out", help="write the result here as Parquet, replacing earlier files")
-    run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    refresh = sub.add_parser("refresh", help="rebuild and check all marts of a warehouse")
+    refresh.add_argument("root", help="folder holding the delivered tables")
+    refresh.add_argument("warehouse", help="folder of the stored tables")
+    report = sub.add_parser("report", help="a dashboard report from the stored marts")
+    report.add_argument("report", choices=pipeline.DASHBOARD_REPORTS)
+    report.add_argument("warehouse", help="folder of the stored tables")
+    for command in (run, refresh, report):
+        command.add_argument("--out", help="write the result here as Parquet, replacing earlier files")
+        command.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     table = jobs()
     if args.command == "list":
@@ -40,12 +56,17 @@ def main(argv: list[str] | None = None) -> int:
             lines.append(f"{name:28s} {doc[0] if doc else ''}")
         sys.stdout.write("\n".join(lines) + "\n")
         return 0
-    if args.job not in table:
+    if args.command == "run" and args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'python -m eodlake list'")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"eodlake-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.root)
+    spark = SparkSession.builder.appName(f"eodlake-{args.command}").getOrCreate()
+    if args.command == "run":
+        result = table[args.job](spark, args.root)
+    elif args.command == "refresh":
+        result = pipeline.run_full_refresh(spark, read_deliveries(spark, args.root), Warehouse(spark, args.warehouse))
+    else:
+        result = pipeline.stored_report(Warehouse(spark, args.warehouse), args.report)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

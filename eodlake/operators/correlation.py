@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from eodlake.operators.graph import connected_components
 from eodlake.session import ship_package
 
+#: Correlation from which two stocks count as moving together.
+STRONG = 0.8
+
 PAIR_SCHEMA = "sector string, symbol_a string, symbol_b string, common_days bigint, correlation double"
 
 
-def _block_pair_stats(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
+def _block_pair_stats(pdf: pd.DataFrame, min_days: int, at_least: float | None) -> pd.DataFrame:
     """Correlations of all symbol pairs of one sector drawn from two blocks."""
     sector, bi, bj = pdf["sector"].iat[0], pdf["pair_i"].iat[0], pdf["pair_j"].iat[0]
     wide = pdf.pivot_table(index="trade_date", columns="symbol", values="daily_return_pct",
@@ -51,7 +54,10 @@ def _block_pair_stats(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
         both = mi[:, i] & mj[:, j]
         if np.ptp(xi[both, i]) == 0 or np.ptp(xj[both, j]) == 0:
             corr[i, j] = np.nan
-    a_idx, b_idx = np.nonzero(n >= min_days)
+    wanted = n >= min_days
+    if at_least is not None:
+        wanted &= np.minimum(corr, 1.0) >= at_least
+    a_idx, b_idx = np.nonzero(wanted)
     a = np.asarray(syms_i, dtype=object)[a_idx]
     b = np.asarray(syms_j, dtype=object)[b_idx]
     rows = pd.DataFrame({
@@ -65,12 +71,13 @@ def _block_pair_stats(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
     return rows[a < b] if bi == bj else rows
 
 
-def return_correlation_pairs(member_rets: DataFrame, min_days: int = 60, block: int = 128) -> DataFrame:
+def return_correlation_pairs(member_rets: DataFrame, min_days: int = 60, block: int = 128, at_least: float | None = None) -> DataFrame:
     """Pearson correlation of daily returns for every two members of a sector.
 
     ``member_rets`` holds (sector, symbol, trade_date, daily_return_pct) with
     one row per member symbol and day. Only pairs with at least ``min_days``
-    common days are returned; correlation is NULL when a variance is 0.
+    common days are returned; correlation is NULL when a variance is 0. With
+    ``at_least``, weaker pairs never leave the task that compares them.
     """
     ship_package(member_rets.sparkSession)
     syms = member_rets.select("sector", "symbol").distinct()
@@ -89,10 +96,10 @@ def return_correlation_pairs(member_rets: DataFrame, min_days: int = 60, block:
         "sector", "symbol", "trade_date", "daily_return_pct", "block",
         F.col("task.i").alias("pair_i"), F.col("task.j").alias("pair_j"))
     return rows.groupBy("sector", "pair_i", "pair_j").applyInPandas(
-        lambda pdf: _block_pair_stats(pdf, min_days), PAIR_SCHEMA)
+        lambda pdf: _block_pair_stats(pdf, min_days, at_least), PAIR_SCHEMA)
 
 
-def correlation_clusters(pairs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def correlation_clusters(pairs: DataFrame, threshold: float = STRONG) -> DataFrame:
     """Connected components of the graph of pairs with correlation >= threshold."""
     edges = pairs.where(F.col("correlation") >= threshold).select(
         F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b"))

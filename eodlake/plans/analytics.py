@@ -269,7 +269,7 @@ def return_correlation_pairs_job(spark: SparkSession, root: str) -> DataFrame:
 def correlation_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of stocks whose returns correlate at 0.8 or more."""
     d = read_deliveries(spark, root)
-    pairs = correlation.return_correlation_pairs(sectors.member_returns(clean_bars(d), _members(d)))
+    pairs = correlation.return_correlation_pairs(sectors.member_returns(clean_bars(d), _members(d)), at_least=correlation.STRONG)
     return correlation.correlation_clusters(pairs)
 
 
@@ -328,17 +328,22 @@ def liquid_universe_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_clustering_job(spark: SparkSession, root: str) -> DataFrame:
     """k-means peer groups of symbols by return, risk, beta and liquidity."""
+    shared_dir(spark)
     return models.stock_clustering(clean_bars(read_deliveries(spark, root)))
 
 
 def sector_inference_job(spark: SparkSession, root: str) -> DataFrame:
     """Suggested sectors for traded symbols missing from the sector map."""
     d = read_deliveries(spark, root)
-    return models.sector_inference(clean_bars(d), _members(d))
+    shared_dir(spark)
+    bars = clean_bars(d).select("symbol", "trade_date", "daily_return_pct").checkpoint()
+    members = _members(d).select("symbol", audits.agreed_sector("sector").alias("sector")).distinct()
+    return models.sector_inference(bars, members)
 
 
 def volatility_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Next-month volatility forecast per symbol from a model of lagged volatility."""
+    shared_dir(spark)
     return models.volatility_forecast(clean_bars(read_deliveries(spark, root)))
 
 

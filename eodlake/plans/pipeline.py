@@ -204,6 +204,12 @@ DASHBOARD_REPORTS = {
 }
 
 
+def stored_report(wh: Warehouse, name: str) -> DataFrame:
+    """A dashboard report over the marts that an earlier refresh stored in ``wh``; reads no bars."""
+    source, report = DASHBOARD_REPORTS[name]
+    return report(wh.stored(source))
+
+
 def write_dashboard_extracts(spark: SparkSession, wh: Warehouse, out_root: str) -> DataFrame:
     """Read the published tables by name and write the dashboard's eight extracts.
 
@@ -243,9 +249,10 @@ def publish_bars_by_year(daily: DataFrame, path: str) -> None:
     Dynamic partition overwrite rewrites exactly the year folders present in
     ``daily``; years absent from this load keep their files. Readers that
     filter on ``trade_year`` touch only that year's folder (partition
-    pruning).
+    pruning). Rows are gathered by year before the write, large years in several
+    tasks, so a year gets few files of a good size.
     """
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (daily.hint("rebalance", "trade_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_year").parquet(path))
 
 

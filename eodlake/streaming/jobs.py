@@ -1,54 +1,66 @@
 """Structured Streaming jobs that keep tables current as delivered files land.
 
-Each keyed job is a streaming aggregation in update mode: Spark's state
-store holds one aggregation buffer per key, every micro-batch emits the new
-value of the keys it touched, and :mod:`eodlake.streaming.changelog` stores
-those rows per batch. Offsets and state live in the checkpoint folder, so a
-stopped job restarts where it left off; a batch replayed after a failure
-rewrites its own folder, so nothing is lost or counted twice. Because the
-aggregates are order-independent (``max_by`` over a total version order,
-sums, counts, variance buffers, exact decimal means), the final tables do
-not depend on how the files were batched.
+* Current bars need no streaming state: each micro-batch is merged into the
+  stored :class:`~eodlake.plans.bar_table.BarTable`, which rewrites only the
+  months it touches.
+* The other keyed jobs are streaming aggregations in update mode: the state
+  store holds one aggregation buffer per key, every micro-batch emits the new
+  value of the keys it touched, and :mod:`eodlake.streaming.changelog` stores
+  those rows per batch and folds them into a snapshot at the end of a run.
+
+Offsets and state live in the checkpoint folder, so a stopped job restarts where
+it left off; a batch replayed after a failure gives the same tables again, so
+nothing is lost or counted twice. Because versions have a total order and sums,
+counts and means are exact, the final tables do not depend on how the files were
+batched.
 
 For large state, run these jobs with the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.streaming import StreamingQuery
 
 from eodlake.functions.columns import exact_sum
 from eodlake.operators import marts, staging
-from eodlake.operators.dedup import KEY, VALUE_COLUMNS, VERSION_ORDER
-from eodlake.streaming.changelog import write_batch
+from eodlake.plans.bar_table import BarTable
+from eodlake.streaming.changelog import compact, write_batch
 
-LATEST_BAR_KEYS = KEY
 LAST_CLOSE_KEYS = ["symbol"]
 BREADTH_KEYS = ["trade_date", "symbol"]
 
 
-def run_updates(updates: DataFrame, out: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
-    """Process every landed file now (``availableNow``) into the changelog at ``out``."""
-    query = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, out))
-        .trigger(availableNow=True)
-        .start()
-    )
-    if wait:
-        query.awaitTermination()
-    return query
+STOCK_KEYS = ["symbol", "company_name", "sector"]
+STOCK_MONTH_KEYS = ["trade_year", "trade_month", *STOCK_KEYS]
+
+
+def _run(rows: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Pass every file that has landed since the last run to ``store``, batch by batch."""
+    rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(store).trigger(
+        availableNow=True).start().awaitTermination()
 
 
-def latest_bar_updates(staged: DataFrame) -> DataFrame:
-    """Upsert of staged bars on (symbol, trade_date): the latest delivered version wins."""
-    version = F.struct(*[F.col(c) for c in VERSION_ORDER])
-    payload = F.struct(*[F.col(c) for c in VALUE_COLUMNS + ["member_id", "received_at"]])
-    return staged.groupBy(*KEY).agg(F.max_by(payload, version).alias("v")).select(*KEY, "v.*")
+def run_updates(updates: DataFrame, keys: list[str], out: str, checkpoint: str) -> None:
+    """Process every landed file now into the changelog at ``out``, then compact it."""
+    _run(updates, checkpoint, lambda batch, batch_id: write_batch(batch, batch_id, out), "update")
+    compact(updates.sparkSession, out, keys)
+
+
+def run_latest_bars(staged: DataFrame, table: BarTable, checkpoint: str) -> None:
+    """Merge every landed file now into the stored bar table.
+
+    Merging a delivery twice changes nothing, so a replayed batch does no harm.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        BarTable(batch.sparkSession, table.root).merge(batch)
+        batch.unpersist()
+
+    _run(staged, checkpoint, merge)
 
 
 def last_close_updates(staged: DataFrame) -> DataFrame:
@@ -101,8 +113,8 @@ def _watermarked_batch(batch: DataFrame, batch_id: int, out: str, lateness_days:
     Files are taken in (received_at, member_id) order. The watermark before a
     file is the newest trade date of all earlier files minus the allowed
     lateness: earlier batches contribute the maximum stored in ``state``,
-    earlier files of this batch a running maximum over the batch's files
-    (one row per file, bounded by the trigger's file limit).
+    earlier files of this batch a running maximum, first over arrival days
+    and then over the files of each day.
     """
     spark = batch.sparkSession
     root = out.rstrip("/")
@@ -117,11 +129,14 @@ def _watermarked_batch(batch: DataFrame, batch_id: int, out: str, lateness_days:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
     files = batch.groupBy("received_at", "member_id").agg(F.max("trade_date").alias("_file_max"))
-    before = Window.orderBy("received_at", "member_id").rowsBetween(Window.unboundedPreceding, -1)
-    newest_before = F.max("_file_max").over(before)
-    if prior is not None:
-        newest_before = F.greatest(F.coalesce(newest_before, F.lit(prior)), F.lit(prior))
-    files = files.select("member_id", F.date_sub(newest_before, lateness_days).alias("_watermark"))
+    files = files.withColumn("_day", F.to_date("received_at"))
+    earlier = (Window.unboundedPreceding, -1)
+    days = files.groupBy("_day").agg(F.max("_file_max").alias("_day_max")).select(
+        F.col("_day").alias("_of_day"), F.max("_day_max").over(Window.orderBy("_day").rowsBetween(*earlier)).alias("_days_before"))
+    same_day = F.max("_file_max").over(Window.partitionBy("_day").orderBy("received_at", "member_id").rowsBetween(*earlier))
+    newest_before = F.greatest(same_day, F.col("_days_before"), F.lit(prior).cast("date"))
+    files = files.join(days, F.col("_day").eqNullSafe(F.col("_of_day"))).select(
+        "member_id", F.date_sub(newest_before, lateness_days).alias("_watermark"))
     rows = batch.join(files, "member_id")
     late = F.coalesce(F.col("trade_date") < F.col("_watermark"), F.lit(False))
     rows.where(late).drop("_watermark").write.mode("overwrite").parquet(
@@ -139,23 +154,14 @@ def _watermarked_batch(batch: DataFrame, batch_id: int, out: str, lateness_days:
     batch.unpersist()
 
 
-def run_watermarked_turnover(staged: DataFrame, out: str, checkpoint: str,
-                             lateness_days: int = 10, wait: bool = True) -> StreamingQuery:
+def run_watermarked_turnover(staged: DataFrame, out: str, checkpoint: str, lateness_days: int = 10) -> None:
     """Count each landed bar as on time or late against an event-time watermark.
 
     Late rows are written to the side table ``<out>/late_rows``; per-day
     partial counts go to ``<out>/daily``. Every write is keyed by the batch
     id and replaces itself on replay.
     """
-    query = (
-        staged.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda b, i: _watermarked_batch(b, i, out, lateness_days))
-        .trigger(availableNow=True)
-        .start()
-    )
-    if wait:
-        query.awaitTermination()
-    return query
+    _run(staged, checkpoint, lambda batch, batch_id: _watermarked_batch(batch, batch_id, out, lateness_days))
 
 
 def watermarked_turnover(spark: SparkSession, out: str) -> DataFrame:

@@ -35,11 +35,15 @@ def landed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(meta, "member_id").select(*LANDED_LINE_SCHEMA.fieldNames())
 
 
-def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over the landing folder, oldest files first."""
-    return (spark.readStream.schema(LANDED_LINE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over the landing folder.
+
+    Without a file limit, a run takes all files that have landed as one batch.
+    """
+    stream = spark.readStream.schema(LANDED_LINE_SCHEMA)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing)
 
 
 def staged_stream(landed: DataFrame) -> DataFrame:

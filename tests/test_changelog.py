@@ -1,17 +1,42 @@
-"""Keyed changelog: later batches win per key, replays overwrite, compaction snapshots."""
+"""Keyed changelog: later batches win per key, replays overwrite, snapshots replace old batches."""
 
-from eodlake.streaming.changelog import compact, current, write_batch
+from eodlake.streaming.changelog import compact, current, snapshot_batch, write_batch
+
+SCHEMA = "k string, v bigint"
+
+
+def table(spark, path):
+    return {r.k: r.v for r in current(spark, path, ["k"]).collect()}
 
 
 def test_latest_batch_wins_and_replays_do_not_duplicate(spark, tmp_path):
     path = str(tmp_path / "log")
-    schema = "k string, v bigint"
-    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0, path)
-    write_batch(spark.createDataFrame([("a", 2)], schema), 1, path)
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), 0, path)
+    write_batch(spark.createDataFrame([("a", 2)], SCHEMA), 1, path)
     # A replayed batch rewrites its own folder with the same content.
-    write_batch(spark.createDataFrame([("a", 2)], schema), 1, path)
-    write_batch(spark.createDataFrame([("c", 3), ("b", 5)], schema), 2, path)
-    got = {r.k: r.v for r in current(spark, path, ["k"]).collect()}
-    assert got == {"a": 2, "b": 5, "c": 3}
-    snap = compact(spark, path, ["k"], str(tmp_path / "snapshot"))
-    assert sorted(tuple(r) for r in snap.collect()) == [("a", 2), ("b", 5), ("c", 3)]
+    write_batch(spark.createDataFrame([("a", 2)], SCHEMA), 1, path)
+    write_batch(spark.createDataFrame([("c", 3), ("b", 5)], SCHEMA), 2, path)
+    assert table(spark, path) == {"a": 2, "b": 5, "c": 3}
+
+
+def test_snapshot_replaces_the_batches_before_it(spark, tmp_path):
+    path = str(tmp_path / "log")
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), 0, path)
+    write_batch(spark.createDataFrame([("a", 2)], SCHEMA), 1, path)
+    assert snapshot_batch(spark, path) == -1
+    for _ in range(2):  # without new batches, the second call has nothing to do
+        compact(spark, path, ["k"])
+    assert snapshot_batch(spark, path) == 1 and table(spark, path) == {"a": 2, "b": 1}
+    write_batch(spark.createDataFrame([("b", 50)], SCHEMA), 0, path)  # batches before the snapshot are not read again
+    assert table(spark, path) == {"a": 2, "b": 1}
+    write_batch(spark.createDataFrame([("b", 7), ("c", 3)], SCHEMA), 2, path)
+    assert table(spark, path) == {"a": 2, "b": 7, "c": 3}
+    compact(spark, path, ["k"])
+    assert table(spark, path) == {"a": 2, "b": 7, "c": 3}
+
+
+def test_unfinished_snapshot_is_ignored(spark, tmp_path):
+    path = str(tmp_path / "log")
+    write_batch(spark.createDataFrame([("a", 1)], SCHEMA), 0, path)
+    spark.createDataFrame([("a", 9)], SCHEMA).write.parquet(f"{path}/snapshots/upto=0")  # written, but never listed
+    assert table(spark, path) == {"a": 1}

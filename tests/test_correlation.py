@@ -92,3 +92,12 @@ def test_constant_returns_have_no_correlation(spark):
     df = spark.createDataFrame(rows, "sector string, symbol string, trade_date date, daily_return_pct double")
     got = {(r.symbol_a, r.symbol_b): r.correlation for r in correlation.return_correlation_pairs(df).collect()}
     assert len(got) == 3 and all(v is None or np.isnan(v) for v in got.values())
+
+
+def test_threshold_keeps_the_strong_pairs(spark, sf001):
+    d = read_deliveries(spark, sf001)
+    rets = sectors.member_returns(analytics.clean_bars(d), sectors.membership(d.sector_map)).checkpoint()
+    pairs = {(r.sector, r.symbol_a, r.symbol_b): r.correlation for r in correlation.return_correlation_pairs(rets, block=3).collect()}
+    limit = sorted(v for v in pairs.values() if v is not None and not np.isnan(v))[-3]
+    strong = correlation.return_correlation_pairs(rets, block=3, at_least=limit).collect()
+    assert {(r.sector, r.symbol_a, r.symbol_b) for r in strong} == {k for k, v in pairs.items() if v is not None and v >= limit}
