@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def to_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ship_package(spark)
-    ids = docs.select("doc_id", "lang", "source", "text", pieces.encode(F.col("text")).alias("ids"))
-    return ids.withColumn("decoded", pieces.decode(F.col("ids"))).select(
+    both = docs.select("doc_id", "lang", "source", "text", pieces.round_trip(F.col("text")).alias("both"))
+    return both.select("*", "both.*").select(
         "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("reversible"))
 
 

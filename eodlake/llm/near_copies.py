@@ -93,11 +93,13 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "set_hash": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
             "signature": [signature(s).tobytes() if len(s) else None for s in sets],
         })
+    _hashes.clear()  # the worker lives on and may run other steps
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield batch[["entry", "component"]].assign(shingles=[shingles(t).view(np.int64) for t in batch["text"]])
+    _hashes.clear()
 
 
 def least_matches(threshold: float, miss: float, batch: int = ROWS * 4) -> list[tuple[int, int]]:

@@ -104,3 +104,28 @@ def decode(ids: Column, model: str | None = None) -> Column:
                 yield pd.Series([processor.decode(x.tolist()) if x is not None and len(x) else "" for x in batch[i : i + PART]], dtype=object)
 
     return run(ids)
+
+
+def round_trip(text: Column, model: str | None = None) -> Column:
+    """A struct of :func:`encode`'s ``ids`` and the text ``decoded`` from them.
+
+    Both steps run in one Python worker, which needs half the memory of two
+    columns made one after the other.
+    """
+    with open(model or model_path(), "rb") as f:
+        proto = f.read()
+    by_word = splits_at_markers(proto)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        import sentencepiece
+
+        processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        one = WordTable(processor).ids if by_word else processor.encode
+        for batch in batches:
+            for i in range(0, len(batch), PART):
+                ids = [one(t or "") for t in batch[i : i + PART]]
+                decoded = [processor.decode(x) if x else "" for x in ids]
+                yield pd.DataFrame({"ids": pd.Series([np.array(x, dtype=np.int32) for x in ids], dtype=object), "decoded": decoded})
+
+    return run(text)

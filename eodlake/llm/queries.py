@@ -37,8 +37,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded: number of ids and digests of ids and decoded text."""
-    docs = read(spark, root, "documents").select("doc_id", pieces.encode(F.col("text")).alias("ids"))
-    docs = docs.withColumn("decoded", pieces.decode(F.col("ids")))
+    docs = read(spark, root, "documents").select("doc_id", pieces.round_trip(F.col("text")).alias("both")).select("doc_id", "both.*")
     return docs.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

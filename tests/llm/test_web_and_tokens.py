@@ -79,6 +79,8 @@ def test_encoding_and_decoding_columns(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("ids", pieces.encode(F.col("text"))).withColumn("back", pieces.decode(F.col("ids")))
     for r in df.collect():
         assert r.ids == processor.encode(r.text or "") and r.back == processor.decode(r.ids)
+    both = df.select("ids", "back", pieces.round_trip(F.col("text")).alias("both")).collect()
+    assert all((r.both.ids, r.both.decoded) == (r.ids, r.back) for r in both)
     with open(pieces.model_path(), "rb") as f:
         assert pieces.splits_at_markers(f.read())
 
