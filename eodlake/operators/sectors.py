@@ -84,12 +84,12 @@ def stock_beta(bars: DataFrame, members: DataFrame, min_days: int = 60) -> DataF
     x, m = F.col("daily_return_pct"), F.col("_m")
     stats = joined.groupBy("symbol", "sector").agg(
         F.count(F.lit(1)).alias("days"), F.covar_samp(x, m).alias("_cov"),
-        F.var_samp(m).alias("_vm"), F.var_samp(x).alias("_vx"), F.corr(x, m).alias("_corr"))
+        F.var_samp(m).alias("_vm"), F.var_samp(x).alias("_vx"))
     all_pairs = members.select("symbol", "sector").join(stats, ["symbol", "sector"], "left")
     ok = (F.col("days") >= min_days) & (F.col("_vm") > 0) & (F.col("_vx") > 0)
     return all_pairs.select("symbol", "sector", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
                             F.when(ok, F.col("_cov") / F.col("_vm")).alias("beta"),
-                            F.when(ok, F.col("_corr")).alias("correlation"))
+                            F.when(ok, F.col("_cov") / F.sqrt("_vx") / F.sqrt("_vm")).alias("correlation"))
 
 
 def _member_months(monthly: DataFrame, members: DataFrame) -> DataFrame:
@@ -266,10 +266,10 @@ def rolling_market_correlation(bars: DataFrame, window: int = 63) -> DataFrame:
     w = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-(window - 1), Window.currentRow)
     x, m = F.col("daily_return_pct"), F.col("_m")
     stats = joined.select("symbol", "trade_date", F.count(F.lit(1)).over(w).alias("window_days"),
-                          F.corr(x, m).over(w).alias("_c"), F.var_samp(x).over(w).alias("_vx"),
+                          F.covar_samp(x, m).over(w).alias("_cov"), F.var_samp(x).over(w).alias("_vx"),
                           F.var_samp(m).over(w).alias("_vm"))
     ok = (F.col("window_days") == window) & (F.col("_vx") > 0) & (F.col("_vm") > 0)
-    return stats.select("symbol", "trade_date", "window_days", F.when(ok, F.col("_c")).alias("correlation"))
+    return stats.select("symbol", "trade_date", "window_days", F.when(ok, F.col("_cov") / F.sqrt("_vx") / F.sqrt("_vm")).alias("correlation"))
 
 
 def turnover_concentration(monthly: DataFrame, k: int = 5) -> DataFrame:
