@@ -5,7 +5,7 @@ host, each host's failure rate is shrunk towards the overall rate with an
 empirical beta prior (so that a host with three pages is not judged by three
 pages alone), and the host's verdict is joined back to its documents:
 
-* a host whose shrunk rate reaches ``reject_rate`` loses all its documents;
+* a document that passes every rule always stays, whatever its host's rate;
 * a document that fails a soft rule (symbols, capitals, repeated lines, word
   length) is dropped unless its host's shrunk rate is below ``trust_rate``;
 * a document that fails a hard rule (too short, mostly repeated) always goes.
@@ -100,7 +100,7 @@ def host_rates(rows: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, keep: list[str], text: str = "text", host: str = "source",
-          reject_rate: float = 0.5, trust_rate: float = 0.02) -> DataFrame:
+          trust_rate: float = 0.02) -> DataFrame:
     """Every document with its measures and verdict.
 
     Returns the columns ``doc`` (a struct of the ``keep`` columns), ``measures``
@@ -117,5 +117,5 @@ def judge(docs: DataFrame, keep: list[str], text: str = "text", host: str = "sou
     hosts = host_rates(rows.select("host", (F.col("base_failed") | F.col("soft_failed")).alias("failed"))).withColumnRenamed("host", "judged_host")
     return rows.join(hosts, F.col("host").eqNullSafe(F.col("judged_host")), "left").select(
         "doc", "measures", "base_failed", F.col("rate").alias("host_rate"),
-        (~F.col("base_failed") & (F.col("rate") < reject_rate) & ~(F.col("soft_failed") & (F.col("rate") >= trust_rate))).alias("kept"),
+        (~F.col("base_failed") & (~F.col("soft_failed") | (F.col("rate") < trust_rate))).alias("kept"),
     )

@@ -45,14 +45,26 @@ def test_measures_equal_a_plain_count(docs):
 
 
 def test_small_hosts_are_judged_by_the_others_too(spark):
-    """A host with one failed page keeps a low rate; a large bad host loses all its pages."""
+    """A host with one failed page keeps a low rate; a large bad host has a high one."""
     rows = [("good", False)] * 400 + [("bad", True)] * 190 + [("bad", False)] * 10 + [("tiny", True)] + [("fine", False)] * 300
     rates = {r.host: r.rate for r in quality.host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
     assert rates["bad"] > 0.9 and rates["good"] < 0.05 and rates["tiny"] < 1 and rates["tiny"] > rates["good"]
+
+
+def test_hosts_decide_only_on_pages_that_fail_a_soft_rule(spark):
+    """Pages that pass every rule stay on any host; pages with many symbols stay only on a trusted one."""
     text = " ".join(f"word{i}" for i in range(80))
-    pages = [(i, text if i % 20 == 0 else "short", "bad") for i in range(200)] + [(1000 + i, text, "good") for i in range(200)]
-    kept = quality.judge(spark.createDataFrame(pages, "doc_id long, text string, source string"), ["doc_id"]).where("kept")
-    assert {r.doc.doc_id for r in kept.collect()} == {1000 + i for i in range(200)}
+    symbols = text + " #" * 20
+    pages = [(i, text if i % 20 == 0 else symbols if i % 20 == 1 else "short", "bad") for i in range(200)]
+    pages += [(1000 + i, symbols if i == 7 else text, "good") for i in range(200)]
+
+    def kept(rows):
+        judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"])
+        return {r.doc.doc_id for r in judged.where("kept").collect()}
+
+    assert kept(pages) == {i for i in range(200) if i % 20 == 0} | {1000 + i for i in range(200)}
+    # Hosts that vary no more than chance share one rate, here above one half.
+    assert kept([(i, text if i % 4 == 0 else "short", f"s{i // 4 % 5}") for i in range(200)]) == set(range(0, 200, 4))
 
 
 def near_groups(texts, percent):
