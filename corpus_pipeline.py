@@ -21,9 +21,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
+    """One document of every group of near copies (80 percent of their shingles shared): the one with the smallest id."""
     ship_package(spark)
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(docs, percent=80)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -29,8 +29,7 @@ from eodlake.llm.common import stored
 from eodlake.operators.graph import connected_components
 
 WIDTH = 5  # words in a shingle
-BANDS, ROWS = 20, 5  # a pair at similarity 0.85 misses all bands once in 100,000 times
-HASHES = BANDS * ROWS
+HASHES = 100
 BLOCK = 128
 
 _rng = np.random.default_rng(20240229)
@@ -102,7 +101,12 @@ def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     _hashes.clear()
 
 
-def least_matches(threshold: float, miss: float, batch: int = ROWS * 4) -> list[tuple[int, int]]:
+def band_rows(threshold: float, miss: float) -> int:
+    """Hashes in a band: as many as let a pair at ``threshold`` miss all bands with a probability of ``miss`` at most."""
+    return max((r for r in range(1, HASHES + 1) if HASHES % r == 0 and (1 - threshold**r) ** (HASHES // r) <= miss), default=1)
+
+
+def least_matches(threshold: float, miss: float, batch: int = 20) -> list[tuple[int, int]]:
     """(hashes compared, matches needed) after every batch.
 
     With a uniform prior, the probability that a pair reaches ``threshold`` after m of h
@@ -240,9 +244,10 @@ def group_near_copies(docs: DataFrame, percent: int = 85, miss: float = 1e-5, ke
     entries = rows.join(firsts.withColumnRenamed("set_hash", "of_set"), (F.col("doc_id") == F.col("entry")) & (F.col("set_hash") == F.col("of_set")))
     entries = stored(entries.select("entry", "set_hash", "signature").dropDuplicates(["entry", "set_hash"]).select("entry", "signature"), "near-entries")
 
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
+    size = band_rows(percent / 100, miss)
+    band = F.explode(F.sequence(F.lit(0), F.lit(HASHES // size - 1)))
     keys = entries.select("entry", "signature", band.alias("band")).select(
-        "entry", F.xxhash64("band", F.substring("signature", F.col("band") * ROWS * 4 + 1, F.lit(ROWS * 4))).alias("bucket"))
+        "entry", F.xxhash64("band", F.substring("signature", F.col("band") * size * 4 + 1, F.lit(size * 4))).alias("bucket"))
     met = _blocked(keys, "bucket", BLOCK).join(entries, "entry")
     likely = met.select("grp", "entry", "signature").repartition("grp").sortWithinPartitions("grp").mapInPandas(_by_group(_likely(percent / 100, miss)), "a long, b long")
     loose = stored(connected_components(likely), "near-groups")

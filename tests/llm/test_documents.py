@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from eodlake.llm import mixing, near_copies, quality, sharding
 from eodlake.session import ship_package
 
@@ -98,6 +99,19 @@ def test_near_copies_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k, (_, g) in found.items() if g == k} and kept.columns == df.columns
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    """Pairs of made-up texts with one word changed: 45 of 55 shingles are shared."""
+    texts = {}
+    for i in range(200):
+        words = [f"p{i}w{j}" for j in range(54)]
+        texts[2 * i] = " ".join(words)
+        texts[2 * i + 1] = " ".join([*words[:25], "other", *words[26:]])
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_copy(spark, df, "").collect()} == set(range(0, 400, 2))
+    assert near_copies.drop_near_copies(df).count() == 400
+    assert (near_copies.band_rows(0.85, 1e-5), near_copies.band_rows(0.8, 1e-5)) == (5, 4)
+
+
 def test_near_copies_of_odd_tables(spark, docs):
     same = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "one two three four five six"), (2, "one two three four five six")]
     rows = near_copies.group_near_copies(spark.createDataFrame(same, "doc_id long, text string")).collect()
