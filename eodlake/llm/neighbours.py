@@ -125,36 +125,51 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & (F.size(vector) > 0) & finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _nearest(k: int):
-    """The k best candidates of each query within one block of rows."""
-    columns = ["query_id", "vec_id", "score"]
+def _nearest(k: int, pairs: int = 1 << 16):
+    """The k best ids for each query vector within one block of distinct vectors.
+
+    Each row has the ids that share its vector, in order. At most about
+    ``pairs`` candidates are held at once, however many tie.
+    """
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query": np.empty(0, "object"), "vec_id": np.empty(0, "int64"), "score": np.empty(0)})]
         if not len(queries) or not len(rows):
-            return pd.DataFrame({"query_id": np.empty(0, "int64"), "vec_id": np.empty(0, "int64"), "score": np.empty(0)})
-        ids = rows["id"].to_numpy()
+            return out[0]
+        ids = rows["ids"].to_numpy()
+        count, first = np.array([len(x) for x in ids]), np.array([x[0] for x in ids])
         a = np.stack(rows["v"].to_numpy()).astype(np.float64)
-        out = []
         for i in range(0, len(queries), 512):
             part = queries.iloc[i : i + 512]
-            own = part["id"].to_numpy()
+            own = part["key"].to_numpy()
             b = np.stack(part["v"].to_numpy()).astype(np.float64)
             s = b @ a.T
-            s[own[:, None] == ids[None, :]] = -np.inf
-            least = np.partition(s, max(len(ids) - k, 0), axis=1)[:, max(len(ids) - k, 0)]
+            least = np.partition(s, max(len(a) - k, 0), axis=1)[:, max(len(a) - k, 0)]
             # Ties count within rounding noise; the kept pairs are summed again, each in the same order.
-            q, c = np.nonzero((s >= (least - 1e-9 * (1 + np.abs(least)))[:, None]) & (s > -np.inf))
-            score = (b[q] * a[c]).sum(axis=1)
-            order = np.lexsort((ids[c], -score, q))
-            q, c, score = q[order], c[order], score[order]
-            first = np.searchsorted(q, q)
-            top = np.arange(len(q)) - first < k
-            out.append(pd.DataFrame({"query_id": own[q[top]], "vec_id": ids[c[top]], "score": score[top]}))
-        return pd.concat(out)[columns]
+            near = s >= (least - 1e-9 * (1 + np.abs(least)))[:, None]
+            turns = np.cumsum(near.sum(axis=1)) // pairs
+            for turn in np.unique(turns):
+                begin, end = np.searchsorted(turns, [turn, turn + 1])
+                q, c = np.nonzero(near[begin:end])
+                q += begin
+                score = (b[q] * a[c]).sum(axis=1)
+                q, c, score = _top(k, q, first[c], score, c)
+                times = count[c]
+                q, score, vec_id = np.repeat(q, times), np.repeat(score, times), np.concatenate([ids[x] for x in c])
+                q, vec_id, score = _top(k, q, vec_id, score, vec_id)
+                out.append(pd.DataFrame({"query": own[q], "vec_id": vec_id, "score": score}))
+        return pd.concat(out[1:])
 
     return search
 
 
+def _top(k: int, q: np.ndarray, vec_id: np.ndarray, score: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``q``, ``value`` and ``score`` of the k best entries of every q; ties go to the smaller id."""
+    order = np.lexsort((vec_id, -score, q))
+    order = order[np.arange(len(q)) - np.searchsorted(q[order], q[order]) < k]
+    return q[order], value[order], score[order]
+
+
 def search(rows: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
            partitions: int = 16, fit_rows: int = 8192, block: int = 8192) -> DataFrame:
     """The ``k`` rows with the largest inner product for every query row.
@@ -162,9 +177,12 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id
     ``is_query`` marks the queries among ``rows``; a query never finds its own id.
     Vectors that are NULL, zero or hold NULL or non-finite numbers take no part,
     nor do those of another length than the most common one. The model is fitted on ``fit_rows``
-    vectors chosen by hash; every usable row is indexed. Large partitions are
-    searched in blocks of about ``block`` rows. Returns ``query_id``, ``rank``
+    vectors chosen by hash; every usable row is indexed. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score`` in double precision; ties go to the smaller id.
+
+    Each distinct vector is searched once, and with the smallest ids that share it:
+    no result can need more of them. Large partitions are searched in blocks of
+    about ``block`` vectors against as many queries.
     """
     v = F.col(f"`{vector}`")
     good = rows.select(F.col(f"`{vec_id}`").cast("long").alias("id"), v.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable(v) & F.col(f"`{vec_id}`").isNotNull())
@@ -181,11 +199,40 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id
     def route(x: pd.Series) -> pd.Series:
         return pd.Series(router.routes(np.stack(x.to_numpy()).astype(np.float64)), dtype=object)
 
-    routed = stored(good.withColumn("routes", route("v")), "vector-routes")
-    sizes = routed.groupBy(F.col("routes")[0].alias("part")).count().collect()  # one row per partition
-    blocks = F.create_map(*[F.lit(x) for r in sizes for x in (r["part"], 1 + r["count"] // block)])
-    placed = routed.withColumn("part", F.col("routes")[0]).withColumn("block", F.pmod(F.xxhash64("id"), blocks[F.col("part")]).cast("int")).select("part", "block", "id", "v")
-    asked = routed.where("asks").withColumn("part", F.explode("routes")).withColumn("block", F.explode(F.sequence(F.lit(0), (F.coalesce(blocks[F.col("part")], F.lit(1)) - 1).cast("int")))).select("part", "block", "id", "v")
-    found = asked.groupBy("part", "block").cogroup(placed.groupBy("part", "block")).applyInPandas(_nearest(k), "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # A query's own id is left out at the end, so one more is needed, or as many as an id has rows.
+    most = k + good.groupBy("id").count().agg(F.max("count")).first()[0]
+    good = good.withColumn("key", F.concat_ws(":", F.xxhash64("v"), F.xxhash64(F.lit(1), "v")))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+
+    def distinct(df: DataFrame, ids: int, name: str) -> DataFrame:
+        """One row per vector with its ``ids`` smallest ids and its routes."""
+        few = df.select("key", "id", "v").withColumn("place", place).where(F.col("place") <= ids)
+        one = few.groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.first("v").alias("v"))
+        return stored(one.withColumn("routes", route("v")), name)
+
+    def blocks(df: DataFrame, part: Column) -> Column:
+        """Number of blocks of a partition."""
+        sizes = df.groupBy(part.alias("part")).count().collect()  # one row per partition
+        return F.coalesce(F.create_map(*[F.lit(x) for r in sizes for x in (r["part"], 1 + r["count"] // block)])[F.col("part")], F.lit(1)).cast("int")
+
+    held = distinct(good, most, "vector-rows").withColumn("part", F.col("routes")[0])
+    asked = distinct(good.where("asks"), 1, "vector-queries").withColumn("part", F.explode("routes"))
+    if asked.isEmpty():
+        return rows.sparkSession.createDataFrame([], schema)
+    row_blocks, query_blocks = blocks(held, F.col("part")), blocks(asked, F.col("part"))
+    cell = ["part", "row_block", "query_block"]
+
+    def dealt(df: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+        """Every vector in one block of its kind, met by all blocks of the other kind."""
+        return df.withColumn(own, F.pmod(F.xxhash64("key"), own_blocks).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+
+    placed = dealt(held, "row_block", row_blocks, "query_block", query_blocks).select(*cell, "ids", "v")
+    asking = dealt(asked, "query_block", query_blocks, "row_block", row_blocks).select(*cell, "key", "v")
+    found = asking.groupBy(*cell).cogroup(placed.groupBy(*cell)).applyInPandas(_nearest(most), "query string, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= most).groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near"))
+    best = stored(best, "vector-answers")
+    answers = good.where("asks").select("id", "key").distinct().join(best, F.col("key") == F.col("query"))
+    others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("id")), 1, k)
+    return answers.select(F.col("id").alias("query_id"), F.posexplode(others).alias("at", "x")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), "x.vec_id", "x.score")

@@ -5,6 +5,7 @@ import json
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -162,3 +163,18 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
     assert neighbours.search(df.limit(0), F.lit(True)).count() == 0
     few = neighbours.search(spark.createDataFrame(rows[:3], df.schema), F.lit(True))
     assert few.count() == 6
+
+
+def test_neighbours_of_a_vector_that_many_rows_share(spark):
+    """Each of 3,000 equal rows finds the smallest other ids; no step holds all pairs of them."""
+    rng = np.random.default_rng(5)
+    rows = [(i, [1.0, 1.0, 0.0, 0.0]) for i in range(3000)] + [(3000 + i, (0.1 * rng.standard_normal(4)).tolist()) for i in range(500)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    out = neighbours.search(df, F.col("vec_id") < 3000, k=5, partitions=4, block=100).toPandas()
+    found = out.sort_values("rank").groupby("query_id").vec_id.agg(list)
+    assert len(found) == 3000 and all(ids == [i for i in range(6) if i != q][:5] for q, ids in found.items())
+    # Distinct vectors that all tie are compared a bounded number at a time, each once.
+    queries = pd.DataFrame({"key": [str(i) for i in range(300)], "v": [np.array([1.0, 0.0])] * 300})
+    tied = pd.DataFrame({"ids": [np.array([i, i + 1000]) for i in range(400)], "v": [np.array([1.0, i]) for i in range(400)]})
+    best = neighbours._nearest(3, pairs=1000)(queries, tied)
+    assert len(best) == 900 and best.groupby("query").vec_id.agg(list).map(lambda x: x == [0, 1, 2]).all()
