@@ -4,7 +4,8 @@ A multinomial logistic regression over sparse word n-grams names the licence
 family of each paragraph or calls it unknown. The model is trained here on
 notices written from templates and on ordinary paragraphs; its probabilities are
 calibrated on held-out examples, and a prediction counts only when the paragraph
-also holds most of one of the family's templates.
+also holds most of one of the family's templates. A notice may be wrapped over
+several lines: the fewest consecutive lines of a paragraph that hold it are reported.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ LOOKALIKES = [
     "the source of the river is subject to public debate", "he was granted a copy of the document free of charge",
 ]
 _WORD = re.compile(r"[^\W_]+(?:[.+-][^\W_]+)*")
+#: A word's hyphen at the end of a line, with the indent or comment sign of the next line.
+_BROKEN = re.compile(r"(?<=[^\W_]-)\r?\n[^\w\n]*")
 
 
 def grams(paragraph: str) -> list[str]:
@@ -69,7 +72,9 @@ class LicenseModel:
 
     def classify(self, paragraph: str, least: float = 0.5, overlap: float = 0.6) -> tuple[str, float, float] | None:
         """(family, probability, share of the closest template found), or None for unknown."""
-        w = _WORD.findall(paragraph.lower())
+        return self._classify(_WORD.findall(paragraph.lower()), least, overlap)
+
+    def _classify(self, w: list[str], least: float = 0.5, overlap: float = 0.6) -> tuple[str, float, float] | None:
         index = self.index
         known = [i for x in w if (i := index.get(x)) is not None]
         if not known:  # no n-gram of the model: only the bias counts, which says unknown
@@ -84,6 +89,68 @@ class LicenseModel:
         share = max(len(t & found) / len(t) for t in self.templates[family])
         return (family, float(p[best]), share) if share >= overlap else None
 
+    def notices(self, text: str) -> list[tuple[int, int, tuple[str, float, float]]]:
+        """Start, end and class of every notice. Blank lines separate paragraphs; no notice crosses them."""
+        out, lines, at = [], [], 0
+        for line in [*text.split("\n"), ""]:
+            if line.strip():
+                lines.append((at, at + len(line)))
+            elif lines:
+                out += self._in_paragraph(text, lines)
+                lines = []
+            at += len(line) + 1
+        return out
+
+    def _in_paragraph(self, text: str, lines: list[tuple[int, int]], overlap: float = 0.6) -> list[tuple[int, int, tuple[str, float, float]]]:
+        w = _WORD.findall(_BROKEN.sub("", text[lines[0][0] : lines[-1][1]]).lower())
+        found = {p for a, b in zip(w, w[1:]) if a in self.index and b in self.index and (p := f"{a} {b}") in self.index}
+        if not any(len(t & found) >= overlap * len(t) for ts in self.templates.values() for t in ts):
+            return []
+        lines, words = _words_by_line(text, lines)
+        # No more words than this lie between the first and the last line of a notice.
+        reach = 2 * max(len(t) for ts in self.templates.values() for t in ts)
+
+        def joined(i: int, j: int) -> tuple[str, float, float] | None:
+            return self._classify([x for line in words[i : j + 1] for x in line])
+
+        out, free, last = [], 0, 0
+        while last < len(words):
+            first, between, hit = last, 0, None
+            pairs = zip([*(words[last - 1][-1:] if last > free else []), *words[last]], words[last] if last > free else words[last][1:])
+            if any(f"{a} {b}" in self.index for a, b in pairs):  # otherwise this line adds nothing to a notice
+                while not (hit := joined(first, last)) and first > free and between <= reach:
+                    between += len(words[first]) if first < last else 0
+                    first -= 1
+            if not hit:
+                last += 1
+                continue
+            end, grown = last, True
+            while grown:  # take in neighbouring lines that complete the notice, but not other notices
+                grown = False
+                for i, j, new in ((first - 1, end, first - 1), (first, end + 1, end + 1)):
+                    if i >= free and j < len(words) and (wider := joined(i, j)) and wider[2] > max(hit[2], (joined(new, new) or hit)[2]):
+                        first, end, hit, grown = i, j, wider, True
+                        break
+            out.append((lines[first][0], lines[end][1], hit))
+            free = last = end + 1
+        return out
+
+
+def _words_by_line(text: str, lines: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], list[list[str]]]:
+    """The lines that have words, and their words. A word broken after its hyphen belongs to the line where it ends."""
+    kept, words, start = [], [], ""
+    for n, (begin, end) in enumerate(lines):
+        line = text[begin:end].lower()
+        if start:
+            line = start + re.sub(r"^[\W_]+", "", line)
+        w, start = _WORD.findall(line), ""
+        if w and n + 1 < len(lines) and line.rstrip("\r").endswith(w[-1] + "-"):
+            start = w.pop() + "-"
+        if w:
+            kept.append((begin, end))
+            words.append(w)
+    return kept, words
+
 
 def train(background: list[str], rounds: int = 300, seed: int = 7) -> LicenseModel:
     """Fits the model on varied templates against ``background`` paragraphs, then calibrates it.
@@ -138,22 +205,15 @@ def find_licenses(docs: DataFrame, model: LicenseModel, keep: list[str], text: s
     """Licence notices of every document.
 
     Returns ``doc`` (a struct of the ``keep`` columns) and ``notices``, an array of
-    family, start and end of the paragraph (code points, end exclusive),
+    family, start and end of the notice's lines (code points, end exclusive),
     probability and share of the template found; empty where there is none and
-    for NULL or empty texts. A paragraph is a line of the text.
+    for NULL or empty texts.
     """
 
     @F.pandas_udf("array<struct<family:string,start:int,end:int,probability:double,overlap:double>>")
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            out = []
-            for t in batch:
-                found, at = [], 0
-                for line in (t or "").split("\n"):
-                    if hit := model.classify(line):
-                        found.append({"family": hit[0], "start": at, "end": at + len(line), "probability": hit[1], "overlap": hit[2]})
-                    at += len(line) + 1
-                out.append(found)
+            out = [[{"family": hit[0], "start": start, "end": end, "probability": hit[1], "overlap": hit[2]} for start, end, hit in model.notices(t or "")] for t in batch]
             yield pd.Series(out, dtype=object)
 
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), scan(F.col(f"`{text}`")).alias("notices"))

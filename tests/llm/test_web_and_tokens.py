@@ -3,6 +3,7 @@
 import gzip
 import json
 import re
+import textwrap
 
 import numpy as np
 import pandas as pd
@@ -143,6 +144,24 @@ def test_licence_model_on_held_out_wordings(spark):
     assert out[1] == out[2] == [] and [(n.family, n.start, n.end) for n in out[3]] == [("MIT", 7, 38)]
 
 
+def test_licence_notices_wrapped_over_lines():
+    model = licenses.train([f"ordinary paragraph number {i} about rivers and the weather of the general area" for i in range(200)])
+
+    def found(text):
+        return [(hit[0], text[start:end]) for start, end, hit in model.notices(text)]
+
+    assert found("Some words first.\nReleased under the\nMIT License\nMore words.") == [("MIT", "Released under the\nMIT License")]
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    for width in (1, 20, 45, 70):
+        wrapped = textwrap.fill(grant, width, break_long_words=False)
+        assert found(f"Hello.\n\n{wrapped}\n\nBye.") == [("MIT", wrapped)]
+    assert found(grant.replace("obtaining", "\n\nobtaining")) == []  # two paragraphs with half of it each
+    shared = "# Licensed under a Creative Commons Attribution-\n# ShareAlike 4.0 International License"
+    assert found(shared) == [("CC-BY-SA", shared)]
+    two = ["Released under the MIT License.", "Licensed under the BSD 3-clause license."]
+    assert found("\n".join(two)) == [("MIT", two[0]), ("BSD", two[1])]
+
+
 def test_neighbours_have_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
