@@ -29,8 +29,18 @@ FORMATS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 #: Identifier-like tokens: up to four letters, then digits in groups.
 TOKEN = r"(?<![0-9A-Za-z])[A-Za-z]{0,4}-?[0-9](?:[ .()/-]{0,2}[0-9]){5,}+[0-9A-Za-z]*+"
-#: Digits that a newly found value of a kind may have; other kinds are found by format only.
+#: Digits that a token of a kind may have.
 DIGITS = {"card": (12, 19), "phone": (7, 15)}
+_DOT = r"\s?(?:[(\[{<]\s?(?:dot|\.)\s?[)\]}>]|(?<=\s)dot(?=\s))\s?"
+_LABEL = "[a-z0-9-]++"
+_MORE = rf"(?:(?:\.|{_DOT}){_LABEL})*+"
+#: Other ways to write addresses: 'name (at) host dot org' or a host without a dot; IPv6, and IPv4 with its dots spelled.
+WRITTEN = {
+    "email": rf"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:(?:@|\s?[(\[{{<]\s?at\s?[)\]}}>]\s?){_LABEL}{_MORE}|\sat\s{_LABEL}(?:\.{_LABEL})*+{_DOT}{_LABEL}{_MORE})",
+    "ip": rf"(?i)(?<![0-9a-z:.])(?:(?:[0-9a-f]{{1,4}}:){{7}}[0-9a-f]{{1,4}}|(?=[0-9a-f:]{{0,37}}::)(?:[0-9a-f]{{0,4}}:){{2,7}}[0-9a-f]{{0,4}}|[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}})(?![0-9a-z:])",
+}
+#: What a text must hold for these to occur.
+WRITTEN_NEEDS = {"email": r"(?i)@|[(\[{<]\s?at\s?[)\]}>]|\sat\s[a-z0-9.-]++\s?[(\[{<\s]", "ip": r"(?i)::|(?:[0-9a-f]:[0-9a-f]{1,4}){2}|[0-9]\s?[(\[{<\s]\s?(?:dot|\.)"}
 
 _FOUND = "array<struct<start:int,end:int,value:string,left:string>>"
 
@@ -96,19 +106,31 @@ def _patterns(x: Column) -> Column:
         F.size(w) > 1, F.array(F.array_join(F.slice(w, -1, 1), " "), F.array_join(F.slice(w, -2, 2), " "))).otherwise(w))
 
 
-def learn(mentions: DataFrame, turns: int = 2, support: int = 5, trust: float = 0.8) -> DataFrame:
+def _written(text: Column, seeds: Column) -> Column:
+    """Addresses in other forms, outside ``seeds``; ``form`` is the kind that each may be."""
+    def of(kind: str) -> Column:
+        free = F.filter(_find(text, WRITTEN[kind]), lambda x: ~F.exists(seeds, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))
+        return F.when(text.rlike(WRITTEN_NEEDS[kind]), F.transform(free, lambda x: F.struct(
+            x["start"].alias("start"), x["end"].alias("end"), F.lower(F.regexp_replace(x["value"], r"\s+", " ")).alias("value"),
+            _patterns(x).alias("patterns"), F.lit(KINDS.index(kind)).alias("form")))).otherwise(F.array())
+
+    return F.concat(*map(of, WRITTEN))
+
+
+def learn(mentions: DataFrame, support: int = 5, trust: float = 0.8) -> DataFrame:
     """Values that trusted patterns reveal, as ``value`` and ``kind``.
 
-    ``mentions`` has ``value``, ``kind`` (NULL where no format matched) and
-    ``pattern``. Copies of a text add nothing: only distinct values count. A
+    ``mentions`` has ``value``, ``kind`` (NULL where no format matched), ``form``
+    (the only kind that the value may be, NULL for digits) and ``pattern``. Copies of a text add nothing: only distinct values count. A
     pattern needs ``support`` known values of one kind, and its confidence is
     their share, where values of unknown kind count half and one more counts
-    against it. Each turn treats the values accepted before as known.
+    against it. Each turn treats the values accepted before as known; the last one
+    accepts no new value.
     """
-    links = stored(mentions.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "pattern-links")
+    links = stored(mentions.groupBy("pattern", "value").agg(F.max("kind").alias("kind"), F.max("form").alias("form")), "pattern-links")
     known = links.where("kind IS NOT NULL").groupBy("value").agg(F.max("kind").alias("known"))
-    for _ in range(turns):
-        labelled = links.select("pattern", "value").join(known, "value", "left")
+    while True:
+        labelled = links.select("pattern", "value", "form").join(known, "value", "left")
         counts = [F.count_if(F.col("known") == n).alias(f"k{n}") for n in range(len(KINDS))]
         best = F.array_max(F.array(*[F.struct(F.col(f"k{n}").alias("n"), F.lit(n).alias("kind")) for n in range(len(KINDS))]))
         scored = labelled.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"), *counts).withColumn("best", best)
@@ -117,15 +139,16 @@ def learn(mentions: DataFrame, turns: int = 2, support: int = 5, trust: float =
         scored = scored.select("pattern", "best.kind", (F.col("best.n") / (F.col("best.n") + others + unknown / 2 + 1)).alias("confidence"), "best.n")
         trusted = scored.where((F.col("n") >= support) & (F.col("confidence") >= trust)).select("pattern", F.col("kind").alias("meant"), "confidence")
         digits = F.length(_digits(F.col("value")))
-        shaped = F.lit(False)
+        shaped = F.coalesce(F.col("form") == F.col("meant"), F.lit(False))
         for kind, (low, high) in DIGITS.items():
-            shaped = shaped | ((F.col("meant") == KINDS.index(kind)) & digits.between(low, high))
-        found = (
+            shaped = shaped | (F.col("form").isNull() & (F.col("meant") == KINDS.index(kind)) & digits.between(low, high))
+        found = stored(
             labelled.where("known IS NULL").join(trusted, "pattern").where(shaped)
             .groupBy("value", "meant").agg((1 - F.exp(F.sum(F.log1p(-F.col("confidence"))))).alias("score"))
-            .where(F.col("score") >= trust).groupBy("value").agg(F.max_by("meant", F.struct("score", "meant")).alias("known")))
+            .where(F.col("score") >= trust).groupBy("value").agg(F.max_by("meant", F.struct("score", "meant")).alias("known")), "new-values")
+        if found.isEmpty():
+            return known.select("value", F.col("known").alias("kind"))
         known = stored(known.unionByName(found), "known-values")
-    return known.select("value", F.col("known").alias("kind"))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -142,13 +165,13 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text", key
         return F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"), _value(x).alias("value"), _patterns(x).alias("patterns"))
 
     tokens = F.when(t.rlike("[0-9]"), F.transform(_find(t, TOKEN), lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), _value(x).alias("value"), _patterns(x).alias("patterns"))))
+        x["start"].alias("start"), x["end"].alias("end"), _value(x).alias("value"), _patterns(x).alias("patterns"), F.lit(None).cast("int").alias("form")))).otherwise(F.array())
     rows = stored(docs.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{key}`").alias("key"), F.xxhash64(t).alias("text_hash"),
-        F.transform(seeds(t), short).alias("seeds"), tokens.alias("tokens"),
-    ), "personal-data")
-    mentions = rows.select(F.explode("seeds").alias("x")).select("x.value", "x.kind", F.explode("x.patterns").alias("pattern")).unionByName(
-        rows.select(F.explode("tokens").alias("x")).select("x.value", F.lit(None).cast("int").alias("kind"), F.explode("x.patterns").alias("pattern")))
+        let(seeds(t), lambda s: F.struct(F.transform(s, short).alias("seeds"), F.concat(tokens, _written(t, s)).alias("tokens"))).alias("both"),
+    ).select("doc", "key", "text_hash", "both.*"), "personal-data")
+    mentions = rows.select(F.explode("seeds").alias("x")).select("x.value", "x.kind", F.lit(None).cast("int").alias("form"), F.explode("x.patterns").alias("pattern")).unionByName(
+        rows.select(F.explode("tokens").alias("x")).select("x.value", F.lit(None).cast("int").alias("kind"), "x.form", F.explode("x.patterns").alias("pattern")))
     known = learn(mentions).withColumnRenamed("value", "known_value")
     seen = rows.where(F.size("tokens") > 0).select("key", "text_hash", "seeds", F.explode("tokens").alias("x")).where(
         ~F.exists("seeds", lambda s: (s["start"] < F.col("x.end")) & (F.col("x.start") < s["end"])))

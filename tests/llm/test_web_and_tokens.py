@@ -128,6 +128,29 @@ def test_contexts_reveal_unformatted_numbers(spark):
     assert personal.find_personal_data(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_contexts_reveal_addresses_in_other_forms(spark):
+    """Invented addresses: usual ones teach the phrase before them, which then reveals unusual ones."""
+    rows = [(i, f"Please write to user{i}@mail.example today") for i in range(30)] + [(100 + i, f"Traffic came from 10.0.0.{i} again") for i in range(30)]
+    other = {
+        200: ("Please write to jo.doe (at) host dot org today", "Please write to <EMAIL> today"), 201: ("Please write to jo at host dot org today", "Please write to <EMAIL> today"),
+        202: ("Traffic came from 2001:db8::7 again", "Traffic came from <IP> again"), 203: ("Traffic came from 10[.]0[.]0[.]77 again", "Traffic came from <IP> again"),
+        204: ("We met ann (at) home dot party", None), 205: ("Look at std::vector or ab::cd at noon", None),
+    }
+    docs = spark.createDataFrame(rows + [(k, t) for k, (t, _) in other.items()], "doc_id long, text string")
+    hidden = personal.find_personal_data(docs, docs.columns).select("doc.doc_id", personal.mask(F.col("doc.text"), F.sort_array(F.concat("seeds", "found"))))
+    hidden = dict(hidden.collect())
+    assert {k: hidden[k] for k in other} == {k: masked or t for k, (t, masked) in other.items()}
+
+
+def test_learning_goes_on_until_nothing_is_new(spark):
+    """Invented numbers: each phrase is trusted only once the values of the phrase before it are known."""
+    steps = [[f"{6000000 + 100 * n + i}" for i in range(size)] for n, size in enumerate([60, 26, 10, 2])]
+    rows = [(f"{5550000 + i}", 3, None, "p0") for i in range(130)]
+    rows += [(v, None, None, f"p{n + after}") for n, values in enumerate(steps) for v in values for after in (0, 1)]
+    known = personal.learn(spark.createDataFrame(rows, "value string, kind int, form int, pattern string"))
+    assert {(r.value, r.kind) for r in known.collect()} == {(r[0], 3) for r in rows}
+
+
 def test_licence_model_on_held_out_wordings(spark):
     background = [f"ordinary paragraph number {i} about rivers and the weather of the general area" for i in range(200)]
     model = licenses.train(background)
