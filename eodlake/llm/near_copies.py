@@ -9,16 +9,14 @@ are one entry from the start. For the others:
 3. Entries joined by surviving pairs form loose groups. Only inside those are full
    sets compared, exactly, and the true links give the final groups.
 
-Tasks report which entries hang together, never the pairs themselves, and large
-buckets and groups are compared in pairs of small blocks, so that no task and no
-table grows with the square of a group.
+Both comparisons leave out entries that are in one group already, so neither work
+nor reported links grow with the square of a group (:mod:`eodlake.llm.meeting`).
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,54 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.llm.common import stored
-from eodlake.operators.graph import connected_components
+from eodlake.llm.meeting import Compare, groups_by_meeting, pairs
+from eodlake.llm.shingles import forget_words, set_hash, shingles
 
-WIDTH = 5  # words in a shingle
 HASHES = 100
-BLOCK = 128
 
-_rng = np.random.default_rng(20240229)
-_POSITION = _rng.integers(1, 2**63, WIDTH, dtype=np.uint64) | np.uint64(1)
+_rng = np.random.default_rng(20240301)
 _FACTOR = _rng.integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
 _OFFSET = _rng.integers(0, 2**63, HASHES, dtype=np.uint64)
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered up to a fixed number."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        if len(self) >= 500_000:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = value
-        return value
-
-
-_hashes = _WordHashes()
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct shingle hashes of a text. Letters A to Z are lower-cased; words end at ASCII white space.
-
-    A text of fewer than five words has its whole word sequence as one shingle; without words there is none.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    h = np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
-    n = max(1, len(words) - WIDTH + 1)
-    total = np.full(n, len(words) if len(words) < WIDTH else 0, dtype=np.uint64)
-    for i in range(min(WIDTH, len(words))):
-        total += h[i : i + n] * _POSITION[i]
-    return np.unique(_mixed(total))
-
-
 def signature(found: np.ndarray) -> np.ndarray:
     """The smallest value of every hash function over a set."""
     low = np.full(HASHES, 2**32 - 1, dtype=np.uint32)
@@ -89,16 +49,16 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "doc_id": batch["doc_id"],
             "n_shingles": np.array([len(s) for s in sets], dtype=np.int64),
-            "set_hash": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+            "set_hash": [set_hash(s) for s in sets],
             "signature": [signature(s).tobytes() if len(s) else None for s in sets],
         })
-    _hashes.clear()  # the worker lives on and may run other steps
+    forget_words()
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield batch[["entry", "component"]].assign(shingles=[shingles(t).view(np.int64) for t in batch["text"]])
-    _hashes.clear()
+    forget_words()
 
 
 def band_rows(threshold: float, miss: float) -> int:
@@ -122,84 +82,39 @@ def least_matches(threshold: float, miss: float, batch: int = 20) -> list[tuple[
     return out
 
 
-def hang_together(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index that each of ``n`` entries is connected to by the links (a, b)."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if np.array_equal(new, root):
-            return root
-        root = new
-
-
-def _by_group(compare: Callable[[pd.DataFrame], np.ndarray]):
-    """Applies ``compare`` to runs of whole groups in a sorted partition; reports each entry with the first it hangs together with."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-
-        def linked(part: pd.DataFrame) -> pd.DataFrame:
-            root = compare(part)
-            ids, moved = part["entry"].to_numpy(), np.flatnonzero(root != np.arange(len(root)))
-            return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
-
-        for batch in batches:
-            rest = batch if rest is None or not len(rest) else pd.concat([rest, batch], ignore_index=True)
-            if not len(rest):
-                continue
-            groups = rest["grp"].to_numpy()
-            cut = int(np.flatnonzero(groups != groups[-1])[-1]) + 1 if groups[0] != groups[-1] else 0
-            if cut:
-                yield linked(rest.iloc[:cut].reset_index(drop=True))
-                rest = rest.iloc[cut:].reset_index(drop=True)
-        if rest is not None and len(rest):
-            yield linked(rest)
-
-    return run
-
-
-def _likely(threshold: float, miss: float):
-    """Connects entries of a bucket whose signatures leave the threshold possible."""
+def _likely(threshold: float, miss: float) -> Compare:
+    """Links entries whose signatures leave the threshold possible."""
     steps = least_matches(threshold, miss)
 
-    def compare(part: pd.DataFrame) -> np.ndarray:
-        group = part["grp"].to_numpy()
+    def compare(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         s = np.frombuffer(b"".join(part["signature"]), dtype=np.uint32).reshape(len(part), HASHES)
-        left, right, shift = [], [], 1
-        while shift < len(part):  # rows are sorted by bucket: partners lie 1, 2, ... rows further on
-            a = np.flatnonzero(group[:-shift] == group[shift:])
-            if not len(a):
-                break
+        left, right = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+        for a, b in pairs(part):
             done, matches = 0, np.zeros(len(a), dtype=np.int64)
             for h, needed in steps:
-                matches += (s[a, done:h] == s[a + shift, done:h]).sum(axis=1)
-                a, matches, done = a[matches >= needed], matches[matches >= needed], h
+                matches += (s[a, done:h] == s[b, done:h]).sum(axis=1)
+                stay = matches >= needed
+                a, b, matches, done = a[stay], b[stay], matches[stay], h
             left.append(a)
-            right.append(a + shift)
-            shift += 1
-        return hang_together(len(part), np.concatenate(left), np.concatenate(right)) if left else np.arange(len(part))
+            right.append(b)
+        return np.concatenate(left), np.concatenate(right)
 
     return compare
 
 
-def _exact(percent: int):
-    """Connects entries whose full sets reach the similarity."""
-    def compare(part: pd.DataFrame) -> np.ndarray:
-        root = np.arange(len(part))
-        group = part["grp"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+def same_sets(percent: int) -> Compare:
+    """Links entries whose full sets (``shingles``) share ``percent`` percent of their union."""
+    def compare(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        cell, group, side = (part[c].to_numpy() for c in ("cell", "grp", "side"))
+        starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+        left, right = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
         for first, last in zip(starts, np.r_[starts[1:], len(part)]):
             if last - first < 2:
                 continue
             sets = part["shingles"].iloc[first:last].tolist()
             sizes = np.array([len(x) for x in sets], dtype=np.int64)
             owner = np.repeat(np.arange(len(sets)), sizes)
-            values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
             shared = times[column] > 1
             column, owner = (np.cumsum(times > 1) - 1)[column[shared]], owner[shared]
             order = np.argsort(column, kind="stable")
@@ -211,24 +126,15 @@ def _exact(percent: int):
                 m[owner[i:j], column[i:j] - low] = 1
                 common += m @ m.T
             a, b = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common), 1))
-            root[first:last] = first + hang_together(len(sets), a, b)
-        return root
+            a, b = a + first, b + first
+            meet = (group[a] != group[b]) & ((side[a] == 0) | (side[a] != side[b]))
+            left.append(a[meet])
+            right.append(b[meet])
+        return np.concatenate(left), np.concatenate(right)
 
     return compare
 
 
-def _blocked(members: DataFrame, group: str, block: int) -> DataFrame:
-    """Adds ``grp``: a group's number with a pair of its blocks.
-
-    Every two members meet in some pair of blocks, and no ``grp`` has many more than twice ``block`` rows.
-    """
-    sizes = members.groupBy(F.xxhash64(group).alias("h"), F.col(group).alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "of", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("entry"), F.col("blocks")).cast("int")
-    met = members.join(sizes, F.col(group) == F.col("of")).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.select("entry", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("grp"))
-
-
 def group_near_copies(docs: DataFrame, percent: int = 85, miss: float = 1e-5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of near copies of every document.
 
@@ -247,16 +153,12 @@ def group_near_copies(docs: DataFrame, percent: int = 85, miss: float = 1e-5, ke
     size = band_rows(percent / 100, miss)
     band = F.explode(F.sequence(F.lit(0), F.lit(HASHES // size - 1)))
     keys = entries.select("entry", "signature", band.alias("band")).select(
-        "entry", F.xxhash64("band", F.substring("signature", F.col("band") * size * 4 + 1, F.lit(size * 4))).alias("bucket"))
-    met = _blocked(keys, "bucket", BLOCK).join(entries, "entry")
-    likely = met.select("grp", "entry", "signature").repartition("grp").sortWithinPartitions("grp").mapInPandas(_by_group(_likely(percent / 100, miss)), "a long, b long")
-    loose = stored(connected_components(likely), "near-groups")
+        "entry", F.xxhash64("band", F.substring("signature", F.col("band") * size * 4 + 1, F.lit(size * 4))).alias("bucket"), "band")
+    loose = groups_by_meeting(keys, entries, _likely(percent / 100, miss), early=F.col("band") < 3)
 
     texts = docs.join(loose, F.col("doc_id") == F.col("node")).select(F.col("doc_id").alias("entry"), "component", "text")
     whole = stored(texts.mapInPandas(_full_sets, "entry long, component long, shingles array<long>"), "near-full-sets")
-    met = _blocked(whole.select("entry", "component"), "component", BLOCK).join(whole.select("entry", "shingles"), "entry")
-    links = met.select("grp", "entry", "shingles").repartition("grp").sortWithinPartitions("grp").mapInPandas(_by_group(_exact(percent)), "a long, b long")
-    groups = connected_components(links)
+    groups = groups_by_meeting(whole.select("entry", F.col("component").alias("bucket")), whole.select("entry", "shingles"), same_sets(percent))
 
     named = stored(firsts.join(groups, F.col("entry") == F.col("node"), "left").select(
         F.col("set_hash").alias("of_set"), F.coalesce("component", "entry").alias("group_id")), "near-named")
