@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm import licenses, mixing, near_copies, neighbours, personal, pieces, quality, sharding, url_rules
+from eodlake.llm import licenses, mixing, near_copies, neighbours, ngram_join, personal, pieces, quality, sharding, url_rules
 from eodlake.session import ship_package
 
 #: Rules of the crawl by host, path and verdict.
@@ -79,3 +79,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(
         "doc.doc_id", *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         "base_failed", "kept", "host_rate")
+
+
+def ngram_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word n-grams, as groups."""
+    return ngram_join.group_by_ngrams(read(spark, root, "documents"))
