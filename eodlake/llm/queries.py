@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm import licenses, mixing, near_copies, neighbours, ngram_join, personal, pieces, quality, sharding, url_rules
+from eodlake.llm import licenses, mixing, near_copies, neighbours, ngram_join, personal, pieces, quality, sharding, url_rules, vector_codes
+from eodlake.llm.common import stored
 from eodlake.session import ship_package
 
 #: Rules of the crawl by host, path and verdict.
@@ -84,3 +85,13 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def ngram_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share nine tenths of their three-word n-grams, as groups."""
     return ngram_join.group_by_ngrams(read(spark, root, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four bytes, with its squared error and that of all rows of its label."""
+    coded, books = vector_codes.encode(read(spark, root, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
