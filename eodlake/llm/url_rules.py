@@ -1,7 +1,7 @@
 """Allow and block rules for web addresses, matched through hashed expressions.
 
 An address is expanded into every pair of a host suffix and a path prefix that
-ends in a slash. Rules are stored under the same kind of expression, so one
+ends in a slash, as far as the longest rules reach. Rules are stored under the same kind of expression, so one
 equi-join on a four-byte hash prefix finds the candidates; full digests and the
 rest of the rule's path confirm them, and the longest rule decides.
 """
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm.common import let
-
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,14 +30,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _suffixes(host: Column) -> Column:
-    return let(F.split(host, r"\."), lambda p: F.transform(p, lambda _, i: F.array_join(F.slice(p, i + 1, F.size(p)), ".")))
+def _suffixes(host: Column, most: int) -> Column:
+    """The host's last 1, 2, ... labels, up to ``most``."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(most)), lambda k: F.call_function("substring_index", host, F.lit("."), -k)))
 
 
-def _folders(path: Column) -> Column:
-    """Every prefix of the path that ends in a slash, and the empty one."""
-    return let(F.split(path, "/"), lambda p: F.transform(
-        p, lambda _, i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(p, 1, i), "/"), F.lit("/")))))
+def _folders(path: Column, most: int) -> Column:
+    """The empty prefix of the path and those that end in its first, second, ... slash, up to ``most``."""
+    slashes = F.length(path) - F.length(F.replace(path, F.lit("/"), F.lit("")))
+    return F.transform(F.sequence(F.lit(0), F.least(slashes, F.lit(most))), lambda k: F.when(k == 0, F.lit("")).otherwise(
+        F.concat(F.call_function("substring_index", path, F.lit("/"), k), F.lit("/"))))
 
 
 def _digest(host: Column, folder: Column) -> Column:
@@ -70,8 +70,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: list[str], url: str = "
     ).withColumn("rule_digest", _digest(F.col("rule_host"), F.regexp_extract("rule_path", r"(?s)^(.*/)?", 0)))
     keyed = keyed.withColumn("rule_key", _short(F.col("rule_digest")))
 
+    # No rule can match a longer suffix or a deeper folder than those of the longest rules.
+    reach = keyed.agg(F.max(F.size(F.split("rule_host", r"\."))).alias("labels"), F.max(F.size(F.split("rule_path", "/")) - 1).alias("slashes")).first()
     wanted = rows.select("host", "path").where(F.col("host") != "").distinct()
-    tried = wanted.withColumn("suffix", F.explode(_suffixes(F.col("host")))).withColumn("folder", F.explode(_folders(F.col("path"))))
+    tried = wanted.withColumn("suffix", F.explode(_suffixes(F.col("host"), reach["labels"] or 1))).withColumn("folder", F.explode(_folders(F.col("path"), reach["slashes"] or 0)))
     tried = tried.withColumn("digest", _digest(F.col("suffix"), F.col("folder"))).withColumn("key", _short(F.col("digest")))
     hits = tried.join(keyed, F.col("key") == F.col("rule_key")).where(
         (F.col("digest") == F.col("rule_digest")) & F.startswith(F.col("path"), F.col("rule_path")))

@@ -8,6 +8,7 @@ the response in WARC-Refers-To and keep its address, date, headers and digests.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,11 +26,16 @@ class _Page(HTMLParser):
         self.parts: list[str] = []
         self.title: list[str] = []
         self.links: list[str] = []
-        self.hidden = 0
+        self.hidden = self.pre = 0
         self.in_title = False
 
+    def parse_marked_section(self, i, report=1):
+        """Takes ``<![...]>`` as a comment up to the next ``>``, as browsers do."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         self.hidden += tag in _HIDDEN
+        self.pre += tag == "pre"
         self.in_title = tag == "title" or self.in_title
         if tag in _BREAKS:
             self.parts.append("\n")
@@ -39,6 +45,8 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag):
         if tag in _HIDDEN and self.hidden:
             self.hidden -= 1
+        if tag == "pre" and self.pre:
+            self.pre -= 1
         if tag == "title":
             self.in_title = False
         if tag in _BREAKS:
@@ -48,7 +56,50 @@ class _Page(HTMLParser):
         if self.in_title:
             self.title.append(data)
         elif not self.hidden:
-            self.parts.append(data)
+            self.parts.append(data if self.pre else re.sub(r"\s+", " ", data))  # lines end at tags, but in <pre> as written
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The data of a chunked body, as far as it arrived; a body without chunks stays as it is."""
+    out, at = [], 0
+    while size := re.compile(rb"[ \t]*([0-9A-Fa-f]{1,15})[^\r\n]*\r?\n").match(body, at):
+        n = int(size[1], 16)
+        out.append(body[size.end() : size.end() + n])
+        at = size.end() + n
+        at += 2 if body[at : at + 2] == b"\r\n" else body[at : at + 1] == b"\n"
+        if not n:
+            break
+    return b"".join(out) if out else body
+
+
+def _unpacked(body: bytes, encoding: str) -> bytes:
+    """A compressed body's content, as far as it can be read; one that isn't compressed at all stays as it is."""
+    if encoding in ("gzip", "x-gzip") and body[:2] != b"\x1f\x8b":
+        return body
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a gzip or zlib header, or none
+            unpack, out = zlib.decompressobj(window), []
+            try:
+                for i in range(0, len(body), 65536):
+                    out.append(unpack.decompress(body[i : i + 65536]))
+            except zlib.error:  # broken from here on
+                pass
+            if any(out):
+                return b"".join(out)
+        return b""
+    return body if encoding in ("", "identity") else b""
+
+
+def decoded_body(body: bytes, headers: dict[str, str]) -> bytes:
+    """The body without its transfer and content encodings.
+
+    Chunked, gzip and deflate bodies are decoded as far as they are intact; an
+    encoding that is not known leaves an empty body.
+    """
+    for name in ("transfer-encoding", "content-encoding"):
+        for encoding in reversed([x.strip().lower() for x in headers.get(name, "").split(",")]):
+            body = _joined_chunks(body) if encoding == "chunked" else _unpacked(body, encoding)
+    return body
 
 
 def read_response(block: bytes) -> dict:
@@ -56,6 +107,7 @@ def read_response(block: bytes) -> dict:
     head, _, body = bytes(block or b"").partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines) if k.strip()}
+    body = decoded_body(body, headers)
     charset = re.search(r"charset=\"?([\w.:-]+)", headers.get("content-type", ""), re.I)
     try:
         source = body.decode(charset[1] if charset else "utf-8", "replace")

@@ -2,8 +2,10 @@
 
 import gzip
 import json
+import random
 import re
 import textwrap
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -220,3 +222,69 @@ def test_neighbours_of_a_vector_that_many_rows_share(spark):
     tied = pd.DataFrame({"ids": [np.array([i, i + 1000]) for i in range(400)], "v": [np.array([1.0, i]) for i in range(400)]})
     best = neighbours._nearest(3, pairs=1000)(queries, tied)
     assert len(best) == 900 and best.groupby("query").vec_id.agg(list).map(lambda x: x == [0, 1, 2]).all()
+
+
+def test_long_addresses_get_the_same_verdict_as_trying_every_rule(spark):
+    """Made-up addresses with thousands of slashes and dots, with and without a rule that fits."""
+    urls = [f"http://{'a.' * 3000}example.com/en/{'x/' * 12000}", f"http://b.net/{'es/' * 9000}", f"http://{'c/' * 9000}", "http://net//es/", f"x://{'.' * 5000}/"]
+    out = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_rules.rule_table(spark, RULES), ["page_id"])
+    assert {r.doc.page_id: (r.host, r.path, r.rule, r.verdict) for r in out.collect()} == {i: judged(u) for i, u in enumerate(urls)}
+
+
+def made_page(pick, depth=3):
+    """Invented markup with the text lines and links that a reader must see in it."""
+    html, lines, links = [], [], []
+    for _ in range(pick.randrange(1, 6)):
+        word = f"word{pick.randrange(1000)}"
+        kind = pick.randrange(7)
+        if kind == 0 and depth:
+            inner = made_page(pick, depth - 1)
+            html.append(f"<div>{inner[0]}</div>")
+            lines += inner[1]
+            links += inner[2]
+        elif kind == 1:
+            html.append(f"<p>see <a class=x href='/{word}'>{word}  &amp; more</a></p>")
+            lines.append(f"see {word} & more")
+            links.append(f"/{word}")
+        elif kind == 2:
+            html.append(f"<script>var a = '<p>{word}</p>';</script><style>p {{}}</style>")
+        elif kind == 3:
+            html.append(pick.choice(["<!-- <p>gone</p> -->", "<![foo[y]]>", "<![if !IE]>", "<!odd thing>", "<?php echo 1 ?>", "</>", "<![CDATA[x]]>"]))
+        else:
+            html.append(f"<h2>{word}\n  text</h2>")
+            lines.append(f"{word} text")
+    return "".join(html), lines, links
+
+
+def test_pages_give_the_text_they_were_made_from():
+    pick = random.Random(12)
+    for _ in range(300):
+        html, lines, links = made_page(pick)
+        page = warc.read_response(b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + html.encode())
+        assert (page["text"].split("\n") if page["text"] else [], page["links"]) == (lines, links), html
+
+
+def test_no_markup_ends_the_job():
+    pick = random.Random(13)
+    bits = ["<", ">", "!", "[", "]", "--", "<!", "<![", "</", "<?", "&#", "&#x110000;", "a", "=", "'", '"', "script", "DOCTYPE", "CDATA[", " ", "\0", "/>", "-->"]
+    for _ in range(3000):
+        warc.read_response(b"\r\n\r\n" + "".join(pick.choices(bits, k=pick.randrange(1, 25))).encode())
+
+
+def test_bodies_are_decoded_as_far_as_they_are_intact():
+    html = b"<p>" + b"some text " * 3000 + b"</p>"
+    text = ("some text " * 3000).strip()
+
+    def read(headers, body):
+        return warc.read_response(b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + body)["text"]
+
+    def chunks(data):
+        return b"".join(b"%X;x=1\r\n%s\r\n" % (len(data[i : i + 700]), data[i : i + 700]) for i in range(0, len(data), 700)) + b"0\r\n\r\n"
+
+    packed = gzip.compress(html)
+    assert read(b"Content-Encoding: gzip", packed) == text == read(b"Content-Encoding: deflate", zlib.compress(html))
+    assert read(b"Content-Encoding: deflate", zlib.compress(html)[2:-4]) == text  # without a header, as some servers send it
+    assert read(b"Transfer-Encoding: chunked", chunks(html)) == text == read(b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunks(packed))
+    assert read(b"Content-Encoding: gzip", html) == text == read(b"Transfer-Encoding: chunked", html)  # archives may have decoded them
+    assert text.startswith(read(b"Transfer-Encoding: chunked", chunks(html)[:5000])[:4000])
+    assert read(b"Content-Encoding: br", b"\x01\x02") == "" == read(b"Content-Encoding: gzip", b"\x1f\x8bbroken")
