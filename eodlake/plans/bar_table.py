@@ -36,15 +36,16 @@ class BarTable:
         return table
 
     def _list(self, current: dict[int, int], change: int) -> None:
-        rows = self.spark.createDataFrame(sorted(current.items()), "bar_month int, written_by int")
+        # Month 0 stands for the list itself, so that one without months is seen too.
+        rows = self.spark.createDataFrame([(0, change), *sorted(current.items())], "bar_month int, written_by int")
         rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/lists/change={change}")
 
     def state(self) -> tuple[int, dict[int, int]]:
         """Number of the last complete change, and the change that wrote each month."""
         lists = self.spark.read.schema("bar_month int, written_by int, change int").parquet(f"{self.root}/lists")
-        rows = lists.collect()  # one row per calendar month and change
-        last = max((r.change for r in rows), default=0)
-        return last, {r.bar_month: r.written_by for r in rows if r.change == last}
+        last = lists.agg(F.max("change")).first()[0]
+        rows = lists.where((F.col("change") == last) & (F.col("bar_month") > 0)).collect()  # one row per calendar month
+        return last, {r.bar_month: r.written_by for r in rows}
 
     def read(self, months: set[int] | None = None) -> DataFrame | None:
         """Current bars, of ``months`` only if given; None when there are none."""
@@ -52,7 +53,7 @@ class BarTable:
         return self.spark.read.parquet(*folders).select(*COLUMNS) if folders else None
 
     def _replace(self, bars: DataFrame, months: set[int]) -> None:
-        """Make ``bars`` the whole content of ``months``."""
+        """Make ``bars`` the whole content of ``months`` and of all other months that they have."""
         last, current = self.state()
         path = f"{self.root}/bars/change={last + 1}"
         by_month = bars.select(*COLUMNS, _month().alias("bar_month")).hint("rebalance", "bar_month")
@@ -64,14 +65,21 @@ class BarTable:
         """Add new bars and replace those that ``delivery`` brings in a later version.
 
         ``delivery`` holds staged bars with their source. Order and repetition of
-        deliveries do not matter: the latest version of a bar always stands.
+        deliveries do not matter: the latest version of a bar always stands. The
+        delivery is read once; its own latest bars are stored before they are merged.
         """
-        months = {r[0] for r in delivery.select(_month()).distinct().collect()}
-        if not months:
+        last, current = self.state()
+        new = latest_bars(delivery.select(*COLUMNS), keep=VERSION_ORDER)
+        if not current:
+            self._replace(new, set())
             return
+        path = f"{self.root}/deliveries/change={last + 1}"
+        new.write.mode("overwrite").parquet(path)
+        new = self.spark.read.schema(new.schema).parquet(path).select(*COLUMNS)
+        months = {r[0] for r in new.select(_month()).distinct().collect()}
         stored = self.read(months)
-        rows = delivery.select(*COLUMNS)
-        self._replace(latest_bars(rows if stored is None else rows.unionByName(stored), keep=VERSION_ORDER), months)
+        if months:
+            self._replace(new if stored is None else latest_bars(new.unionByName(stored), keep=VERSION_ORDER), months)
 
     def withdraw(self, members: DataFrame, others: DataFrame) -> DataFrame:
         """Take back the bars that ``members`` supplied and restore what stands without them.

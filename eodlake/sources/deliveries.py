@@ -10,6 +10,7 @@ lacks the column.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +77,11 @@ def raw_from_lines(read: DataFrame) -> DataFrame:
     ``Date``, ``Symbol`` and the undeclared ``Series`` stay text. The twelve
     numeric columns are coerced to double; text that is not a plain decimal
     number ('-', 'NaN', '1,234', empty) becomes NULL. Provenance columns
-    (member, archive, file, line number, arrival time) are carried along.
+    (member, archive, file, line number, arrival time) are carried along, as are
+    the ``other_fields`` of files with undeclared columns.
     Row-local, so it serves batch and streaming input alike.
     """
-    keep = [c for c in ("member_id", "archive_name", "file_name", "line_no", "received_at") if c in read.columns]
+    keep = [c for c in ("member_id", "archive_name", "file_name", "line_no", "received_at", "other_fields") if c in read.columns]
     text = [F.col(line_column(h)).alias(h) for h in DECLARED_COLUMNS[:2]]
     # Two projection levels: Spark keeps them apart because the second
     # refers to each cast twice, so every field is cast exactly once.
@@ -127,6 +129,26 @@ def load_sector_map_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("header", True).csv(path))
 
 
-def register_parquet_views(spark: SparkSession, tables: dict[str, str], schema: str = "raw") -> list[str]:
-    """Register one replaceable table per Parquet dataset, named by its key, in ``schema``."""
-    return [register_parquet_view(spark, path, schema, name) for name, path in sorted(tables.items())]
+def register_parquet_views(spark: SparkSession, folder: str, schema: str = "raw") -> list[str]:
+    """Register every Parquet dataset in ``folder`` as a replaceable table of ``schema``.
+
+    A dataset is a ``.parquet`` file or a folder that holds some, in subfolders if it is
+    partitioned. The table is named after it, without ``.parquet`` and with ``_`` for anything
+    but letters A to Z and digits. Other files and names that
+    start with ``_`` or ``.`` are passed over. Returns the table names in order.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def is_dataset(entry) -> bool:
+        if entry.isFile():
+            return entry.getPath().getName().endswith(".parquet")
+        inside = files.listFiles(entry.getPath(), True)
+        while inside.hasNext():
+            if inside.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
+
+    found = {re.sub("[^A-Za-z0-9_]", "_", e.getPath().getName().removesuffix(".parquet")): e.getPath().toString()
+             for e in files.listStatus(path) if e.getPath().getName()[0] not in "_." and is_dataset(e)}
+    return [register_parquet_view(spark, found[name], schema, name) for name in sorted(found)]

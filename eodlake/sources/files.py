@@ -4,7 +4,7 @@ Daily-bar files come with different headers: columns reordered, missing
 (older layouts) or extra (``Series``). Spark's CSV reader applies one header
 to all files by position, so files are grouped by their own header line
 first and each group is read with its header, then the groups are stacked
-by column name; absent columns become NULL.
+by column name; absent columns become NULL and undeclared ones are kept in a map.
 
 Zip archives cannot be split, so each archive is one unit of work: a
 ``binaryFile`` scan hands whole archives to ``mapInPandas``, which unpacks
@@ -18,12 +18,13 @@ import csv
 import io
 import zipfile
 from collections.abc import Iterator
+from typing import TextIO
 
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from eodlake.operators.staging import stage_prices
 from eodlake.schemas import DECLARED_COLUMNS, line_column
@@ -37,6 +38,7 @@ ARCHIVE_LINE_SCHEMA = StructType(
     [StructField("archive_name", StringType()), StructField("file_name", StringType()),
      StructField("line_no", LongType()), StructField("header", StringType())]
     + [StructField(line_column(h), StringType()) for h in _TEXT_NAMES]
+    + [StructField("other_fields", MapType(StringType(), StringType()))]
 )
 
 
@@ -70,8 +72,9 @@ def read_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     layouts are stacked by column name. Only the distinct header texts (a
     handful of layouts, however many files) reach the driver. Returns the
     raw fields as text under ``raw_<name>`` columns (the layout of the line
-    table) plus ``file_name`` and ``header``; raises
-    :class:`FileNotFoundError` when no file matches.
+    table) plus ``file_name`` and ``header``. Columns that the layout does not declare
+    are kept by header name in the map ``other_fields``, which is NULL for files without any.
+    Raises :class:`FileNotFoundError` when no file matches.
     """
     glob = f"{folder.rstrip('/')}/{pattern}"
     try:
@@ -84,75 +87,53 @@ def read_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
         raise
     if not layouts:
         raise FileNotFoundError(f"no CSV files match {glob}")
-    lines = text.join(headers, "file_path").where(F.col("_id") != F.col("_header_id")).select(
+    lines = text.join(headers, "file_path").where((F.col("_id") != F.col("_header_id")) & (F.trim("value") != "")).select(
         F.url_decode(F.replace(F.regexp_extract("file_path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B"))).alias("file_name"), "header", "value")
     parts = []
     for layout in layouts:
         names = next(csv.reader([layout]))
-        ddl = ", ".join(f"`{line_column(n)}` STRING" for n in names)
-        parts.append(lines.where(F.col("header") == layout).select(
-            "file_name", "header", F.from_csv("value", ddl).alias("_r")).select("file_name", "header", "_r.*"))
+        ddl = ", ".join(f"_c{i} STRING" for i in range(len(names)))
+        at = {n: F.col(f"_r._c{i}") for i, n in reversed(list(enumerate(names)))}  # the first of equal names counts
+        other = [x for n, c in at.items() if n not in _TEXT_NAMES for x in (F.lit(n), c)]
+        parts.append(lines.where(F.col("header") == layout).select("file_name", "header", F.from_csv("value", ddl).alias("_r")).select(
+            "file_name", "header", *[c.alias(line_column(n)) for n, c in at.items() if n in _TEXT_NAMES],
+            (F.create_map(*other) if other else F.lit(None)).cast("map<string,string>").alias("other_fields")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     for h in _TEXT_NAMES:
         if line_column(h) not in out.columns:
             out = out.withColumn(line_column(h), F.lit(None).cast("string"))
-    return out.select("file_name", "header", *[line_column(h) for h in _TEXT_NAMES])
+    return out.select("file_name", "header", *[line_column(h) for h in _TEXT_NAMES], "other_fields")
 
 
 _CHUNK_ROWS = 50_000
 
 
-def _member_frames(archive: str, member: str, data: bytes) -> Iterator[pd.DataFrame]:
-    """One CSV member as frames of at most ``_CHUNK_ROWS`` lines, fields kept as text."""
-    columns = [line_column(h) for h in _TEXT_NAMES]
-    reader = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False, na_filter=False,
-                         chunksize=_CHUNK_ROWS, encoding="utf-8", encoding_errors="replace",
-                         index_col=False)
-    header_text = None
-    start = 2
-    for chunk in reader:
-        if header_text is None:
-            header_text = ",".join(chunk.columns)
-        out = pd.DataFrame({"archive_name": archive, "file_name": member,
-                            "line_no": range(start, start + len(chunk)), "header": header_text},
-                           index=chunk.index)
-        for h, c in zip(_TEXT_NAMES, columns):
-            out[c] = chunk[h] if h in chunk.columns else None
-        start += len(chunk)
-        yield out
-
-
-def _member_rows_tolerant(archive: str, member: str, data: bytes) -> Iterator[pd.DataFrame]:
-    """The same frames, parsed line by line so that ragged lines are kept.
-
-    Fields beyond the header are ignored and missing trailing fields are NULL.
+def _member_lines(archive: str, member: str, text: TextIO) -> Iterator[pd.DataFrame]:
+    """One CSV member as frames of at most ``_CHUNK_ROWS`` lines, fields kept as text.
+
+    Blank lines are passed over but counted. Fields beyond the header are ignored and
+    missing trailing fields are NULL.
     """
-    columns = ["archive_name", "file_name", "line_no", "header", *[line_column(h) for h in _TEXT_NAMES]]
-    reader = csv.reader(io.StringIO(data.decode("utf-8", errors="replace"), newline=""))
-    header = next(reader, None)
+    reader = csv.reader(text)
+    header = next((fields for fields in reader if fields), None)
     if header is None:
         return
-    index = {n: i for i, n in enumerate(header)}
-    header_text = ",".join(header)
-    rows = []
-    for no, fields in enumerate(reader, start=2):
-        values = [fields[index[h]] if h in index and index[h] < len(fields) else None for h in _TEXT_NAMES]
-        rows.append([archive, member, no, header_text, *values])
+    index = {n: i for i, n in reversed(list(enumerate(header)))}
+    other = [n for n in index if n not in _TEXT_NAMES]
+    rows, last = [], reader.line_num
+    for fields in reader:
+        line_no, last = last + 1, reader.line_num
+        if not fields:
+            continue
+        values = {n: fields[i] if i < len(fields) else None for n, i in index.items()}
+        rows.append([archive, member, line_no, ",".join(header), *map(values.get, _TEXT_NAMES), {n: values[n] for n in other} or None])
         if len(rows) >= _CHUNK_ROWS:
-            yield pd.DataFrame(rows, columns=columns)
+            yield pd.DataFrame(rows, columns=ARCHIVE_LINE_SCHEMA.names)
             rows = []
     if rows:
-        yield pd.DataFrame(rows, columns=columns)
-
-
-def _member_lines(archive: str, member: str, data: bytes) -> list[pd.DataFrame]:
-    """Fast C parsing of a member, or the tolerant parser when a line is ragged."""
-    try:
-        return list(_member_frames(archive, member, data))
-    except pd.errors.ParserError:
-        return list(_member_rows_tolerant(archive, member, data))
+        yield pd.DataFrame(rows, columns=ARCHIVE_LINE_SCHEMA.names)
 
 
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,10 +145,8 @@ def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for member in zf.namelist():
                     if "/" in member or not member.endswith(".csv"):
                         continue
-                    data = zf.read(member)
-                    if not data.strip():
-                        continue
-                    yield from _member_lines(archive, member, data)
+                    with io.TextIOWrapper(zf.open(member), encoding="utf-8-sig", errors="replace", newline="") as text:
+                        yield from _member_lines(archive, member, text)
 
 
 def read_zip_archives(spark: SparkSession, paths: list[str] | str) -> DataFrame:

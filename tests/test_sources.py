@@ -5,6 +5,7 @@ import zipfile
 import pytest
 
 from eodlake.schemas import line_column
+from eodlake.sources.deliveries import raw_from_lines, register_parquet_views
 from eodlake.sources.files import read_csv_files, read_zip_archives, staged_from_files
 
 FULL = "Date,Symbol,Prev Close,Open,High,Low,Last,Close,VWAP,Volume,Turnover,Trades,Deliverable Volume,%Deliverble"
@@ -79,3 +80,35 @@ def test_zip_member_with_a_ragged_line_is_read_whole(spark, tmp_path):
     rows = read_zip_archives(spark, str(tmp_path / "eod_r.zip")).orderBy("line_no").collect()
     assert [r.line_no for r in rows] == [2, 3, 4]
     assert rows[2][line_column("Close")] is None and rows[1][line_column("Volume")] == "1"
+
+
+def test_undeclared_columns_are_kept_by_name(spark, tmp_path):
+    """Made-up files with a security code and remarks, a blank line and a quoted line break."""
+    text = "Date,Security Code,Symbol,Close,Remarks\n2020-03-04,00123,AAA,10,ok\n\n2020-03-05,00123,AAA,11,\n"
+    (tmp_path / "A_2020.csv").write_text(text)
+    (tmp_path / "B_2020.csv").write_text(FILES["A_2020.csv"])
+    read = read_csv_files(spark, str(tmp_path))
+    assert {(r.raw_date, r.file_name): r.other_fields for r in read.collect()} == {
+        ("2020-03-04", "A_2020.csv"): {"Security Code": "00123", "Remarks": "ok"},
+        ("2020-03-05", "A_2020.csv"): {"Security Code": "00123", "Remarks": None}, ("2020-03-04", "B_2020.csv"): None}
+    assert {r.other_fields["Remarks"] for r in raw_from_lines(read).where("other_fields IS NOT NULL").collect()} == {"ok", None}
+    with zipfile.ZipFile(tmp_path / "eod_x.zip", "w") as zf:
+        zf.writestr("A_2020.csv", "\ufeff" + text + '2020-03-06,00123,AAA,12,"two\nlines"\n2020-03-09,00123,AAA,13,end\n')
+        zf.writestr("B_2020.csv", FILES["A_2020.csv"])
+        zf.writestr("C_2020.csv", "\n")
+    rows = read_zip_archives(spark, str(tmp_path / "eod_x.zip")).collect()
+    a = sorted((r.line_no, r.raw_date, r.other_fields["Remarks"]) for r in rows if r.file_name == "A_2020.csv")
+    assert a == [(2, "2020-03-04", "ok"), (4, "2020-03-05", ""), (5, "2020-03-06", "two\nlines"), (7, "2020-03-09", "end")]
+    assert [r.other_fields for r in rows if r.file_name == "B_2020.csv"] == [None]
+
+
+def test_every_parquet_dataset_of_a_folder_becomes_a_table(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/data/bars.parquet")
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(f"{tmp_path}/data/by part")
+    spark.range(5).write.parquet(f"{tmp_path}/data/_hidden")
+    (tmp_path / "data" / "notes.txt").write_text("no table")
+    assert register_parquet_views(spark, f"{tmp_path}/data", "folder_views") == ["folder_views.bars", "folder_views.by_part"]
+    assert spark.table("folder_views.bars").count() == 3
+    spark.range(7).write.mode("overwrite").parquet(f"{tmp_path}/data/bars.parquet")
+    register_parquet_views(spark, f"{tmp_path}/data", "folder_views")
+    assert spark.table("folder_views.bars").count() == 7
