@@ -6,9 +6,10 @@ empirical beta prior (so that a host with three pages is not judged by three
 pages alone), and the host's verdict is joined back to its documents:
 
 * a document that passes every rule always stays, whatever its host's rate;
-* a document that fails a soft rule (symbols, capitals, repeated lines, word
-  length) is dropped unless its host's shrunk rate is below ``trust_rate``;
-* a document that fails a hard rule (too short, mostly repeated) always goes.
+* a borderline document fails a single soft rule (symbols, capitals, repeated lines,
+  word length) by less than twice its limit. It stays only on a host whose shrunk rate is
+  ``trust`` times the overall rate or less;
+* a document that fails a hard rule (too short, mostly repeated), or soft ones clearly, always goes.
 """
 
 from __future__ import annotations
@@ -66,13 +67,15 @@ def hard_failure(m: Column) -> Column:
     return (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
 
 
-def soft_failure(m: Column) -> Column:
-    return (
-        (10 * m["n_symbols"] > m["n_words"])
-        | (2 * m["n_capitals"] > m["word_chars"])
-        | (2 * m["n_dup_lines"] > m["n_lines"])
-        | (m["word_chars"] > 20 * m["n_words"])
-    )
+def soft_failures(m: Column, slack: int = 1) -> Column:
+    """How many soft rules a document breaks, at limits ``slack`` times as wide."""
+    broken = [
+        10 * m["n_symbols"] > slack * m["n_words"],
+        2 * m["n_capitals"] > slack * m["word_chars"],
+        2 * m["n_dup_lines"] > slack * m["n_lines"],
+        m["word_chars"] > slack * 20 * m["n_words"],
+    ]
+    return sum((F.coalesce(x, F.lit(False)).cast("int") for x in broken), F.lit(0))
 
 
 def host_rates(rows: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def host_rates(rows: DataFrame) -> DataFrame:
     ``rows`` has ``host`` and the boolean ``failed``. The prior's mean is the
     overall rate; its strength follows from how much host rates vary beyond
     sampling noise (method of moments). Hosts that vary no more than chance
-    all get the overall rate.
+    all get the overall rate, which is also returned, as ``overall``.
     """
     hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("f"))
     total = hosts.agg(
@@ -89,18 +92,18 @@ def host_rates(rows: DataFrame) -> DataFrame:
         F.sum(F.col("f") * F.col("f") / F.col("n")).alias("squares"),
     ).first()
     if not total["docs"]:
-        return hosts.withColumn("rate", F.lit(0.0)).select("host", "rate")
+        return hosts.select("host", F.lit(0.0).alias("rate"), F.lit(0.0).alias("overall"))
     mean, noise = total["mean"], total["mean"] * (1 - total["mean"])
     # Weighted spread of host rates around the mean, less what chance alone gives.
     spread = total["squares"] / total["docs"] - mean**2 - noise * (total["hosts"] - 1) / total["docs"]
     if spread <= 0:
-        return hosts.select("host", F.lit(float(mean)).alias("rate"))
+        return hosts.select("host", F.lit(float(mean)).alias("rate"), F.lit(float(mean)).alias("overall"))
     strength = max(noise / spread - 1, 0.0)
-    return hosts.select("host", ((F.col("f") + strength * mean) / (F.col("n") + strength)).alias("rate"))
+    return hosts.select("host", ((F.col("f") + strength * mean) / (F.col("n") + strength)).alias("rate"), F.lit(float(mean)).alias("overall"))
 
 
 def judge(docs: DataFrame, keep: list[str], text: str = "text", host: str = "source",
-          trust_rate: float = 0.02) -> DataFrame:
+          trust: float = 0.5) -> DataFrame:
     """Every document with its measures and verdict.
 
     Returns the columns ``doc`` (a struct of the ``keep`` columns), ``measures``
@@ -113,9 +116,12 @@ def judge(docs: DataFrame, keep: list[str], text: str = "text", host: str = "sou
     rows = stored(
         docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{host}`").alias("host"), measures(F.col(f"`{text}`")).alias("measures")),
         "quality-measures",
-    ).withColumns({"base_failed": hard_failure(m), "soft_failed": soft_failure(m)})
+    ).withColumns({"base_failed": hard_failure(m), "soft_failed": soft_failures(m) > 0})
     hosts = host_rates(rows.select("host", (F.col("base_failed") | F.col("soft_failed")).alias("failed"))).withColumnRenamed("host", "judged_host")
+    hosts = stored(hosts, "quality-hosts")  # so that the join knows how small they are
+    borderline = (soft_failures(m) == 1) & (soft_failures(m, slack=2) == 0)
+    trusted = F.col("rate") <= trust * F.col("overall")
     return rows.join(hosts, F.col("host").eqNullSafe(F.col("judged_host")), "left").select(
         "doc", "measures", "base_failed", F.col("rate").alias("host_rate"),
-        (~F.col("base_failed") & (~F.col("soft_failed") | (F.col("rate") < trust_rate))).alias("kept"),
+        (~F.col("base_failed") & (~F.col("soft_failed") | (borderline & trusted))).alias("kept"),
     )
