@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.operators.graph import connected_components
-from eodlake.session import ship_package
+from eodlake.session import run_folder, ship_package
 
 #: Correlation from which two stocks count as moving together.
 STRONG = 0.8
@@ -107,3 +107,38 @@ def correlation_clusters(pairs: DataFrame, threshold: float = STRONG) -> DataFra
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("symbol"), F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def correlation_tree(pairs: DataFrame) -> DataFrame:
+    """The strongest links that still connect each sector's stocks, without a cycle.
+
+    ``pairs`` has ``sector``, ``symbol_a``, ``symbol_b`` and ``correlation``. In each round
+    every part chooses its strongest link to another part, and parts joined by chosen
+    links become one, so their number at least halves. Equal correlations are ordered by symbol.
+    """
+    spark = pairs.sparkSession
+    folder = run_folder(spark, "tree")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    def end(symbol: str) -> Column:
+        return F.concat_ws("\n", "sector", symbol)
+
+    links = pairs.where("correlation IS NOT NULL").select("sector", "symbol_a", "symbol_b", "correlation", end("symbol_a").alias("a"), end("symbol_b").alias("b"))
+    links, turn, kept = written(links, "links-0"), 0, []
+    strongest = F.struct("correlation", "symbol_a", "symbol_b")
+    while not links.isEmpty():
+        turn += 1
+        both = links.withColumn("part", F.col("a")).unionByName(links.withColumn("part", F.col("b")))
+        best = both.groupBy("part").agg(F.max_by(F.struct(*links.columns), strongest).alias("l")).select("l.*").distinct()
+        kept.append(written(best, f"kept-{turn}"))
+        parts = connected_components(kept[-1].select("a", "b"))
+        of = {side: parts.select(F.col("node").alias(side), F.col("component").alias(f"new_{side}")) for side in ("a", "b")}
+        joined = links.join(of["a"], "a").join(of["b"], "b").where(F.col("new_a") != F.col("new_b"))
+        links = written(joined.select("sector", "symbol_a", "symbol_b", "correlation", F.col("new_a").alias("a"), F.col("new_b").alias("b")), f"links-{turn}")
+    out = links
+    for chosen in kept:
+        out = out.unionByName(chosen)
+    return out.select("sector", "symbol_a", "symbol_b", "correlation")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.columns import trim_spaces
+from eodlake.functions.columns import rnd, trim_spaces
 from eodlake.operators.dedup import KEY, VALUE_COLUMNS
 
 #: The delivered values of a bar, without those derived from them.
@@ -86,11 +86,16 @@ def in_period(day: Column, since: Column, until: Column) -> Column:
     return (since.isNull() | (day >= since)) & (day < until)
 
 
+def with_company(bars: DataFrame, symbol_changes: DataFrame) -> DataFrame:
+    """``bars`` with ``company_symbol``, the ticker that their company ended up with."""
+    named = bars.join(final_tickers(symbol_changes), (F.col("symbol") == F.col("old")) & in_period(F.col("trade_date"), F.col("since"), F.col("until")), "left")
+    return named.select(*bars.columns, F.coalesce("final", "symbol").alias("company_symbol"))
+
+
 def company_price_history(bars: DataFrame, symbol_changes: DataFrame, sector_map: DataFrame) -> DataFrame:
     """Bars under the ticker their company ended up with, and that ticker's sector."""
     sectors = sector_map.where("sector IS NOT NULL").groupBy(F.col("symbol").alias("company_symbol")).agg(F.min("sector").alias("sector"))
-    named = bars.join(final_tickers(symbol_changes), (F.col("symbol") == F.col("old")) & in_period(F.col("trade_date"), F.col("since"), F.col("until")), "left")
-    return named.withColumn("company_symbol", F.coalesce("final", "symbol")).join(sectors, "company_symbol", "left").select(
+    return with_company(bars, symbol_changes).join(sectors, "company_symbol", "left").select(
         *KEY, "company_symbol", "sector", "close_price", "volume", "turnover")
 
 
@@ -134,3 +139,43 @@ def mart_reconciliation(staged: DataFrame, monthly: DataFrame, sectors: DataFram
     sums = rows.groupBy("trade_year", "trade_month").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
     return sums.withColumns({
         "repeated_volume": F.col("monthly_volume") - F.col("staged_volume"), "unmapped_volume": F.col("monthly_volume") - F.col("sector_volume")})
+
+
+def price_before_notice(bars: DataFrame, symbol_changes: DataFrame) -> DataFrame:
+    """The last bar of the old ticker before each notice of a ticker change takes effect.
+
+    Bars and notices of a ticker are put in one order by day; each notice takes the last
+    bar that came before it. Notices without a ticker or a day, or without an earlier bar, get NULLs.
+    """
+    notices = symbol_changes.select("change_id", trim_spaces(F.col("old_symbol")).alias("symbol"), "effective_date")
+    complete = F.col("symbol").isNotNull() & F.col("effective_date").isNotNull()
+    asked = notices.where(complete)
+    bar = F.struct("trade_date", "close_price", "volume")
+    known = bars.join(asked.select("symbol").distinct(), "symbol", "left_semi").select("symbol", F.col("trade_date").alias("day"), F.lit(1).alias("kind"), bar.alias("bar"))
+    both = known.unionByName(asked.withColumns({"day": F.col("effective_date"), "kind": F.lit(0)}), allowMissingColumns=True)
+    before = Window.partitionBy("symbol").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = both.withColumn("last", F.last("bar", ignorenulls=True).over(before)).where("kind = 0").select("change_id", "symbol", "effective_date", "last")
+    return valued.unionByName(notices.where(~complete), allowMissingColumns=True).select(
+        "change_id", "symbol", "effective_date", F.col("last.trade_date").alias("last_trade_date"), F.col("last.close_price").alias("close_price"),
+        F.col("last.volume").alias("volume"), F.date_diff("effective_date", F.col("last.trade_date")).cast("bigint").alias("days_before"))
+
+
+def survivorship_bias(bars: DataFrame, symbol_changes: DataFrame, silent_days: int = 30) -> DataFrame:
+    """Yearly market returns of all companies and of those that still trade.
+
+    A company survives when it traded within ``silent_days`` before the newest day, under any
+    ticker. Returns are compounded from unweighted daily means.
+    """
+    named = with_company(bars, symbol_changes).select("company_symbol", "trade_date", "daily_return_pct").checkpoint()
+    newest = named.agg(F.max("trade_date")).first()[0]
+    alive = named.groupBy(F.col("company_symbol").alias("company")).agg(
+        (F.max("trade_date") >= F.date_sub(F.lit(newest).cast("date"), silent_days)).alias("survives"))
+    rows = named.where("daily_return_pct IS NOT NULL").join(alive, F.col("company_symbol") == F.col("company"))
+    year, survives = F.year("trade_date").cast("bigint").alias("trade_year"), F.col("survives")
+    days = rows.groupBy("trade_date").agg(F.avg("daily_return_pct").alias("all"), F.avg(F.when(survives, F.col("daily_return_pct"))).alias("surviving"))
+    grown = days.groupBy(year).agg(*[((F.product(1 + F.col(c) / 100) - 1) * 100).alias(c) for c in ("all", "surviving")])
+    companies = rows.select(year, "company", "survives").distinct().groupBy("trade_year").agg(
+        F.count(F.lit(1)).alias("companies"), F.count_if("survives").alias("survivors"))
+    return grown.join(companies, "trade_year").select(
+        "trade_year", "companies", "survivors", rnd(F.col("all"), 4).alias("all_return_pct"),
+        rnd(F.col("surviving"), 4).alias("survivor_return_pct"), rnd(F.col("surviving") - F.col("all"), 4).alias("bias_pct"))

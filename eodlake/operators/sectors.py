@@ -293,3 +293,58 @@ def turnover_concentration(monthly: DataFrame, k: int = 5) -> DataFrame:
         *MONTH, "symbols", "total_turnover", hhi.alias("hhi"),
         F.try_divide(F.lit(1.0), hhi).alias("effective_symbols"),
         share_pct("_top", "total_turnover").alias("top_share_pct"))
+
+
+def turnover_cube(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Bars, symbols and turnover by sector, year and calendar month, with all their totals.
+
+    Totalled dimensions are NULL; ``all_sectors`` tells a total from bars without a sector. A symbol
+    in two sectors counts in both, but once where sectors are totalled. Bars are first
+    summed up per symbol and month, so that the groupings multiply few rows.
+    """
+    dates = [F.year("trade_date").cast("bigint").alias("trade_year"), F.month("trade_date").cast("bigint").alias("trade_month")]
+    months = bars.groupBy("symbol", *dates).agg(F.count(F.lit(1)).alias("n"), exact_sum("turnover").alias("t"))
+    sums = [F.sum("n").alias("bars"), F.count_distinct("symbol").alias("symbols"), exact_sum("t").alias("turnover")]
+    sets = [["sector", *d] for d in (MONTH, ["trade_year"], ["trade_month"], [])]
+    by_sector = months.join(members, "symbol", "left").groupingSets(sets, "sector", *MONTH).agg(*sums)
+    totals = months.cube(*MONTH).agg(*sums).withColumn("sector", F.lit(None).cast("string"))
+    columns = ["sector", *MONTH, "bars", "symbols", "turnover"]
+    return by_sector.select(F.lit(False).alias("all_sectors"), *columns).unionByName(totals.select(F.lit(True).alias("all_sectors"), *columns))
+
+
+def symbol_sketches(staged: DataFrame, size: int = 4096) -> DataFrame:
+    """One small summary per month: ``bars`` and ``sketch``, the ``size`` lowest hashes of its symbols.
+
+    The lowest hashes of several months are those of their sketches, so summaries can be
+    joined in any order, and how low they lie tells how many symbols there are.
+    """
+    month = F.trunc("trade_date", "month").alias("month")
+    symbols = staged.groupBy(month, F.xxhash64("symbol").alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("month").orderBy("hash"))
+    counts = symbols.groupBy("month").agg(F.sum("n").alias("bars"))
+    lowest = symbols.select("month", "hash").withColumn("place", place).where(F.col("place") <= size)
+    return counts.join(lowest.groupBy("month").agg(F.sort_array(F.collect_list("hash")).alias("sketch")), "month")
+
+
+def symbols_by_span(sketches: DataFrame, size: int = 4096) -> DataFrame:
+    """Estimated distinct symbols and exact bars of every span of calendar years, from stored sketches alone.
+
+    With fewer than ``size`` symbols the count is exact; beyond, its standard error is about 1 / sqrt(size).
+    """
+    def lowest(df: DataFrame, *span: str) -> DataFrame:
+        """The lowest hashes of each span."""
+        hashes = df.select(*span, F.explode("sketch").alias("hash")).distinct()
+        kept = hashes.withColumn("place", F.row_number().over(Window.partitionBy(*span).orderBy("hash"))).where(F.col("place") <= size)
+        return kept.groupBy(*span).agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
+
+    dated = sketches.withColumn("year", F.year("month").cast("bigint"))
+    years = lowest(dated, "year").join(dated.groupBy("year").agg(F.sum("bars").alias("bars")), "year")
+    known = years.agg(F.sort_array(F.collect_list("year")).alias("years"))  # one row of calendar years
+    spans = known.select("years", F.explode("years").alias("first_year")).select(
+        "first_year", F.explode(F.filter("years", lambda y: y >= F.col("first_year"))).alias("last_year"), "years")
+    inside = spans.select("first_year", "last_year", F.explode(F.filter("years", lambda y: (y >= F.col("first_year")) & (y <= F.col("last_year")))).alias("year")).join(years, "year")
+    span = ["first_year", "last_year"]
+    share = (F.element_at("sketch", -1).cast("double") + 2.0**63) / 2.0**64  # of all hashes up to the highest one kept
+    estimate = F.when(F.size("sketch") < size, F.size("sketch").cast("double")).otherwise((size - 1) / share)
+    return lowest(inside, *span).join(inside.groupBy(*span).agg(F.sum("bars").alias("bars")), span).select(
+        *span, F.round(estimate).cast("bigint").alias("approx_symbols"), "bars")

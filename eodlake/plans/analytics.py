@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.operators import audits, correlation, dedup, history, models, sectors, series, staging
+from eodlake.operators import audits, correlation, dedup, factors, history, models, patterns, sectors, series, staging
 from eodlake.plans.bar_table import BarTable
 from eodlake.plans.warehouse import Warehouse
 from eodlake.session import run_folder, shared_dir
@@ -374,3 +374,50 @@ def rolling_market_correlation_job(spark: SparkSession, root: str) -> DataFrame:
 def turnover_concentration_job(spark: SparkSession, root: str) -> DataFrame:
     """Per month: Herfindahl index of turnover shares, effective symbols and top-5 share."""
     return sectors.turnover_concentration(_monthly_clean(read_deliveries(spark, root)))
+
+
+# ------------------------------------------------------------ tickers, structure and patterns
+
+def price_before_notice_job(spark: SparkSession, root: str) -> DataFrame:
+    """The last known bar of the old ticker before each notice of a ticker change."""
+    return history.price_before_notice(clean_bars(read_deliveries(spark, root)), _symbol_changes(spark, root))
+
+
+def survivorship_bias_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far yearly market returns are overstated when only surviving companies count."""
+    shared_dir(spark)
+    return history.survivorship_bias(clean_bars(read_deliveries(spark, root)), _symbol_changes(spark, root))
+
+
+def turnover_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """Traded value and symbols by sector, year and month, with all subtotals."""
+    d = read_deliveries(spark, root)
+    return sectors.turnover_cube(clean_bars(d), _members(d))
+
+
+def symbol_sketches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each month's symbols, then count those of every span of years from the summaries."""
+    d = read_deliveries(spark, root)
+    staged = staging.stage_prices(ingest_raw_files(d.files, d.lines, with_arrival=False))
+    stored = Warehouse(spark, run_folder(spark, "sketches")).publish(sectors.symbol_sketches(staged), "monthly_symbol_sketches")
+    return sectors.symbols_by_span(stored)
+
+
+def correlation_tree_job(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest return correlations that still connect each sector's stocks."""
+    return correlation.correlation_tree(return_correlation_pairs_job(spark, root))
+
+
+def return_factors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five main common movements of all stocks, and how each stock follows them."""
+    return factors.return_factors(clean_bars(read_deliveries(spark, root)))
+
+
+def volatility_breaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Spells of steady volatility of every symbol."""
+    return patterns.volatility_breaks(clean_bars(read_deliveries(spark, root)))
+
+
+def repeated_patterns_job(spark: SparkSession, root: str) -> DataFrame:
+    """The most similar earlier stretch for every twenty prices of a symbol."""
+    return patterns.repeated_patterns(series.split_adjusted_prices(clean_bars(read_deliveries(spark, root))))
