@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.llm.common import SPACE, stored
+from eodlake.llm.common import SPACE, let, stored, words
 
 
 def word_count(text: Column) -> Column:
@@ -20,6 +20,12 @@ def word_count(text: Column) -> Column:
     return (F.size(F.split(spaced, SPACE)) - 2).cast("long")
 
 
+def variety(text: Column) -> Column:
+    """A preference for texts that repeat themselves little: from 0.75, for hardly any distinct words, to 1.25 when all are."""
+    share = let(F.transform(words(text), lambda w: F.xxhash64(w)), lambda w: F.try_divide(F.size(F.array_distinct(w)), F.size(w)))
+    return F.lit(0.75) + F.coalesce(share, F.lit(0.0)) / 2
+
+
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
     """Target words per source (one row each; NULL is a source, ordered last).
 
@@ -45,23 +51,24 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
 
 
 def mix(docs: DataFrame, keep: list[str], weights: list[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-        text: str = "text", source: str = "source", key: str = "doc_id", preference: str | None = None, seed: int = 17) -> DataFrame:
+        text: str = "text", source: str = "source", key: str = "doc_id", preference: str | Column | None = None, seed: int = 17) -> DataFrame:
     """How many copies of each document the mix takes.
 
     Returns ``doc`` (a struct of the ``keep`` columns), ``source``, ``size``
     (words), ``source_size``, ``target`` and ``copies`` (0 up to ``most``,
-    rounded up), one row per input row. ``preference`` names an optional
-    positive column that makes some documents likelier than others of their
-    source; without it all documents of a source are alike. The draw depends on
+    rounded up), one row per input row. ``preference`` is an optional positive
+    column, or its name, that makes some documents likelier than others of their
+    source, such as :func:`variety`; without it all documents of a source are alike. The draw depends on
     the key, the text and ``seed`` only, so reruns agree. Taken words miss the
     target by at most about half a document. Empty documents (and NULL texts)
     have size 0 and take nothing; a NULL source is a source of its own.
     """
     t = F.col(f"`{text}`")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`"), t), 11).cast("double") + 0.5) / float(2**53)
+    liking = F.lit(1.0) if preference is None else F.coalesce((F.col(f"`{preference}`") if isinstance(preference, str) else preference).cast("double"), F.lit(1.0))
     rows = stored(docs.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{source}`").alias("source"), word_count(t).alias("size"),
-        draw.alias("draw"), (F.coalesce(F.col(f"`{preference}`").cast("double"), F.lit(1.0)) if preference else F.lit(1.0)).alias("liking"),
+        draw.alias("draw"), liking.alias("liking"),
     ), "mix-sizes")
     per = source_targets(rows, list(weights), share, most).withColumnRenamed("source", "of")
     liked = rows.groupBy(F.col("source").alias("of_liked")).agg(

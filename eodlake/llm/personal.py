@@ -45,15 +45,22 @@ WRITTEN_NEEDS = {"email": r"(?i)@|[(\[{<]\s?at\s?[)\]}>]|\sat\s[a-z0-9.-]++\s?[(
 _FOUND = "array<struct<start:int,end:int,value:string,left:string>>"
 
 
+def _last_words(gap: Column) -> Column:
+    """An end of the gap that holds its last two words whole; the last 60 characters mostly do."""
+    near = F.right(gap, F.lit(60))
+    return F.when((F.length(gap) <= 60) | near.rlike(r"[^\p{L}]\p{L}+[^\p{L}]+\p{L}"), near).otherwise(
+        F.regexp_extract(gap, r"(?:(?<!\p{L})\p{L}++|^)[^\p{L}]*+\p{L}++[^\p{L}]*+$", 0))
+
+
 def _find(text: Column, pattern: str) -> Column:
-    """Matches with code-point positions and the text just before them."""
+    """Matches with code-point positions and an end of the text before them that holds two words."""
     def place(gaps: Column, hits: Column) -> Column:
         zero = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("out"))
 
         def add(a: Column, x: Column) -> Column:
             start = a["at"] + F.length(x["gap"])
             end = start + F.length(x["hit"])
-            span = F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("value"), F.right(x["gap"], F.lit(60)).alias("left"))
+            span = F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("value"), _last_words(x["gap"]).alias("left"))
             return F.struct(end.alias("at"), F.concat(a["out"], F.array(span)).alias("out"))
 
         pairs = F.transform(hits, lambda h, i: F.struct(F.get(gaps, i).alias("gap"), h.alias("hit")))

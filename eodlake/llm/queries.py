@@ -45,8 +45,8 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix of one and a half times the corpus takes from every document."""
-    mixed = mixing.mix(read(spark, root, "documents"), ["doc_id"])
+    """Words that a mix of one and a half times the corpus takes from every document; varied texts are likelier."""
+    mixed = mixing.mix(read(spark, root, "documents"), ["doc_id"], preference=mixing.variety(F.col("text")))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 

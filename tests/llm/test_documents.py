@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eodlake.llm import mixing, near_copies, quality, sharding
@@ -177,3 +178,33 @@ def test_one_more_shard_moves_few_rows(spark):
     assert before["shard"].value_counts().max() <= 1100
     moved = before.merge(after, on="doc_id").query("shard_x != shard_y")
     assert len(moved) < 8000 * 0.35  # a plain remainder would move eight ninths
+
+
+def test_preference_for_varied_texts_keeps_the_targets(spark):
+    """Made-up sources with repetitive and varied texts; one source may take all it has twice."""
+    varied, same = (lambda i: " ".join(f"v{i}x{j}" for j in range(40))), (lambda i: "same old words " * 13 + f"t{i}")
+    rows = [(i, (varied if i % 2 else same)(i), f"s{i % 20 // 16}") for i in range(2000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"], weights=(1, 4), share=0.9, preference=mixing.variety(F.col("text"))).collect()
+    for s in ("s0", "s1"):
+        own = [r for r in mixed if r.source == s]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 40 and all(r.copies <= 2 for r in own)
+    taken = [sum(r.copies for r in mixed if r.source == "s0" and r.doc.doc_id % 2 == odd) for odd in (0, 1)]
+    assert taken[1] > 1.2 * taken[0]
+
+
+@pytest.mark.parametrize("stage", [s for _, s in corpus_pipeline.STAGES[:4]])
+def test_stages_take_odd_and_empty_tables_and_keep_all_columns(spark, stage):
+    """NULLs in every column, repeated rows and further columns named like those that operators use."""
+    good = " ".join(f"word{i}" for i in range(70))
+    schema = "doc_id long, text string, lang string, source string, n_chars long, doc string, size int, component_id long, kept string, entry long"
+    rows = [(i, f"{good} {i} mail a{i}@b.org", "en", "s", 5, "x", 1, 2, "y", 3) for i in range(6)]
+    docs = spark.createDataFrame([*rows, rows[0], (None,) * 10, (9, None, "en", None, None, None, None, None, None, None), (None, good, *[None] * 8)], schema)
+    out = stage(spark, docs, "")
+    assert out.columns == docs.columns and {r.doc_id for r in out.collect()} >= {0}
+    assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_token_ids_of_odd_and_empty_tables(spark):
+    docs = spark.createDataFrame([(1, None, None, None, "x"), (None, "two  words ", "en", "s", "x")], "doc_id long, text string, lang string, source string, ids string")
+    assert {(r.doc_id, r.n_tokens > 0) for r in corpus_pipeline.to_pieces(spark, docs, "").collect()} == {(1, False), (None, True)}
+    assert corpus_pipeline.to_pieces(spark, docs.limit(0), "").count() == 0

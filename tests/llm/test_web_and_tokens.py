@@ -288,3 +288,10 @@ def test_bodies_are_decoded_as_far_as_they_are_intact():
     assert read(b"Content-Encoding: gzip", html) == text == read(b"Transfer-Encoding: chunked", html)  # archives may have decoded them
     assert text.startswith(read(b"Transfer-Encoding: chunked", chunks(html)[:5000])[:4000])
     assert read(b"Content-Encoding: br", b"\x01\x02") == "" == read(b"Content-Encoding: gzip", b"\x1f\x8bbroken")
+
+
+def test_contexts_are_the_last_two_words_however_far_back(spark):
+    """Made-up texts: a long run of symbols, a long word, one word only, none."""
+    texts = {1: f"please call me {'-' * 90} 5551234", 2: f"first {'x' * 80} 5551234", 3: "call 5551234", 4: f"{'=' * 100}5551234", 5: "a longer sentence that goes on for more than sixty characters before my number 5551234"}
+    rows = spark.createDataFrame(list(texts.items()), "i long, t string").select("i", personal._find(F.col("t"), personal.TOKEN)[0].alias("x")).select("i", personal._patterns(F.col("x")).alias("p"))
+    assert {r.i: r.p for r in rows.collect()} == {1: ["me", "call me"], 2: ["x" * 80, "first " + "x" * 80], 3: ["call"], 4: [], 5: ["number", "my number"]}
