@@ -35,8 +35,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it."""
-    mixed = mixing.mix(docs, docs.columns).where("copies > 0")
+    """Every document as often as the mix of sources takes it; texts that repeat themselves little are likelier."""
+    mixed = mixing.mix(docs, docs.columns, preference=mixing.variety(F.col("text"))).where("copies > 0")
     return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
