@@ -4,14 +4,15 @@ Entries meet in buckets, and some of those that meet are linked. A bucket may ho
 a large part of all entries, so neither its pairs nor their links can be listed.
 Instead, groups grow in turns, and whatever lies in one group already is left out:
 
-1. Large buckets are cut into blocks at random. Links inside the blocks join most
-   of a group of similar entries, as different buckets are cut differently.
-2. Buckets that still hold several groups are cut anew. Those that fit into one
-   block are done after this turn.
-3. In large buckets that are still mixed, the members of all groups but the largest
-   visit every block. So every two entries of different groups have met.
-
-Tasks report at most one link for each group that they see.
+1. A few large buckets per entry are cut into blocks at random. Links inside the blocks
+   join most of a group of similar entries.
+2. In buckets that hold several groups, the members of all but the largest one meet each
+   other and one block of the largest. Small buckets are done after this turn.
+3. In large buckets that are still mixed, those members meet each other across blocks. What is
+   left to compare with a largest group meets all of it, once, however many buckets they share.
+
+So every two entries of different groups that share a bucket have met in the end. Tasks
+report at most one link for each group that they see.
 """
 
 from __future__ import annotations
@@ -87,34 +88,36 @@ def _report(compare: Compare) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
     return run
 
 
-def _mixed(met: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Members, with their group as ``grp``, of the buckets that hold several groups."""
-    if groups is None:
-        return met.withColumn("grp", F.col("entry"))
-    named = met.join(groups, F.col("entry") == F.col("node"), "left").withColumn("grp", F.coalesce("component", "entry")).drop("node", "component")
-    # Grouping by a hash as well lets Spark split a bucket that fills several partitions when it joins.
-    several = named.groupBy(F.xxhash64("bucket").alias("h"), F.col("bucket").alias("of")).agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
-    return named.join(several.select("of"), F.col("bucket") == F.col("of"), "left_semi")
+def only_bucket(column: str) -> Column:
+    """``buckets`` of entries that lie in a single one."""
+    return F.array(F.struct(F.col(column).alias("bucket"), F.lit(True).alias("early"))).alias("buckets")
 
 
-def groups_by_meeting(members: DataFrame, facts: DataFrame, compare: Compare, early: Column | None = None, block: int = 128) -> DataFrame:
+def groups_by_meeting(entries: DataFrame, compare: Compare, block: int = 128) -> DataFrame:
     """The group of every linked entry, as ``node`` and ``component`` (the smallest entry of the group).
 
-    ``members`` has ``entry`` and ``bucket`` (both long) and may have further columns;
-    ``facts`` has what ``compare`` needs for each ``entry``. ``compare`` gets rows of both, sorted by
-    ``cell``, and returns the linked ones of the pairs that :func:`pairs` lists. ``early`` marks the
-    members that take part in the first turn; a few for each entry are enough. NULL entries and
-    buckets take no part.
+    ``entries`` is a stored table with ``entry`` (long), ``buckets`` and what ``compare`` needs. ``buckets`` is an
+    array of structs with ``bucket`` (long), ``early`` (whether it takes part in the first turn; a few for each
+    entry are enough) and any facts about the entry in that bucket; these are NULL where whole groups are
+    compared. ``compare`` gets rows sorted by ``cell`` and returns the linked ones of the pairs that
+    :func:`pairs` lists. Entries must not be NULL.
     """
-    counts = members.groupBy(F.xxhash64("bucket").alias("h"), F.col("bucket").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    early = F.lit(True) if early is None else early
-    met = stored(members.withColumn("early", early).join(counts, F.col("bucket") == F.col("of")).withColumn(
-        "blocks", F.ceil(F.col("n") / block).cast("int")).drop("h", "of", "n"), "meetings")
-    large = met.where("blocks > 1")
-
-    def joined(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-        """``groups`` and the links that ``rows`` add to them."""
-        ready = rows.drop("bucket", "early", "blocks").join(facts, "entry").repartition("cell").sortWithinPartitions("cell")
+    groups = None
+    facts = entries.drop("buckets")
+
+    def named() -> DataFrame:
+        """Entries with their buckets and their group so far."""
+        own = entries.select("entry", "buckets")
+        if groups is None:
+            return own.withColumn("grp", F.col("entry"))
+        return own.join(groups, F.col("entry") == F.col("node"), "left").select("entry", "buckets", F.coalesce("component", "entry").alias("grp"))
+
+    def members() -> DataFrame:
+        return named().select("entry", "grp", F.inline("buckets"))
+
+    def joined(rows: DataFrame) -> DataFrame:
+        """``groups`` and the links found among ``rows``."""
+        ready = rows.join(facts, "entry").repartition("cell").sortWithinPartitions("cell")
         more = stored(connected_components(ready.mapInPandas(_report(compare), "a long, b long")), "groups")
         if groups is None:
             return more
@@ -122,29 +125,52 @@ def groups_by_meeting(members: DataFrame, facts: DataFrame, compare: Compare, ea
         merged = groups.join(further, F.col("component") == F.col("of"), "left").select("node", F.coalesce("to", "component").alias("component"))
         return stored(merged.unionByName(more.join(groups, "node", "left_anti")), "groups")
 
-    def block_of(turn: int, blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("entry", "bucket", F.lit(turn)), blocks)
+    def mixed() -> DataFrame:
+        """Buckets with several groups: ``of``, the largest group as ``main``, all members and those of other groups as ``guests``."""
+        sizes = members().groupBy("bucket", "grp").agg(F.count(F.lit(1)).alias("n"))
+        found = sizes.groupBy(F.col("bucket").alias("of")).agg(
+            F.max_by("grp", F.struct("n", "grp")).alias("main"), F.sum("n").alias("total"), (F.sum("n") - F.max("n")).alias("guests"), F.count(F.lit(1)).alias("groups"))
+        return stored(found.where("groups > 1").drop("groups"), "mixed")
 
-    def cut(rows: DataFrame, turn: int) -> DataFrame:
-        return rows.withColumn("cell", F.xxhash64("bucket", block_of(turn, F.col("blocks")))).withColumn("side", F.lit(0))
+    def blocks(count: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.col(count) / block)).cast("long")
 
+    def dealt(count: str, salt: str = "of") -> Column:
+        """The block of an entry among those that ``count`` rows fill."""
+        return F.pmod(F.xxhash64("entry", salt), blocks(count))
+
+    def every(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), blocks(count) - 1)
+
+    large = members().groupBy(F.col("bucket").alias("of")).agg(F.count(F.lit(1)).alias("total")).where(F.col("total") > block)
+    large = stored(large, "large")
     spread = not large.isEmpty()
-    groups = joined(cut(_mixed(large.where("early"), None), 1), None) if spread else None
-    groups = joined(cut(_mixed(met, groups), 2), groups)
+    if spread:
+        first = members().where("early").join(large, F.col("bucket") == F.col("of"))
+        groups = joined(first.withColumn("cell", F.xxhash64("of", dealt("total"))).withColumn("side", F.lit(0)).drop("bucket", "early", "of", "total"))
+
+    guest = F.col("grp") != F.col("main")
+    all_meet = F.col("total") <= block
+    met = members().join(mixed(), (F.col("bucket") == F.col("of")) & (guest | all_meet | (dealt("total") == 0)))
+    cells = F.when(all_meet, F.array(F.lit(0).cast("long"))).when(guest, F.array(dealt("guests"))).otherwise(every("guests"))
+    met = met.withColumn("at_block", F.explode(cells)).withColumn("cell", F.xxhash64("of", "at_block")).withColumn("side", F.lit(0))
+    groups = joined(met.drop("bucket", "early", "of", "main", "total", "guests", "at_block"))
     if not spread:
         return groups
-    rest = stored(_mixed(large, groups), "mixed")
+
+    rest = members().join(mixed().where(F.col("total") > block), (F.col("bucket") == F.col("of")) & guest)
+    rest = stored(rest, "guests")
     if rest.isEmpty():
         return groups
-    sizes = rest.groupBy("bucket", "grp").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy(F.col("bucket").alias("of")).agg(F.max_by("grp", F.struct("n", "grp")).alias("main"), (F.sum("n") - F.max("n")).alias("guests"))
-    rest = rest.join(main, F.col("bucket") == F.col("of")).withColumn("guest_blocks", F.ceil(F.col("guests") / block).cast("int"))
-
-    def numbers(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count).cast("long") - 1))
-
-    guests = rest.where(F.col("grp") != F.col("main")).withColumn("guest", F.pmod(F.xxhash64("entry"), F.col("guest_blocks"))).withColumn(
-        "host", numbers("blocks")).withColumn("side", F.lit(1))
-    hosts = rest.withColumn("host", block_of(2, F.col("blocks"))).withColumn("guest", numbers("guest_blocks")).withColumn("side", F.lit(2))
-    both = guests.unionByName(hosts).withColumn("cell", F.xxhash64("bucket", "guest", "host"))
-    return joined(both.drop("of", "main", "guests", "guest_blocks", "guest", "host"), groups)
+    among = rest.withColumn("own", dealt("guests")).withColumn("other", F.explode(every("guests"))).withColumn(
+        "cell", F.xxhash64("of", F.least("own", "other"), F.greatest("own", "other"))).withColumn("side", F.lit(0))
+    among = among.drop("bucket", "early", "of", "main", "total", "guests", "own", "other")
+
+    visits = rest.select("entry", "grp", "main").distinct()
+    hosts = named().select("entry", "grp").join(visits.select(F.col("main").alias("grp")).distinct(), "grp")
+    sizes = visits.groupBy(F.col("main").alias("of")).agg(F.count(F.lit(1)).alias("guests")).join(
+        hosts.groupBy(F.col("grp").alias("of")).agg(F.count(F.lit(1)).alias("total")), "of")
+    asking = visits.join(sizes, F.col("main") == F.col("of")).withColumn("i", dealt("guests")).withColumn("j", F.explode(every("total"))).withColumn("side", F.lit(1))
+    asked = hosts.join(sizes, F.col("grp") == F.col("of")).withColumn("j", dealt("total")).withColumn("i", F.explode(every("guests"))).withColumn("side", F.lit(2))
+    columns = ["entry", "grp", F.xxhash64("of", "i", "j").alias("cell"), "side"]
+    return joined(among.unionByName(asking.select(*columns).unionByName(asked.select(*columns)), allowMissingColumns=True))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.llm.common import stored
-from eodlake.llm.meeting import Compare, groups_by_meeting, pairs
+from eodlake.llm.meeting import Compare, groups_by_meeting, only_bucket, pairs
 from eodlake.llm.shingles import forget_words, set_hash, shingles
 
 HASHES = 100
@@ -151,14 +151,13 @@ def group_near_copies(docs: DataFrame, percent: int = 85, miss: float = 1e-5, ke
     entries = stored(entries.select("entry", "set_hash", "signature").dropDuplicates(["entry", "set_hash"]).select("entry", "signature"), "near-entries")
 
     size = band_rows(percent / 100, miss)
-    band = F.explode(F.sequence(F.lit(0), F.lit(HASHES // size - 1)))
-    keys = entries.select("entry", "signature", band.alias("band")).select(
-        "entry", F.xxhash64("band", F.substring("signature", F.col("band") * size * 4 + 1, F.lit(size * 4))).alias("bucket"), "band")
-    loose = groups_by_meeting(keys, entries, _likely(percent / 100, miss), early=F.col("band") < 3)
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(HASHES // size - 1)), lambda band: F.struct(
+        F.xxhash64(band, F.substring("signature", band * size * 4 + 1, F.lit(size * 4))).alias("bucket"), (band < 3).alias("early")))
+    loose = groups_by_meeting(entries.withColumn("buckets", buckets), _likely(percent / 100, miss))
 
     texts = docs.join(loose, F.col("doc_id") == F.col("node")).select(F.col("doc_id").alias("entry"), "component", "text")
     whole = stored(texts.mapInPandas(_full_sets, "entry long, component long, shingles array<long>"), "near-full-sets")
-    groups = groups_by_meeting(whole.select("entry", F.col("component").alias("bucket")), whole.select("entry", "shingles"), same_sets(percent))
+    groups = groups_by_meeting(whole.select("entry", "shingles", only_bucket("component")), same_sets(percent))
 
     named = stored(firsts.join(groups, F.col("entry") == F.col("node"), "left").select(
         F.col("set_hash").alias("of_set"), F.coalesce("component", "entry").alias("group_id")), "near-named")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.llm.common import stored
-from eodlake.llm.meeting import Compare, groups_by_meeting, pairs
+from eodlake.llm.meeting import Compare, groups_by_meeting, only_bucket, pairs
 from eodlake.llm.near_copies import same_sets
 from eodlake.llm.shingles import forget_words, set_hash, shingles
 
@@ -74,7 +74,7 @@ def candidates(percent: int) -> Compare:
     there, so a pair that is turned away in a later one is not lost.
     """
     def compare(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        n, at = part["n"].to_numpy(), part["at"].to_numpy()
+        n, at = part["n"].to_numpy(), part["at"].fillna(0).to_numpy()  # without a common n-gram to go by, no bound from places
         cells = np.frombuffer(b"".join(part["cells"]), dtype=np.int32).reshape(len(part), CELLS)
         left, right = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
         for a, b in pairs(part):
@@ -92,7 +92,7 @@ def candidates(percent: int) -> Compare:
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest n-grams of every set: ``entry``, ``bucket`` and ``at``, the number of its n-grams that come before.
+    """The rarest n-grams of every set as its ``buckets``, with ``at``, the number of its n-grams that come before.
 
     N-grams of a single set come first; they fill places but are no buckets.
     """
@@ -102,7 +102,8 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     mine = Window.partitionBy("entry")
     placed = shared.withColumn("single", F.col("n") - F.count(F.lit(1)).over(mine)).withColumn(
         "rank", F.row_number().over(mine.orderBy("sets", "bucket")) - 1)
-    return placed.withColumn("at", F.col("single") + F.col("rank")).where(F.col("at") <= may_lack(F.col("n"), percent)).select("entry", "bucket", "at", "rank")
+    return placed.withColumn("at", F.col("single") + F.col("rank")).where(F.col("at") <= may_lack(F.col("n"), percent)).groupBy("entry").agg(
+        F.collect_list(F.struct("bucket", (F.col("rank") < 2).alias("early"), "at")).alias("buckets"))
 
 
 def group_by_ngrams(docs: DataFrame, percent: int = 90, width: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -130,9 +131,9 @@ def group_by_ngrams(docs: DataFrame, percent: int = 90, width: int = 3, key: str
     texts = docs.join(left.select("first").distinct(), F.col("doc_id") == F.col("first")).select("text")
     sets = texts.mapInPandas(_full(width), "set_hash binary, n long, cells binary, shingles array<long>")
     sets = stored(sets.join(left, F.col("set_hash") == F.col("of_set")).dropDuplicates(["entry"]).select("entry", "n", "cells", "shingles"), "ngram-full-sets")
-    loose = groups_by_meeting(prefixes(sets, percent), sets.select("entry", "n", "cells"), candidates(percent), early=F.col("rank") < 2)
-    members = sets.join(loose, F.col("entry") == F.col("node")).select("entry", F.col("component").alias("bucket"))
-    groups = groups_by_meeting(members, sets.select("entry", "shingles"), same_sets(percent))
+    meeting = stored(sets.select("entry", "n", "cells").join(prefixes(sets, percent), "entry"), "ngram-prefixes")
+    loose = groups_by_meeting(meeting, candidates(percent))
+    groups = groups_by_meeting(sets.join(loose, F.col("entry") == F.col("node")).select("entry", "shingles", only_bucket("component")), same_sets(percent))
 
     named = entries.join(groups, F.col("entry") == F.col("node"), "left").withColumn("grp", F.coalesce("component", "entry"))
     lowest = named.groupBy(F.col("grp").alias("of")).agg(F.min("first").alias("group_id"))

@@ -31,9 +31,9 @@ def chains(values):
 
 
 def search(spark, values, block, buckets=1):
-    members = spark.createDataFrame([(i, b) for i in values for b in range(buckets)], "entry long, bucket long")
-    facts = spark.createDataFrame(list(values.items()), "entry long, value double")
-    return {r.node: r.component for r in meeting.groups_by_meeting(members, facts, near(), block=block).collect()}
+    rows = [(i, v, [(b, b < 2) for b in range(buckets)]) for i, v in values.items()]
+    entries = spark.createDataFrame(rows, "entry long, value double, buckets array<struct<bucket long, early boolean>>")
+    return {r.node: r.component for r in meeting.groups_by_meeting(entries, near(), block=block).collect()}
 
 
 def test_groups_equal_a_plain_search(spark):
