@@ -169,6 +169,51 @@ def test_licence_model_on_held_out_wordings(spark):
     assert out[1] == out[2] == [] and [(n.family, n.start, n.end) for n in out[3]] == [("MIT", 7, 38)]
 
 
+#: Made-up sentences, worded apart from the model's own templates.
+DECLARED = {
+    "ISC": ["Node helpers, ISC License, see the file COPYING.", "The daemon is published under an ISC licence."],
+    "MIT": ["License: MIT", "Code in this folder is MIT licensed.", "You may use our widgets under the MIT License."],
+    "Apache": ["// SPDX-License-Identifier: Apache-2.0", "The models are shared under the Apache License 2.0."],
+    "BSD": ["SPDX-License-Identifier: BSD-3-Clause", "Redistributed here under the 2-clause BSD license."],
+    "GPL": ["The plugin is licensed under the GPLv2.", "/* SPDX-License-Identifier: GPL-2.0-only */", "Released under the terms of the GNU GPL, version 3 or later."],
+    "LGPL": ["This library is covered by the GNU Lesser General Public License.", "License: LGPL-2.1"],
+    "AGPL": ["The server is licensed under the GNU Affero General Public License.", "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "CC-BY-NC-SA": ["Slides and notes: licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-SA": ["Text is available under the Creative Commons Attribution-ShareAlike licence."],
+    "CC-BY": ["Figures are released under CC BY 4.0."],
+    "MPL": ["This file is subject to the terms of the Mozilla Public License."],
+}
+UNDECLARED = [
+    "Richard wrote the first GPL in his kitchen.", "Which is older, the MIT License or the BSD license?", "A judge had to interpret the GNU General Public License.",
+    "This tool is not licensed under the GPL.", "Licensed under the Microsoft Public License.", "Released under the GNU Free Documentation License.",
+    "Her driving license was issued in Boston.", "Apache pilots were released from duty.", "A student at MIT holds a fishing license.", "Licensed under the terms of our shop.",
+    "The public may use the general reading room.", "Most lawyers find the Apache License easy to read.",
+]
+
+
+def test_licence_model_on_sentences_of_its_own():
+    model = licenses.train([f"ordinary paragraph number {i} about rivers and the weather of the general area" for i in range(200)])
+    given = [(family, model.classify(x)) for family, texts in DECLARED.items() for x in texts]
+    right = sum(hit is not None and hit[0] == family for family, hit in given)
+    wrong = sum(hit is not None and hit[0] != family for family, hit in given) + sum(model.classify(x) is not None for x in UNDECLARED)
+    assert right / len(given) >= 0.9 and right / (right + wrong) >= 0.9
+    assert all(hit is None or hit[0] == family for family, hit in given)  # never another family's name
+
+
+def test_licence_grants_equal_trying_every_stretch():
+    rng = random.Random(4)
+    grant = licenses.GRANTS["ISC"].split()
+    pairs = set(zip(grant, grant[1:]))
+    for _ in range(60):
+        kept = [w for w in grant if rng.random() > rng.choice([0, 0.1, 0.3])]
+        text = ["some", "words"] * rng.randrange(4) + kept + ["more", "of", "this"] * rng.randrange(4)
+        most = max(len(pairs & set(zip(text[i:], text[i + 1 :]))) for i in range(len(text))) / len(pairs)
+        found = [share for _, _, family, share in licenses._grants(text) if family == "ISC"]
+        assert found == ([most] if most >= licenses.OVERLAP else [])
+        if found:
+            assert not licenses._SIGNS.isdisjoint(text)
+
+
 def test_licence_notices_wrapped_over_lines():
     model = licenses.train([f"ordinary paragraph number {i} about rivers and the weather of the general area" for i in range(200)])
 
