@@ -3,7 +3,9 @@
 A bounded sample gives a neighbour graph, which is cut into equally large
 partitions with few edges between them. A small classifier learns to name a
 vector's partition. It places every row, and it sends each query to its most
-probable partitions, where exact inner products rank the candidates.
+probable partitions, where exact inner products rank the candidates. Partitions
+that are still large are divided again in the same way, each by a classifier of
+its own, so that their number grows with the table and their size does not.
 """
 
 from __future__ import annotations
@@ -170,8 +172,64 @@ def _top(k: int, q: np.ndarray, vec_id: np.ndarray, score: np.ndarray, value: np
     return q[order], value[order], score[order]
 
 
+def _fit_parts(partitions: int, recall: float):
+    """The classifier of one partition, from a sample of its vectors."""
+
+    def fit(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+        router = train_router(np.stack(sample["v"].to_numpy()).astype(np.float64), partitions, recall=recall)
+        return pd.DataFrame({"part": [key[0]], "weights": [router.weights.ravel()], "bias": [router.bias], "mass": [router.mass]})
+
+    return fit
+
+
+def _descend(every: bool):
+    """Moves the vectors of one partition into its parts: the likeliest one, or ``every`` one that they need."""
+
+    def move(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(model):
+            return rows[["key", "ids", "v", "part"]].iloc[:0]
+        bias = np.asarray(model["bias"].iloc[0])
+        router = Router(np.asarray(model["weights"].iloc[0]).reshape(-1, len(bias)), bias, model["mass"].iloc[0])
+        routes = router.routes(np.stack(rows["v"].to_numpy()).astype(np.float64))
+        moved = rows[["key", "ids", "v", "part"]].assign(route=[x if every else x[:1] for x in routes]).explode("route")
+        return moved.assign(part=moved["part"] + "." + moved["route"].astype(str)).drop(columns="route")
+
+    return move
+
+
+def divide(held: DataFrame, asked: DataFrame, largest: int, partitions: int, fit_rows: int, block: int, recall: float = 0.98) -> tuple[DataFrame, DataFrame]:
+    """Divides partitions of more than ``largest`` vectors until none is left or a division no longer helps.
+
+    Both tables have ``key``, ``ids``, ``v`` and ``part``. Every classifier is fitted on about
+    ``fit_rows`` vectors of its partition, chosen by hash, and no task holds more than about ``block`` vectors.
+    """
+    divided = None
+    while True:
+        sizes = stored(held.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > largest), "vector-parts")
+        # A part that took nearly all of its partition stays as it is; it is searched in blocks.
+        if divided is not None:
+            own_parent = F.regexp_replace("part", r"\.[^.]*$", "") == F.col("parent")
+            sizes = stored(sizes.join(divided, own_parent & (F.col("n") > 0.9 * F.col("before")), "left_anti"), "vector-parts")
+        if sizes.isEmpty():
+            return held, asked
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(2), "key"), 11) / F.lit(float(2**53))
+        sample = held.join(sizes, "part").where(chance < F.lit(fit_rows) / F.col("n")).select("part", "v")
+        models = sample.groupBy("part").applyInPandas(_fit_parts(partitions, recall), "part string, weights array<double>, bias array<double>, mass double")
+        salts = F.explode(F.sequence(F.lit(0), F.floor(F.col("n") / block).cast("int")))
+        models = stored(models.join(sizes, "part").select("part", "weights", "bias", "mass", salts.alias("salt")), "vector-routers")
+
+        def moved(df: DataFrame, every: bool, name: str) -> DataFrame:
+            large = df.join(sizes, "part").withColumn("salt", F.pmod(F.xxhash64("key"), F.floor(F.col("n") / block) + 1).cast("int"))
+            down = large.groupBy("part", "salt").cogroup(models.groupBy("part", "salt")).applyInPandas(_descend(every), df.schema)
+            return stored(df.join(sizes, "part", "left_anti").select(df.columns).unionByName(down), name)
+
+        held, asked = moved(held, False, "vector-rows"), moved(asked, True, "vector-queries")
+        done = sizes.select(F.col("part").alias("parent"), F.col("n").alias("before"))
+        divided = done if divided is None else divided.unionByName(done)
+
+
 def search(rows: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
-           partitions: int = 16, fit_rows: int = 8192, block: int = 8192) -> DataFrame:
+           partitions: int = 16, fit_rows: int = 8192, block: int = 8192, largest: int = 65536) -> DataFrame:
     """The ``k`` rows with the largest inner product for every query row.
 
     ``is_query`` marks the queries among ``rows``; a query never finds its own id.
@@ -181,8 +239,9 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id
     from 1, ``vec_id`` and ``score`` in double precision; ties go to the smaller id.
 
     Each distinct vector is searched once, and with the smallest ids that share it:
-    no result can need more of them. Large partitions are searched in blocks of
-    about ``block`` vectors against as many queries.
+    no result can need more of them. Partitions of more than ``largest`` vectors are divided
+    again; each is searched in blocks of about ``block`` vectors against as many queries.
+    Tables with fewer than 4 sampled vectors for each of ``partitions`` are searched whole.
     """
     v = F.col(f"`{vector}`")
     good = rows.select(F.col(f"`{vec_id}`").cast("long").alias("id"), v.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable(v) & F.col(f"`{vec_id}`").isNotNull())
@@ -210,24 +269,27 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id
         one = few.groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.first("v").alias("v"))
         return stored(one.withColumn("routes", route("v")), name)
 
-    def blocks(df: DataFrame, part: Column) -> Column:
-        """Number of blocks of a partition."""
-        sizes = df.groupBy(part.alias("part")).count().collect()  # one row per partition
-        return F.coalesce(F.create_map(*[F.lit(x) for r in sizes for x in (r["part"], 1 + r["count"] // block)])[F.col("part")], F.lit(1)).cast("int")
-
-    held = distinct(good, most, "vector-rows").withColumn("part", F.col("routes")[0])
-    asked = distinct(good.where("asks"), 1, "vector-queries").withColumn("part", F.explode("routes"))
+    part = F.col("route").cast("string").alias("part")
+    held = distinct(good, most, "vector-rows").withColumn("route", F.col("routes")[0]).select("key", "ids", "v", part)
+    asked = distinct(good.where("asks"), 1, "vector-queries").withColumn("route", F.explode("routes")).select("key", "ids", "v", part)
     if asked.isEmpty():
         return rows.sparkSession.createDataFrame([], schema)
-    row_blocks, query_blocks = blocks(held, F.col("part")), blocks(asked, F.col("part"))
+    held, asked = divide(held, asked, largest, partitions, fit_rows, block)
+
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        """Number of blocks of every partition."""
+        return df.groupBy("part").agg((1 + F.floor(F.count(F.lit(1)) / block)).cast("int").alias(name))
+
+    counts = stored(blocks(held, "row_blocks").join(blocks(asked, "query_blocks"), "part"), "vector-blocks")
     cell = ["part", "row_block", "query_block"]
 
-    def dealt(df: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         """Every vector in one block of its kind, met by all blocks of the other kind."""
-        return df.withColumn(own, F.pmod(F.xxhash64("key"), own_blocks).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+        placed = df.join(counts, "part").withColumn(f"{own}_block", F.pmod(F.xxhash64("key"), F.col(f"{own}_blocks")).cast("int"))
+        return placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
 
-    placed = dealt(held, "row_block", row_blocks, "query_block", query_blocks).select(*cell, "ids", "v")
-    asking = dealt(asked, "query_block", query_blocks, "row_block", row_blocks).select(*cell, "key", "v")
+    placed = dealt(held, "row", "query").select(*cell, "ids", "v")
+    asking = dealt(asked, "query", "row").select(*cell, "key", "v")
     found = asking.groupBy(*cell).cogroup(placed.groupBy(*cell)).applyInPandas(_nearest(most), "query string, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= most).groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near"))

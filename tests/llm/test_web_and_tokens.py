@@ -249,6 +249,9 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
         s[q] = -np.inf
         hits += len({*np.lexsort((np.arange(len(s)), -s))[:10]} & {*found.vec_id})
     assert out.query_id.nunique() == 90 and hits >= 0.9 * 900
+    deeper = neighbours.search(df, F.col("vec_id") % 20 == 0, k=10, partitions=4, fit_rows=400, block=100, largest=250).toPandas()
+    both = out.merge(deeper, on=["query_id", "vec_id"])
+    assert len(deeper) == len(out) and len(both) >= 0.9 * len(out) and np.allclose(both.score_x, both.score_y, rtol=1e-12)
     assert neighbours.search(df.limit(0), F.lit(True)).count() == 0
     few = neighbours.search(spark.createDataFrame(rows[:3], df.schema), F.lit(True))
     assert few.count() == 6
