@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eodlake.llm.common import stored
 from eodlake.llm.meeting import Compare, groups_by_meeting, only_bucket, pairs
-from eodlake.llm.shingles import forget_words, set_hash, shingles
+from eodlake.llm.shingles import set_hash, shingles
 
 HASHES = 100
 
@@ -52,13 +52,11 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "set_hash": [set_hash(s) for s in sets],
             "signature": [signature(s).tobytes() if len(s) else None for s in sets],
         })
-    forget_words()
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield batch[["entry", "component"]].assign(shingles=[shingles(t).view(np.int64) for t in batch["text"]])
-    forget_words()
 
 
 def band_rows(threshold: float, miss: float) -> int:

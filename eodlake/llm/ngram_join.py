@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from eodlake.llm.common import stored
 from eodlake.llm.meeting import Compare, groups_by_meeting, only_bucket, pairs
 from eodlake.llm.near_copies import same_sets
-from eodlake.llm.shingles import forget_words, set_hash, shingles
+from eodlake.llm.shingles import set_hash, shingles
 
 CELLS = 64  # hash ranges in which the suffix filter counts n-grams
 
@@ -47,7 +47,6 @@ def _sketch(width: int):
                 "set_hash": [set_hash(s) for s in sets],
                 "quarter": [s[s % np.uint64(4) == 0].view(np.int64) for s in sets],
             })
-        forget_words()
 
     return run
 
@@ -62,7 +61,6 @@ def _full(width: int):
                 "cells": [np.bincount(s >> np.uint64(58), minlength=CELLS).astype(np.int32).tobytes() for s in sets],
                 "shingles": [s.view(np.int64) for s in sets],
             })
-        forget_words()
 
     return run
 
