@@ -19,11 +19,13 @@ For large state, run these jobs with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eodlake.functions.columns import exact_sum
 from eodlake.operators import marts, staging
@@ -105,6 +107,60 @@ def monthly_performance_updates(staged: DataFrame, dimension: DataFrame) -> Data
     return marts.monthly_performance(staging.daily_trading(staged.select(*staging.STAGED_COLUMNS), dimension))
 
 
+# ------------------------------------------------------------ alerts
+
+def _watch(fall_pct: float):
+    """Follows one symbol's level from bar to bar; its state is all that later files need."""
+
+    def run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, level, peak, peak_day, alerted = state.get if state.exists else (None, 1.0, 0.0, None, False)
+        bars = pd.concat(list(parts)).sort_values(["received", "member_id", "day", "line_no"]).drop_duplicates(["member_id", "day"], keep="last")
+        alerts = []
+        for bar in bars.itertuples():
+            if last is not None and bar.day <= last:
+                continue
+            if last is not None and bar.close_price > 0 and bar.prev_close_price > 0:
+                level *= bar.close_price / bar.prev_close_price
+            last = int(bar.day)
+            # Levels within one part in a billion count as equal.
+            if level > peak * (1 + 1e-9):
+                peak, peak_day, alerted = level, last, False
+            elif not alerted and level <= peak * (1 - fall_pct / 100) * (1 + 1e-9):
+                alerted = True
+                alerts.append((key[0], last, peak_day, (level / peak - 1) * 100, bar.member_id))
+        state.update((last, float(level), float(peak), peak_day, alerted))
+        yield pd.DataFrame(alerts, columns=["symbol", "day", "peak_day", "drawdown_pct", "member_id"])
+
+    return run
+
+
+def drawdown_alerts(staged: DataFrame, fall_pct: float = 20.0) -> DataFrame:
+    """One row for each fall of a symbol to ``fall_pct`` percent or more below its peak.
+
+    The level follows close over previous close, so splits are no falls. Files count in
+    order of arrival; bars that are not newer than the symbol's last one are passed over. After
+    an alert, the next needs a new, higher peak first.
+    """
+    bars = staged.select(
+        "symbol", F.unix_micros(F.col("received_at").cast("timestamp")).alias("received"), "member_id", "line_no",
+        F.unix_date("trade_date").alias("day"), "close_price", "prev_close_price")
+    found = bars.groupBy("symbol").applyInPandasWithState(
+        _watch(fall_pct), "symbol string, day int, peak_day int, drawdown_pct double, member_id long",
+        "last int, level double, peak double, peak_day int, alerted boolean", "append", GroupStateTimeout.NoTimeout)
+    return found.select(
+        "symbol", F.date_from_unix_date("day").alias("trade_date"), F.date_from_unix_date("peak_day").alias("peak_date"), "drawdown_pct", "member_id")
+
+
+def run_alerts(alerts: DataFrame, out: str, checkpoint: str) -> None:
+    """Store the alerts of every landed file; a replayed batch replaces its own, so none is lost or repeated."""
+    _run(alerts, checkpoint, lambda batch, batch_id: write_batch(batch, batch_id, out))
+
+
+def raised_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """All alerts raised so far."""
+    return spark.read.parquet(f"{out.rstrip('/')}/changes").drop("batch")
+
+
 # ------------------------------------------------------------ lateness
 
 def _watermarked_batch(batch: DataFrame, batch_id: int, out: str, lateness_days: int) -> None:

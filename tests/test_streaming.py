@@ -69,3 +69,25 @@ def test_bars_of_closed_days_are_late(spark, tmp_path, groups):
     got = {str(r.trade_date): tuple(r)[1:] for r in jobs.watermarked_turnover(spark, out).collect()}
     assert got == {"2021-01-04": (1, 10.0, 0), "2021-01-05": (1, 20.0, 1), "2021-01-29": (1, 7.0, 0), "2021-02-01": (1, 5.0, 0)}
     assert [(r.member_id, r.close_price) for r in jobs.late_rows(spark, out).collect()] == [(3, 95.0)]
+
+
+def test_one_alert_for_each_deep_fall(spark, tmp_path):
+    def day(date, close, prev, symbol="AAA"):
+        return dict(bar(date, symbol, close, 1), prev=prev)
+
+    deliveries = [
+        {(1, "A_1.csv", dt.datetime(2021, 3, 1, 8), FULL_HEADER): [
+            day("2021-01-04", 100, 90), day("2021-01-05", 120, 100), day("2021-01-06", 50, 60)]},  # a split: 120 became 60
+        {(2, "A_2.csv", dt.datetime(2021, 3, 2, 8), FULL_HEADER): [
+            day("2021-01-05", 1, 100),  # older than the last bar: passed over
+            day("2021-01-07", 48, 50), day("2021-01-08", 40, 48), day("2021-01-11", 47, 40), day("2021-01-12", 30, 47)]},
+        {(3, "A_3.csv", dt.datetime(2021, 3, 3, 8), FULL_HEADER): [
+            day("2021-01-13", 61, 30), day("2021-01-14", None, 61), day("2021-01-15", 40, 61), day("2021-01-15", 10, 10, "BBB")]},
+    ]
+    groups = []
+    for files in deliveries:
+        d = read_deliveries(spark, write_deliveries(spark, new_folder(tmp_path), files, []))
+        groups.append(landed_lines(d.files, d.lines))
+    out = replay(spark, tmp_path, groups, lambda s, o, c: jobs.run_alerts(jobs.drawdown_alerts(s), o, c))
+    got = sorted((r.symbol, str(r.trade_date), str(r.peak_date), round(r.drawdown_pct, 6), r.member_id) for r in jobs.raised_alerts(spark, out).collect())
+    assert got == [("AAA", "2021-01-07", "2021-01-05", -20.0, 2), ("AAA", "2021-01-15", "2021-01-13", round((40 / 61 - 1) * 100, 6), 3)]
