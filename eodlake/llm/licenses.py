@@ -272,7 +272,9 @@ def train(background: list[str], rounds: int = 200, each: int = 120, seed: int =
     for found, _ in examples:
         for g in found:
             counts[g] = counts.get(g, 0) + 1
-    index = {g: i for i, g in enumerate(sorted(g for g, n in counts.items() if n >= 8))}
+    # Words that only the background has say nothing about licences, and there may be many.
+    told = {*_words(" ".join([*NOTICES, *MENTIONS, *VERSIONS, *SHORT_FORMS, *SHORT_NAMES.values(), *(n for names in NAMES.values() for n in names)])), _NAME, "<opens>", "<closes>", "<alone>"}
+    index = {g: i for i, g in enumerate(sorted(g for g, n in counts.items() if n >= 8 and told.issuperset(g.split())))}
     x = np.zeros((len(examples), len(index)), dtype=np.float32)
     for row, (found, _) in enumerate(examples):
         x[row, [index[g] for g in found if g in index]] = 1
