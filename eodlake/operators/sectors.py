@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.columns import exact_mean, exact_sum, rnd, share_pct
+from eodlake.functions.rolling import rolling_comovement
 from eodlake.operators.series import max_drawdown
 
 MONTH = ["trade_year", "trade_month"]
@@ -61,14 +62,9 @@ def rolling_beta(bars: DataFrame, members: DataFrame, window: int = 63) -> DataF
     stock = member_returns(bars, members)
     sector = stock.groupBy("sector", "trade_date").agg(F.avg("daily_return_pct").alias("_m"))
     joined = stock.join(sector, ["sector", "trade_date"])
-    w = Window.partitionBy("symbol", "sector").orderBy("trade_date").rowsBetween(-(window - 1), Window.currentRow)
-    x, m = F.col("daily_return_pct"), F.col("_m")
-    stats = joined.select("symbol", "sector", "trade_date",
-                          F.count(F.lit(1)).over(w).alias("window_days"),
-                          F.covar_samp(x, m).over(w).alias("_cov"), F.var_samp(m).over(w).alias("_vm"))
-    ok = (F.col("window_days") == window) & (F.col("_vm") > 0)
-    return stats.select("symbol", "sector", "trade_date", "window_days",
-                        F.when(ok, F.col("_cov") / F.col("_vm")).alias("beta"))
+    stats = rolling_comovement(joined, ["symbol", "sector"], "daily_return_pct", "_m", window)
+    return stats.select("symbol", "sector", "trade_date", F.col("rows").alias("window_days"),
+                        F.when(F.col("yy") > 0, F.col("xy") / F.col("yy")).alias("beta"))
 
 
 def stock_beta(bars: DataFrame, members: DataFrame, min_days: int = 60) -> DataFrame:
@@ -263,13 +259,9 @@ def rolling_market_correlation(bars: DataFrame, window: int = 63) -> DataFrame:
     r = bars.where(F.col("daily_return_pct").isNotNull()).select("symbol", "trade_date", "daily_return_pct")
     market = r.groupBy("trade_date").agg(F.avg("daily_return_pct").alias("_m"))
     joined = r.join(market, "trade_date")
-    w = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-(window - 1), Window.currentRow)
-    x, m = F.col("daily_return_pct"), F.col("_m")
-    stats = joined.select("symbol", "trade_date", F.count(F.lit(1)).over(w).alias("window_days"),
-                          F.covar_samp(x, m).over(w).alias("_cov"), F.var_samp(x).over(w).alias("_vx"),
-                          F.var_samp(m).over(w).alias("_vm"))
-    ok = (F.col("window_days") == window) & (F.col("_vx") > 0) & (F.col("_vm") > 0)
-    return stats.select("symbol", "trade_date", "window_days", F.when(ok, F.col("_cov") / F.sqrt("_vx") / F.sqrt("_vm")).alias("correlation"))
+    stats = rolling_comovement(joined, ["symbol"], "daily_return_pct", "_m", window)
+    ok = (F.col("xx") > 0) & (F.col("yy") > 0)
+    return stats.select("symbol", "trade_date", F.col("rows").alias("window_days"), F.when(ok, F.col("xy") / F.sqrt("xx") / F.sqrt("yy")).alias("correlation"))
 
 
 def turnover_concentration(monthly: DataFrame, k: int = 5) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.columns import exact_mean, exact_sum, pct_change, rnd, rounded_stddev, week_start
+from eodlake.functions.rolling import rolling_extremes
 
 
 def _by_symbol() -> Window:
@@ -169,11 +170,10 @@ def volume_spikes(bars: DataFrame, lookback: int = 20, multiple: float = 3.0) ->
 
 def new_highs_lows(bars: DataFrame, lookback: int = 252) -> DataFrame:
     """Per day: symbols eligible, and those closing at a new N-bar high or low."""
-    w = _by_symbol().rowsBetween(-lookback, -1)
     c = F.col("close_price")
-    stats = bars.select("trade_date", "close_price",
-                        F.count(F.lit(1)).over(w).alias("_prior"),
-                        F.max(c).over(w).alias("_hi"), F.min(c).over(w).alias("_lo"))
+    ranges = rolling_extremes(bars.select("symbol", "trade_date", "close_price"), ["symbol"], "close_price", lookback)
+    stats = ranges.select("trade_date", "close_price", F.col("row").alias("_prior"),
+                          F.lag("high").over(_by_symbol()).alias("_hi"), F.lag("low").over(_by_symbol()).alias("_lo"))
     eligible = c.isNotNull() & (F.col("_prior") >= lookback) & F.col("_hi").isNotNull()
     return stats.groupBy("trade_date").agg(
         F.count_if(eligible).alias("eligible"),
