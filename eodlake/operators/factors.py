@@ -24,12 +24,10 @@ def standard_series(bars: DataFrame, min_days: int = 60) -> DataFrame:
     """
     rows = bars.where("daily_return_pct IS NOT NULL").groupBy("symbol").agg(
         F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), F.col("daily_return_pct").alias("r")))).alias("s"),
-        F.avg("daily_return_pct").alias("mean"), F.min("daily_return_pct").alias("low"), F.max("daily_return_pct").alias("high"),
+        F.avg("daily_return_pct").alias("mean"), F.sqrt(F.var_pop("daily_return_pct") * F.count("daily_return_pct")).alias("length"),
+        F.min("daily_return_pct").alias("low"), F.max("daily_return_pct").alias("high"),
     ).where((F.size("s") >= min_days) & (F.col("low") < F.col("high")))
-    moved = F.transform("s.r", lambda r: r - F.col("mean"))
-    rows = rows.select("symbol", F.col("s.day").alias("day"), moved.alias("x"))
-    length = F.sqrt(F.aggregate("x", F.lit(0.0), lambda a, x: a + x * x))
-    return rows.withColumn("length", length).select("symbol", "day", F.transform("x", lambda x: x / F.col("length")).alias("z"))
+    return rows.select("symbol", F.col("s.day").alias("day"), F.transform("s.r", lambda r: (r - F.col("mean")) / F.col("length")).alias("z"))
 
 
 def return_factors(bars: DataFrame, factors: int = 5, min_days: int = 60, tolerance: float = 0.005, seed: int = 3) -> DataFrame:
