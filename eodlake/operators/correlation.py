@@ -5,8 +5,8 @@ self-join: each sector's members are hashed into blocks of about ``block``
 symbols, and one task per pair of blocks builds
 the dense day-by-symbol return matrices of its two blocks and gets every
 pair's common-day count and sums from a handful of matrix multiplications.
-No row per pair and day is ever materialised, and a task's memory is
-bounded by ``2 * block * trading days``, whatever the sector's size.
+No row per pair and day is ever materialised, a symbol's returns travel as
+one row of numbers, and a task's memory is bounded by ``2 * block * trading days``, whatever the sector's size.
 """
 
 from __future__ import annotations
@@ -28,12 +28,18 @@ PAIR_SCHEMA = "sector string, symbol_a string, symbol_b string, common_days bigi
 def _block_pair_stats(pdf: pd.DataFrame, min_days: int, at_least: float | None) -> pd.DataFrame:
     """Correlations of all symbol pairs of one sector drawn from two blocks."""
     sector, bi, bj = pdf["sector"].iat[0], pdf["pair_i"].iat[0], pdf["pair_j"].iat[0]
-    wide = pdf.pivot_table(index="trade_date", columns="symbol", values="daily_return_pct",
-                           aggfunc="first")
-    syms_i = sorted(pdf.loc[pdf["block"] == bi, "symbol"].unique())
-    syms_j = sorted(pdf.loc[pdf["block"] == bj, "symbol"].unique())
-    xi = wide.reindex(columns=syms_i).to_numpy(dtype=float)
-    xj = wide.reindex(columns=syms_j).to_numpy(dtype=float)
+    calendar = np.unique(np.concatenate(pdf["days"].tolist()))
+
+    def returns(block: int) -> tuple[list[str], np.ndarray]:
+        """Symbols of a block and their returns, a column each."""
+        part = pdf[pdf["block"] == block].sort_values("symbol")
+        x = np.full((len(calendar), len(part)), np.nan)
+        for i, (days, values) in enumerate(zip(part["days"], part["returns"])):
+            x[np.searchsorted(calendar, days), i] = values
+        return part["symbol"].tolist(), x
+
+    syms_i, xi = returns(bi)
+    syms_j, xj = (syms_i, xi) if bi == bj else returns(bj)
     mi, mj = ~np.isnan(xi), ~np.isnan(xj)
     # Centred series lose less to rounding; correlation does not depend on the centre.
     xi0 = np.where(mi, xi - np.where(mi, xi, 0.0).sum(axis=0) / np.maximum(mi.sum(axis=0), 1), 0.0)
@@ -79,22 +85,25 @@ def return_correlation_pairs(member_rets: DataFrame, min_days: int = 60, block:
     common days are returned; correlation is NULL when a variance is 0. With
     ``at_least``, weaker pairs never leave the task that compares them.
     """
-    ship_package(member_rets.sparkSession)
-    syms = member_rets.select("sector", "symbol").distinct()
+    spark = member_rets.sparkSession
+    ship_package(spark)
+    day = F.struct(F.unix_date("trade_date").alias("day"), F.col("daily_return_pct").alias("r"))
+    syms = member_rets.groupBy("sector", "symbol").agg(F.collect_list(day).alias("s")).select(
+        "sector", "symbol", F.col("s.day").alias("days"), F.col("s.r").alias("returns"))
+    path = run_folder(spark, "returns")
+    syms.write.parquet(path)
+    syms = spark.read.schema(syms.schema).parquet(path)
     counts = syms.groupBy("sector").agg(
         F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n_blocks"))
     blocks = syms.join(counts, "sector").withColumn(
         "block", F.pmod(F.xxhash64("symbol"), F.col("n_blocks")).cast("int"))
-    # A row of block b goes to every task (i, j), i <= j, that involves b.
+    # A symbol of block b goes to every task (i, j), i <= j, that involves b.
     partners = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    with_tasks = blocks.select(
-        "sector", "symbol", "block",
+    rows = blocks.select(
+        "sector", "symbol", "days", "returns", "block",
         F.explode(F.transform(partners, lambda p: F.struct(F.least(p, F.col("block")).alias("i"),
                                                          F.greatest(p, F.col("block")).alias("j")))
-                  ).alias("task"))
-    rows = member_rets.join(with_tasks, ["sector", "symbol"]).select(
-        "sector", "symbol", "trade_date", "daily_return_pct", "block",
-        F.col("task.i").alias("pair_i"), F.col("task.j").alias("pair_j"))
+                  ).alias("task")).select("*", F.col("task.i").alias("pair_i"), F.col("task.j").alias("pair_j")).drop("task")
     return rows.groupBy("sector", "pair_i", "pair_j").applyInPandas(
         lambda pdf: _block_pair_stats(pdf, min_days, at_least), PAIR_SCHEMA)
 
