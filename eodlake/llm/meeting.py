@@ -25,28 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.llm.common import stored
-from eodlake.operators.graph import connected_components
+from eodlake.operators.graph import connected_components, hang_together
 
 #: Gives the row positions (a, b) of linked pairs among rows of the same ``cell``.
 Compare = Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]
 
 
-def hang_together(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index that each of ``n`` entries is connected to by the links (a, b)."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if np.array_equal(new, root):
-            return root
-        root = new
-
-
 def pairs(part: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows that must be compared: same ``cell``, different groups, and a visitor with a host where there are visitors.
 
@@ -104,16 +88,20 @@ def groups_by_meeting(entries: DataFrame, compare: Compare, block: int = 128) ->
     """
     groups = None
     facts = entries.drop("buckets")
-
-    def named() -> DataFrame:
-        """Entries with their buckets and their group so far."""
-        own = entries.select("entry", "buckets")
-        if groups is None:
-            return own.withColumn("grp", F.col("entry"))
-        return own.join(groups, F.col("entry") == F.col("node"), "left").select("entry", "buckets", F.coalesce("component", "entry").alias("grp"))
+    every_bucket = entries.select("entry", F.inline("buckets"))
+    shared = stored(every_bucket.groupBy(F.col("bucket").alias("of")).agg(F.count(F.lit(1)).alias("total")).where("total > 1"), "shared")
+    # Most buckets hold a single entry. From here on, only the others and their entries count.
+    meeting = every_bucket.join(shared, F.col("bucket") == F.col("of")).groupBy("entry").agg(
+        F.collect_list(F.struct(*[c for c in every_bucket.columns if c != "entry"])).alias("buckets"))
+    named = stored(meeting.withColumn("grp", F.col("entry")), "meeting")
+
+    def renamed() -> DataFrame:
+        """Entries with their buckets and their group so far; stored, as each turn reads them several times."""
+        of = named.select("entry", "buckets").join(groups, F.col("entry") == F.col("node"), "left")
+        return stored(of.select("entry", "buckets", F.coalesce("component", "entry").alias("grp")), "meeting")
 
     def members() -> DataFrame:
-        return named().select("entry", "grp", F.inline("buckets"))
+        return named.select("entry", "grp", F.inline("buckets"))
 
     def joined(rows: DataFrame) -> DataFrame:
         """``groups`` and the links found among ``rows``."""
@@ -142,12 +130,12 @@ def groups_by_meeting(entries: DataFrame, compare: Compare, block: int = 128) ->
     def every(count: str) -> Column:
         return F.sequence(F.lit(0).cast("long"), blocks(count) - 1)
 
-    large = members().groupBy(F.col("bucket").alias("of")).agg(F.count(F.lit(1)).alias("total")).where(F.col("total") > block)
-    large = stored(large, "large")
+    large = shared.where(F.col("total") > block)
     spread = not large.isEmpty()
     if spread:
         first = members().where("early").join(large, F.col("bucket") == F.col("of"))
         groups = joined(first.withColumn("cell", F.xxhash64("of", dealt("total"))).withColumn("side", F.lit(0)).drop("bucket", "early", "of", "total"))
+        named = renamed()
 
     guest = F.col("grp") != F.col("main")
     all_meet = F.col("total") <= block
@@ -158,6 +146,7 @@ def groups_by_meeting(entries: DataFrame, compare: Compare, block: int = 128) ->
     if not spread:
         return groups
 
+    named = renamed()
     rest = members().join(mixed().where(F.col("total") > block), (F.col("bucket") == F.col("of")) & guest)
     rest = stored(rest, "guests")
     if rest.isEmpty():
@@ -167,7 +156,7 @@ def groups_by_meeting(entries: DataFrame, compare: Compare, block: int = 128) ->
     among = among.drop("bucket", "early", "of", "main", "total", "guests", "own", "other")
 
     visits = rest.select("entry", "grp", "main").distinct()
-    hosts = named().select("entry", "grp").join(visits.select(F.col("main").alias("grp")).distinct(), "grp")
+    hosts = named.select("entry", "grp").join(visits.select(F.col("main").alias("grp")).distinct(), "grp")
     sizes = visits.groupBy(F.col("main").alias("of")).agg(F.count(F.lit(1)).alias("guests")).join(
         hosts.groupBy(F.col("grp").alias("of")).agg(F.count(F.lit(1)).alias("total")), "of")
     asking = visits.join(sizes, F.col("main") == F.col("of")).withColumn("i", dealt("guests")).withColumn("j", F.explode(every("total"))).withColumn("side", F.lit(1))

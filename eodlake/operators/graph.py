@@ -3,11 +3,43 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eodlake.session import run_folder
+from eodlake.session import run_folder, ship_package
+
+#: Up to this many links fit into the memory of any task and are followed in one.
+FEW = 100_000
+
+
+def hang_together(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest index that each of ``n`` entries is connected to by the links (a, b)."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        np.minimum.at(new, root[a], low)
+        np.minimum.at(new, root[b], low)
+        new = new[new]
+        if np.array_equal(new, root):
+            return root
+        root = new
+
+
+def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The smallest node that each node of all links ``a``, ``b`` is connected to."""
+    parts = [batch for batch in batches if len(batch)]
+    if parts:
+        links = pd.concat(parts)
+        nodes, at = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+        root = hang_together(len(nodes), at[: len(links)], at[len(links) :])
+        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
 def _smallest_per(links: DataFrame, node: str, value: str) -> DataFrame:
@@ -20,12 +52,13 @@ def _smallest_per(links: DataFrame, node: str, value: str) -> DataFrame:
     return links.groupBy(F.xxhash64(node).alias("h"), F.col(node).alias("of")).agg(F.min(value).alias("low")).select("of", "low")
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+def connected_components(links: DataFrame, a: str = "a", b: str = "b", few: int = FEW) -> DataFrame:
     """The component of every linked node, as ``node`` and ``component`` (its smallest node).
 
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours. Chains shrink
-    by about half each time, so long ones need few turns. Links with a NULL end
+    by about half each time, so long ones need few turns. Up to ``few`` links are
+    followed in one task instead, which saves the turns. Links with a NULL end
     and links of a node to itself are ignored.
     """
     spark = links.sparkSession
@@ -40,6 +73,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     ends = F.struct(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     edges, state = written(links.where(F.col(a) != F.col(b)).select(ends.alias("e")).select("e.a", "e.b").distinct())
+    if state["rows"] <= few:
+        ship_package(spark)
+        kind = edges.schema["a"].dataType.simpleString()
+        return edges.coalesce(1).mapInPandas(_follow, f"node {kind}, component {kind}")
     before = None
     while state["rows"] and state != before:
         before = state

@@ -62,3 +62,20 @@ def test_reported_links_grow_in_proportion_to_a_group(spark, monkeypatch):
         assert set(search(spark, {i: i % 2 / 2 for i in range(size)}, block=16, buckets=5).values()) == {0}
         totals.append(sum(reported))
     assert totals[1] < 5 * totals[0]
+
+
+def test_entries_that_meet_nobody_are_left_out(spark, monkeypatch):
+    ship_package(spark)
+    sizes, stored = [], meeting.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "meeting":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(meeting, "stored", counted)
+    rows = [(i, 1.0, [(i // 2 if i < 2 else i, True)]) for i in range(50)]
+    entries = spark.createDataFrame(rows, "entry long, value double, buckets array<struct<bucket long, early boolean>>")
+    assert {r.node: r.component for r in meeting.groups_by_meeting(entries, near()).collect()} == {0: 0, 1: 0}
+    assert sizes == [2]

@@ -101,3 +101,12 @@ def test_threshold_keeps_the_strong_pairs(spark, sf001):
     limit = sorted(v for v in pairs.values() if v is not None and not np.isnan(v))[-3]
     strong = correlation.return_correlation_pairs(rets, block=3, at_least=limit).collect()
     assert {(r.sector, r.symbol_a, r.symbol_b) for r in strong} == {k for k, v in pairs.items() if v is not None and v >= limit}
+
+
+def test_few_links_give_the_components_of_many(spark):
+    from eodlake.operators.graph import connected_components
+
+    links = spark.createDataFrame([(f"n{i}", f"n{i * 7 % 40 + i % 3}") for i in range(30)] + [("x", None), ("y", "y")], "a string, b string")
+    at_once, in_turns = ({(r.node, r.component) for r in connected_components(links, few=few).collect()} for few in (100, 0))
+    assert at_once == in_turns and len(at_once) > 20
+    assert connected_components(links.limit(0)).count() == 0
