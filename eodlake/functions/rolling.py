@@ -28,10 +28,20 @@ def window_parts(df: DataFrame, keys: list[str], window: int, figures: list[Colu
     return rows.select(*df.columns, "row", F.when((F.col("row") + 1) % window != 0, first).alias("tail"), head.alias("head"))
 
 
-def rolling_extremes(df: DataFrame, keys: list[str], value: str, window: int) -> DataFrame:
-    """``df`` with ``row``, and the lowest and highest ``value`` of the last ``window`` rows as ``low`` and ``high``."""
-    parts = window_parts(df, keys, window, [F.min(value), F.max(value)])
-    return parts.select(*df.columns, "row", F.least("tail.f0", "head.f0").alias("low"), F.greatest("tail.f1", "head.f1").alias("high"))
+def rolling_extremes(df: DataFrame, keys: list[str], value: str, window: int, order: str = "trade_date") -> DataFrame:
+    """``df`` with ``row``, and the lowest and highest ``value`` of the last ``window`` rows as ``low`` and ``high``.
+
+    Extremes may count a row twice, so those of a long window are the extremes of up to seven
+    shorter ones that overlap. Every step keeps the order of the series, which is sorted once.
+    """
+    series = Window.partitionBy(*keys).orderBy(order)
+    rows, low, high, reach = df.withColumn("row", F.row_number().over(series) - 1), value, value, 1
+    while reach < window:
+        back = sorted({min(n * reach, window - reach) for n in range(1, 7)})
+        lowest, highest = F.least(low, *[F.lag(low, n).over(series) for n in back]), F.greatest(high, *[F.lag(high, n).over(series) for n in back])
+        rows = rows.select(*df.columns, "row", lowest.alias("low"), highest.alias("high"))
+        low, high, reach = "low", "high", min(7 * reach, window)
+    return rows.select(*df.columns, "row", F.col(low).alias("low"), F.col(high).alias("high"))
 
 
 def rolling_comovement(df: DataFrame, keys: list[str], x: str, y: str, window: int) -> DataFrame:

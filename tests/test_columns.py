@@ -34,6 +34,9 @@ def test_whole_numbers_round_half_to_even(spark):
     ("2020", None), ("2020-03", None), ("2020-02-30", None), ("2019-02-29", None),
     ("04-03-2020", None), ("n/a", None), ("", None), (None, None),
     ("2020-03-04 junk", None),
+    ("2020-03-4T", None),
+    ("2020-03-4\x01", None),
+    ("+12020-3-4", None),
 ])
 def test_trade_dates(spark, text, expected):
     assert one_column(spark, [text]).select(C.try_trade_date("v")).first()[0] == expected

@@ -54,6 +54,12 @@ def test_windows_are_not_read_again_for_every_row(spark):
     assert "RowFrame, -62, currentrow" not in plan(sectors.rolling_market_correlation(bars))
 
 
+def test_highs_and_lows_sort_each_series_once(spark):
+    bars = spark.createDataFrame([("A", DAY, 1.0)], "symbol string, trade_date date, close_price double")
+    steps = series.new_highs_lows(bars)._jdf.queryExecution().executedPlan().toString()
+    assert "Window [" in steps and steps.count("Sort [") == 1
+
+
 def test_only_needed_fields_are_read(spark, tmp_path):
     root = worked_example(spark, new_folder(tmp_path))
     for job in (analytics.drawdown_by_symbol_job, analytics.new_highs_lows_job, analytics.rolling_market_correlation_job):
