@@ -17,11 +17,21 @@ from eodlake.operators.dedup import KEY, VALUE_COLUMNS, VERSION_ORDER, latest_ba
 
 COLUMNS = [*KEY, *VALUE_COLUMNS, *VERSION_ORDER]
 
+#: Tasks that share the bars of one month.
+MONTH_PARTS = 4
+
 
 def _month() -> Column:
     return F.year("trade_date") * 100 + F.month("trade_date")
 
 
+def _latest_by_month(bars: DataFrame) -> DataFrame:
+    """The latest version of every bar, dealt out by month for writing: one shuffle serves both."""
+    dealt = ["bar_month", "part"]
+    parts = bars.select(*COLUMNS, _month().alias("bar_month"), F.pmod(F.hash("symbol"), F.lit(MONTH_PARTS)).alias("part"))
+    return latest_bars(parts.repartition(*dealt), keep=VERSION_ORDER, within=dealt)
+
+
 @dataclass(frozen=True)
 class BarTable:
     """The table under ``root``; :meth:`create` makes an empty one."""
@@ -52,12 +62,11 @@ class BarTable:
         folders = [f"{self.root}/bars/change={c}/bar_month={m}" for m, c in self.state()[1].items() if months is None or m in months]
         return self.spark.read.parquet(*folders).select(*COLUMNS) if folders else None
 
-    def _replace(self, bars: DataFrame, months: set[int]) -> None:
-        """Make ``bars`` the whole content of ``months`` and of all other months that they have."""
+    def _replace(self, by_month: DataFrame, months: set[int]) -> None:
+        """Make these bars, with their ``bar_month``, the whole content of ``months`` and of all other months that they have."""
         last, current = self.state()
         path = f"{self.root}/bars/change={last + 1}"
-        by_month = bars.select(*COLUMNS, _month().alias("bar_month")).hint("rebalance", "bar_month")
-        by_month.write.mode("overwrite").partitionBy("bar_month").parquet(path)
+        by_month.select(*COLUMNS, "bar_month").write.mode("overwrite").partitionBy("bar_month").parquet(path)
         written = {r.bar_month for r in self.spark.read.schema("symbol string, bar_month int").parquet(path).select("bar_month").distinct().collect()}
         self._list({m: c for m, c in current.items() if m not in months} | dict.fromkeys(written, last + 1), last + 1)
 
@@ -65,21 +74,17 @@ class BarTable:
         """Add new bars and replace those that ``delivery`` brings in a later version.
 
         ``delivery`` holds staged bars with their source. Order and repetition of
-        deliveries do not matter: the latest version of a bar always stands. The
-        delivery is read once; its own latest bars are stored before they are merged.
+        deliveries do not matter: the latest version of a bar always stands. If the table
+        has bars, the delivery's months are looked up first, from its keys alone.
         """
-        last, current = self.state()
-        new = latest_bars(delivery.select(*COLUMNS), keep=VERSION_ORDER)
-        if not current:
-            self._replace(new, set())
-            return
-        path = f"{self.root}/deliveries/change={last + 1}"
-        new.write.mode("overwrite").parquet(path)
-        new = self.spark.read.schema(new.schema).parquet(path).select(*COLUMNS)
-        months = {r[0] for r in new.select(_month()).distinct().collect()}
-        stored = self.read(months)
-        if months:
-            self._replace(new if stored is None else latest_bars(new.unionByName(stored), keep=VERSION_ORDER), months)
+        months = set()
+        if self.state()[1]:
+            months = {r[0] for r in delivery.select(_month()).distinct().collect()}
+            if not months:
+                return
+            stored = self.read(months)
+            delivery = delivery.select(*COLUMNS) if stored is None else delivery.select(*COLUMNS).unionByName(stored)
+        self._replace(_latest_by_month(delivery), months)
 
     def withdraw(self, members: DataFrame, others: DataFrame) -> DataFrame:
         """Take back the bars that ``members`` supplied and restore what stands without them.
@@ -95,7 +100,8 @@ class BarTable:
         back = latest_bars(others.join(keys, KEY, "left_semi"), keep=VERSION_ORDER).checkpoint()
         months = {r[0] for r in gone.select(_month()).distinct().collect()}
         if months:
-            self._replace(self.read(months).join(keys, KEY, "left_anti").unionByName(back), months)
+            left = self.read(months).join(keys, KEY, "left_anti").unionByName(back)
+            self._replace(left.withColumn("bar_month", _month()).hint("rebalance", "bar_month"), months)
         before = gone.select(*KEY, F.col("member_id").alias("withdrawn_member_id"), F.col("close_price").alias("withdrawn_close"))
         after = back.select(*KEY, F.col("member_id").alias("restored_member_id"), F.col("close_price").alias("restored_close"))
         action = F.when(F.col("restored_member_id").isNotNull(), "restored").otherwise("removed")

@@ -57,12 +57,7 @@ def run_latest_bars(staged: DataFrame, table: BarTable, checkpoint: str) -> None
 
     Merging a delivery twice changes nothing, so a replayed batch does no harm.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        BarTable(batch.sparkSession, table.root).merge(batch)
-        batch.unpersist()
-
-    _run(staged, checkpoint, merge)
+    _run(staged, checkpoint, lambda batch, batch_id: BarTable(batch.sparkSession, table.root).merge(batch))
 
 
 def last_close_updates(staged: DataFrame) -> DataFrame:

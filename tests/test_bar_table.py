@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eodlake.operators.dedup import VERSION_ORDER, latest_bars
 from eodlake.plans import analytics
-from eodlake.plans.bar_table import COLUMNS, BarTable
+from eodlake.plans.bar_table import COLUMNS, BarTable, _latest_by_month
 from eodlake.sources.deliveries import read_deliveries
 
 
@@ -43,6 +43,15 @@ def test_untouched_months_keep_their_files_and_a_stopped_change_is_ignored(spark
     assert rows(table.read()) == before
 
 
+def test_merging_shuffles_and_stores_each_bar_once(spark, staged, tmp_path):
+    table = BarTable.create(spark, f"{tmp_path}/bars")
+    for _ in range(2):
+        table.merge(staged)
+    assert {p.name for p in (tmp_path / "bars").iterdir()} == {"lists", "bars"}
+    steps = _latest_by_month(staged)._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("Exchange ") == 1
+
+
 def test_withdrawal_leaves_the_table_without_the_archive(spark, staged, tmp_path):
     archive = staged.groupBy("archive_name").count().orderBy("count", "archive_name").first()["archive_name"]
     table = BarTable.create(spark, f"{tmp_path}/bars")
