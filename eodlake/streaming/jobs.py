@@ -3,6 +3,8 @@
 * Current bars need no streaming state: each micro-batch is merged into the
   stored :class:`~eodlake.plans.bar_table.BarTable`, which rewrites only the
   months it touches.
+* Daily breadth needs none either: each micro-batch stores what it adds per day and
+  symbol, and readers sum it up.
 * The other keyed jobs are streaming aggregations in update mode: the state
   store holds one aggregation buffer per key, every micro-batch emits the new
   value of the keys it touched, and :mod:`eodlake.streaming.changelog` stores
@@ -30,11 +32,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eodlake.functions.columns import exact_sum
 from eodlake.operators import marts, staging
 from eodlake.plans.bar_table import BarTable
-from eodlake.streaming.changelog import compact, write_batch
+from eodlake.streaming.changelog import compact, totals, write_batch
 
 LAST_CLOSE_KEYS = ["symbol"]
 BREADTH_KEYS = ["trade_date", "symbol"]
 
+#: Batches of daily breadth that readers sum up before they are folded into a snapshot.
+BREADTH_BATCHES = 16
+
 
 STOCK_KEYS = ["symbol", "company_name", "sector"]
 STOCK_MONTH_KEYS = ["trade_year", "trade_month", *STOCK_KEYS]
@@ -80,6 +85,23 @@ def breadth_updates(staged: DataFrame) -> DataFrame:
     )
 
 
+def run_breadth(staged: DataFrame, out: str, checkpoint: str) -> None:
+    """Add the breadth of every landed file to the table at ``out``, read with :func:`current_breadth`.
+
+    Each batch is stored on its own and replaces itself when replayed, so nothing counts twice.
+    Apart from a snapshot once in ``BREADTH_BATCHES`` batches, a run costs what its new files
+    hold, however long the history is.
+    """
+    bars = staged.select(*BREADTH_KEYS, "daily_return_pct", "turnover")
+    _run(bars, checkpoint, lambda batch, batch_id: write_batch(breadth_updates(batch), batch_id, out))
+    compact(staged.sparkSession, out, BREADTH_KEYS, totals, BREADTH_BATCHES)
+
+
+def current_breadth(spark: SparkSession, out: str) -> DataFrame:
+    """Per trade date and symbol, the breadth of all files so far."""
+    return totals(spark, out, BREADTH_KEYS)
+
+
 def daily_market_summary(breadth: DataFrame) -> DataFrame:
     """Market breadth per day from the current per-symbol rows."""
     return breadth.groupBy("trade_date").agg(

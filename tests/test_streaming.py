@@ -64,6 +64,14 @@ def test_market_summary_counts_repeated_bars(spark, tmp_path, groups):
                    "2021-01-29": (1, 1, 0, 1, 0, 7.0), "2021-02-01": (1, 1, 0, 0, 1, 5.0)}
 
 
+def test_market_summary_adds_up_without_streaming_state(spark, tmp_path, groups):
+    out = replay(spark, tmp_path, groups, jobs.run_breadth)
+    got = {str(r.trade_date): tuple(r)[1:] for r in jobs.daily_market_summary(jobs.current_breadth(spark, out)).collect()}
+    assert got == {"2021-01-04": (1, 1, 1, 0, 0, 10.0), "2021-01-05": (1, 2, 0, 2, 0, 41.0),
+                   "2021-01-29": (1, 1, 0, 1, 0, 7.0), "2021-02-01": (1, 1, 0, 0, 1, 5.0)}
+    assert not (tmp_path / "checkpoint/state").exists()  # it would hold nearly every bar of the history
+
+
 def test_bars_of_closed_days_are_late(spark, tmp_path, groups):
     out = replay(spark, tmp_path, groups, jobs.run_watermarked_turnover)
     got = {str(r.trade_date): tuple(r)[1:] for r in jobs.watermarked_turnover(spark, out).collect()}
